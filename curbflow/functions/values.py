@@ -30,7 +30,7 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(_has_form(text, INTEGER_FORM), text.try_cast(data_type))
     if data_type in (FLOAT, DOUBLE):
-        return _finite(F.when(_has_form(text, NUMBER_FORM), text.try_cast(data_type)), data_type)
+        return finite(F.when(_has_form(text, NUMBER_FORM), text.try_cast(data_type)), data_type)
     if data_type == TIME:
         return F.when(_has_form(text, TIME_FORM), text.try_cast(data_type))
     raise TypeError(f"fields cannot be read as {data_type.simpleString()}")
@@ -49,7 +49,8 @@ def parse_checked(text: Column, data_type: DataType) -> Column:
     return text if isinstance(data_type, VarcharType) else text.try_cast(data_type)
 
 
-def _finite(number: Column, data_type: DataType) -> Column:
+def finite(number: Column, data_type: DataType) -> Column:
+    """The float or double itself, or null if it is NaN or infinite."""
     # The remainder by infinity keeps a finite number and turns an infinite one into NaN. Unlike a
     # comparison it names the number once, so the text is parsed once.
     remainder = number % F.lit(float("inf")).cast(data_type)

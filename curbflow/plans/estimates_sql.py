@@ -1,6 +1,27 @@
-"""The exact results of :mod:`curbflow.plans.estimates`, in DuckDB SQL."""
+"""The exact values that :mod:`curbflow.plans.estimates` comes close to, in DuckDB SQL."""
 
 from curbflow.plans.fleets_sql import FLEET_TRIPS_UNIFIED
+from curbflow.sql_terms import face, month
+
+EXACT_DISTINCT_ROUTES = f"""
+SELECT grain, period_label, count(*) AS trips, count(DISTINCT route) AS routes
+FROM (
+    SELECT unnest(['day', 'month', 'all']) AS grain,
+           unnest([lpep_pickup_datetime::DATE::VARCHAR, {month("lpep_pickup_datetime")}, 'all'])
+               AS period_label,
+           [pu_location_id, do_location_id] AS route
+    FROM trip
+    WHERE lpep_pickup_datetime IS NOT NULL AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+)
+GROUP BY 1, 2
+"""
+
+SORTED_FARES_BY_BOROUGH = f"""
+SELECT borough, list(amount ORDER BY amount) AS amounts
+FROM (SELECT *, {face("total_amount")}::DOUBLE AS amount FROM trip)
+JOIN taxi_zone ON location_id = pu_location_id
+WHERE amount IS NOT NULL GROUP BY 1
+"""
 
 HEAVY_ROUTES = f"""
 SELECT pu_location_id, do_location_id, count(*) AS trips FROM ({FLEET_TRIPS_UNIFIED})

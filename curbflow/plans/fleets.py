@@ -86,7 +86,7 @@ def daily_peaks(unified: DataFrame) -> DataFrame:
     )
 
 
-def read_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's trips of all three fleets, unified but not stored."""
     return unify_fleets(*read_tables(spark, data_dir, "trip", "yellow_trip", "fhv_trip"))
 
@@ -94,16 +94,16 @@ def read_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_trips_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of all three fleets, as stored in one table."""
     table = f"{new_database(spark)}.fleet_trip"
-    unified = read_fleets(spark, data_dir)
+    unified = _read_fleets(spark, data_dir)
     store_fleet_trips(unified, table)
     return spark.table(table).select(*unified.columns)
 
 
 def fleet_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green, yellow and for-hire pickups in every zone."""
-    return pickup_shares(read_fleets(spark, data_dir), read_table(spark, data_dir, "taxi_zone"))
+    return pickup_shares(_read_fleets(spark, data_dir), read_table(spark, data_dir, "taxi_zone"))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's daily peak of rides under way at the same time."""
-    return daily_peaks(read_fleets(spark, data_dir))
+    return daily_peaks(_read_fleets(spark, data_dir))

@@ -166,7 +166,7 @@ def load_trips(
     load_id = last_load_id(spark, warehouse.trips) + 1
     if load_id > 1:
         is_loaded = (F.col(LOAD_ID) < load_id) & F.col("fault").isNull()
-        lines = _without_files(lines, spark.table(warehouse.trip_files).where(is_loaded))
+        lines = _without_files(lines, materialize(spark.table(warehouse.trip_files).where(is_loaded)))
 
     typed = check_records(lines, GREEN_TRIP)
     checked = typed if zones is None else _with_zone_faults(typed, zones)

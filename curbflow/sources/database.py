@@ -6,8 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.values import finite
+from curbflow.schemas import DOUBLE, FLOAT
 from curbflow.sources.filesystem import Location
 from curbflow.sources.scratch import new_folder
+from curbflow.sources.tables import quoted
 
 MAX_BATCH_ROWS = 100_000
 
@@ -32,7 +35,12 @@ class Database:
             raise ValueError(f"a batch holds 1 to {MAX_BATCH_ROWS} rows, not {self.batch_rows}")
 
     def replace_table(self, frame: DataFrame, table: str) -> None:
-        """Drop any old table, create it with the frame's columns, and insert the rows in batches."""
+        """Drop any old table, create it with the frame's columns, and insert the rows in batches.
+
+        Standard SQL has neither NaN nor infinities, so they are stored as null.
+        """
+        floats = (f for f in frame.schema if f.dataType in (FLOAT, DOUBLE))
+        frame = frame.withColumns({f.name: finite(F.col(quoted(f.name)), f.dataType) for f in floats})
         # Spark would meet the connection limit by merging partitions, which would also squeeze all
         # the parsing before the write into those few tasks. A shuffle keeps it wide.
         writer = frame.repartition(self.connections).write.option("batchsize", self.batch_rows)
