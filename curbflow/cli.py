@@ -45,6 +45,27 @@ TOPIC_WRITING_JOBS = {
 }
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} has no '='")
+    return key, value
+
+
+POSITIONALS = {
+    "source": {"help": "a CSV file, a folder tree of them, or a line archive"},
+    "sources": {"type": _pair, "nargs": "+", "metavar": "TOPIC=SOURCE"},
+    "zones": {"help": "the source of the zone files"},
+    "trips": {"help": "the source of the green trip files"},
+    "month": {"type": checked_month, "help": "YYYY-MM"},
+    "table": {"help": "a table name, with or without its database"},
+    "statement": {},
+    "topics": {"help": f"{KAFKA_PREFIX}HOST:PORT or a topic folder"},
+    "folder": {"help": "where the job keeps its results and its progress"},
+    "job": {"choices": [*TOPIC_WRITING_JOBS, *STREAM_JOBS]},
+}
+
+
 def load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load zone and green trip files with types and keys enforced, and list the refused files."""
     return warehouse.load_warehouse(spark, args.zones, args.trips, _warehouse(args), args.keep_good_records)
@@ -52,7 +73,7 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge_zones(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a newer zone lookup into the zone table, and list the zones that changed."""
-    merged, _ = warehouse.merge_zones(read_lines(spark, args.source), _warehouse(args))
+    merged, _ = warehouse.merge_zones(spark, args.source, _warehouse(args))
     return merged.where("outcome != 'unchanged'")
 
 
@@ -100,7 +121,8 @@ def load_for_hire(spark: SparkSession, args: Namespace) -> DataFrame:
 def load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table of a SQL database with one yellow month, and list its malformed records."""
     database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
-    return monthly.load_database_table(spark, args.source, database, args.month, args.table).malformed
+    intake = monthly.load_database_table(spark, args.source, database, args.month, args.table, args.index)
+    return intake.malformed
 
 
 def describe(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,6 +148,11 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return STREAM_JOBS[args.job](job, source)
 
 
+def count_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish files as they appear and keep a count of their rides per pickup id."""
+    return rides.run_files_to_popularity(_stream_job(spark, args), dict(args.sources))
+
+
 def top_zones(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a live top list of pickup zones, named from the warehouse."""
     zones = spark.table(args.zone_table)
@@ -171,19 +198,6 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-POSITIONALS = {
-    "source": {"help": "a CSV file, a folder tree of them, or a line archive"},
-    "zones": {"help": "the source of the zone files"},
-    "trips": {"help": "the source of the green trip files"},
-    "month": {"type": checked_month, "help": "YYYY-MM"},
-    "table": {"help": "a table name, with or without its database"},
-    "statement": {},
-    "topics": {"help": f"{KAFKA_PREFIX}HOST:PORT or a topic folder"},
-    "folder": {"help": "where the job keeps its results and its progress"},
-    "job": {"choices": [*TOPIC_WRITING_JOBS, *STREAM_JOBS]},
-}
-
-
 def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
     loading = command(load_warehouse, "zones", "trips", tables=True)
     loading.add_argument("--keep-good-records", action="store_true", help="refuse records, not trip files")
@@ -213,12 +227,12 @@ def _add_load_commands(command: Callable[..., ArgumentParser]) -> None:
     exporting.add_argument("url", help=f"a JDBC URL; the password is taken from {PASSWORD_VARIABLE}")
     exporting.add_argument("--user")
     exporting.add_argument("--table", help="default: yellow_taxi_YYYY_MM")
+    exporting.add_argument("--index", action="store_true", help="add each record's position in its file")
     exporting.add_argument("--connections", type=int, default=Database.connections)
 
 
 def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
-    publishing_files = command(publish)
-    publishing_files.add_argument("sources", type=_pair, nargs="+", metavar="TOPIC=SOURCE")
+    publishing_files = command(publish, "sources")
     publishing_files.add_argument("--to", required=True, **POSITIONALS["topics"])
     publishing_files.add_argument("--limit", type=int, help="only this many records from the top of a file")
 
@@ -229,19 +243,12 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     ranking.add_argument("--top", type=int, default=questions.TOP_COUNT)
     watching = command(watch, "source", "table", "folder", tables=True)
     watching.add_argument("--start", type=checked_month, default=FIRST_MONTH)
-    for added in (streaming, ranking, watching):
+    for added in (streaming, ranking, watching, command(count_files, "sources", "folder")):
         added.add_argument("--interval", default=TRIGGER_INTERVAL, help="the time between batches")
         added.add_argument("--drain", action="store_true", help="end once the input is used up")
         added.add_argument("--display", type=int, default=0, help="rows to print of every batch")
 
 
-def _pair(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise ArgumentTypeError(f"{text!r} has no '='")
-    return key, value
-
-
 def _warehouse(args: Namespace) -> warehouse.Warehouse:
     return warehouse.Warehouse(args.zone_table, args.trip_table)
 

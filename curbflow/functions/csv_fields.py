@@ -35,6 +35,11 @@ def written_fields(text: Column, separator: str = ",") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(f"{separator}({FIELD})"))
 
 
+def strict_texts(line: Column) -> Column:
+    """The fields with null for an unquoted empty one, or null altogether for a malformed line."""
+    return F.when(is_well_formed(line), F.transform(written_fields(line), unquote))
+
+
 def quote(text: Column) -> Column:
     """Write a field so that :func:`unquote` gives it back. Null is written as nothing."""
     enclosed = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))

@@ -8,13 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, VarcharType
 
-from curbflow.schemas import BIGINT, DOUBLE, FLOAT, TEXT, TIME
+from curbflow.schemas import BIGINT, DOUBLE, FLOAT, INT, SMALLINT, TEXT, TIME
 
 # The valid spellings. Spaces around a value don't count.
 INTEGER_FORM = r"[+-]?[0-9]++"
 LENIENT_INTEGER_FORM = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 NUMBER_FORM = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+CLOCK_FORM = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} " + CLOCK_FORM
+
+# The everyday spellings, which are sure to be valid without a look at their range or the calendar.
+PLAIN_DAY = (
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+PLAIN_FORMS = {
+    SMALLINT: r"[0-9]{1,4}+",
+    INT: r"[0-9]{1,9}+",
+    BIGINT: r"[0-9]{1,18}+",
+    FLOAT: r"-?(?:[0-9]{1,30}+\.?|\.[0-9])[0-9]{0,8}+",
+    DOUBLE: r"-?(?:[0-9]{1,30}+\.?|\.[0-9])[0-9]{0,30}+",
+    TIME: rf"[12][0-9]{{3}}-{PLAIN_DAY} {CLOCK_FORM}",
+    TEXT: r'[^",]++',
+}
+
+
+def plain_form(data_type: DataType) -> str:
+    """A pattern for everyday values of the type. Whatever it matches is valid, but not the reverse.
+
+    One match of a whole line against such patterns clears it without splitting it or casting a field.
+    """
+    if isinstance(data_type, VarcharType):
+        return rf'[^",]{{1,{data_type.length}}}+'
+    return PLAIN_FORMS[data_type]
 
 
 def _has_form(text: Column, form: str) -> Column:
@@ -44,11 +69,6 @@ def parse_leniently(text: Column, data_type: DataType) -> Column:
     return parse_strictly(text, data_type)
 
 
-def parse_checked(text: Column, data_type: DataType) -> Column:
-    """The value of a text already known to be valid, without paying for the check again."""
-    return text if isinstance(data_type, VarcharType) else text.try_cast(data_type)
-
-
 def finite(number: Column, data_type: DataType) -> Column:
     """The float or double itself, or null if it is NaN or infinite."""
     # The remainder by infinity keeps a finite number and turns an infinite one into NaN. Unlike a

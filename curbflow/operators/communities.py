@@ -1,30 +1,32 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) with parallel moves."""
 
-from itertools import count
+import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbflow.operators.graphs import both_directions, relabel
 from curbflow.sources.scratch import materialize
 
+# The first passes form rough groups. Merging those is far quicker than moving their nodes one by one.
+OPENING_PASSES = 2
 
-def find_communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Every ``node`` of the edges with its ``community``, the smallest node in it, and its ``degree``.
 
     Edges have a positive ``weight``, and their direction is ignored. In the result, no move of one
     node and no merger of two communities raises the modularity by more than ``tolerance``.
     """
     ties = _summed(both_directions(edges))
-    total = ties.agg(F.sum("weight")).first()[0] or 1
-    members = _on_their_own(ties)
+    search = _Search(ties.agg(F.sum("weight")).first()[0] or 1, tolerance)
+    members, _ = search.settle(ties, _on_their_own(ties), OPENING_PASSES)
+    members, _ = search.merge(ties, members)
     merged = True
     while merged:
-        members, _ = _settle(ties, members, total, tolerance)
-        between = _summed(relabel(ties, members.select("node", "community"), "src", "dst"))
-        groups, merged = _settle(between, _on_their_own(between), total, tolerance)
-        if merged:
-            members = materialize(relabel(members, groups.select("node", "community"), "community"))
+        members, _ = search.settle(ties, members)
+        members, merged = search.merge(ties, members)
     names = members.groupBy("community").agg(F.min("node"))
     return relabel(members, names, "community").select("node", "community", "degree")
 
@@ -38,74 +40,94 @@ def _on_their_own(ties: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _settle(
-    ties: DataFrame, members: DataFrame, total: float, tolerance: float
-) -> tuple[DataFrame, bool]:
-    """Move nodes between communities while that pays. Also tells whether any node moved.
+@dataclass(frozen=True)
+class _Offers:
+    """Each node's best move, and a summary of the moves that lead upward and of those that don't.
 
-    Many nodes move at once: in turn those bound for a larger community and those bound for a smaller
-    one, so that no two trade places. Should such moves spoil each other, only the best one is made,
-    which is sure to pay. So every pass raises the modularity, and the search ends.
+    A move leads upward if its target community is larger than the node's own.
     """
-    offers, quality, best = _offers(ties, members, total)
-    for passes in count():
-        open_directions = [way for way in (True, False) if best.get(way, (0,))[0] > tolerance]
-        if not open_directions:
-            return offers.select("node", "degree", "community"), passes > 0
-        upward = open_directions[passes % len(open_directions)]
-        together = (F.col("gain") > 0) & (F.col("upward") == upward)
-        tried = _offers(ties, _moved(offers, together), total)
-        if tried[1] <= quality + tolerance / 2:
-            tried = _offers(ties, _moved(offers, F.col("node") == best[upward][1]), total)
-        offers, quality, best = tried
-
-
-def _moved(offers: DataFrame, moves: Column) -> DataFrame:
-    community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-    return offers.select("node", "degree", community.alias("community"))
-
-
-def _offers(ties: DataFrame, members: DataFrame, total: float) -> tuple[DataFrame, float, dict]:
-    """Each node's best move, the modularity less a constant, and each direction's best (gain, node)."""
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = members.join(volumes, "community")
-    neighbours = placed.select("node", "community", "volume").toDF("dst", "target", "target_volume")
-    pulls = (
-        ties.where(F.col("src") != F.col("dst"))
-        .join(neighbours, "dst")
-        .groupBy(F.col("src").alias("node"), "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    def worth(weight: Column, volume: Column) -> Column:
-        """The modularity that a node adds by joining others of that weight to it and that volume."""
-        return 2 * (weight - F.col("degree") / total * volume) / total
-
-    at_home = F.col("target") == F.col("community")
-    away = F.struct(
-        worth(F.col("weight"), F.col("target_volume")).alias("worth"), "target_volume", "target"
-    )
-    choices = (
-        placed.join(pulls, "node", "left")
-        .groupBy("node", "degree", "community", "volume")
-        .agg(
-            F.coalesce(F.sum(F.when(at_home, F.col("weight"))), F.lit(0)).alias("home_weight"),
-            F.max(F.when(~at_home, away)).alias("away"),
+
+    nodes: DataFrame
+    directions: list[Row]
+
+    @property
+    def quality(self) -> float:
+        """The present modularity, less a constant of the graph."""
+        return sum(direction.home_worth for direction in self.directions) / 2
+
+    def members_after(self, moves: Column) -> DataFrame:
+        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        return self.nodes.select("node", "degree", community.alias("community"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    total_weight: float
+    tolerance: float
+
+    def settle(self, ties: DataFrame, members: DataFrame, limit: float = math.inf) -> tuple[DataFrame, bool]:
+        """Move nodes while that pays, for at most ``limit`` passes. Also tells whether any moved.
+
+        All nodes bound in one direction move at once, so that no two trade places. Should their moves
+        spoil each other, only the best is made. Every pass thus pays, and the search ends.
+        """
+        offers = self._offers(ties, members)
+        passes = 0
+        while passes < limit:
+            worthwhile = [way for way in offers.directions if (way.best_gain or 0) > self.tolerance]
+            if not worthwhile:
+                break
+            way = max(worthwhile, key=lambda direction: direction.summed_gain)
+            together = (F.col("gain") > 0) & (F.col("upward") == way.upward)
+            tried = self._offers(ties, offers.members_after(together))
+            if tried.quality < offers.quality + self.tolerance / 2:
+                tried = self._offers(ties, offers.members_after(F.col("node") == way.best_node))
+            offers = tried
+            passes += 1
+        return offers.members_after(F.lit(False)), passes > 0
+
+    def merge(self, ties: DataFrame, members: DataFrame) -> tuple[DataFrame, bool]:
+        """Settle the graph whose nodes are the communities. Also tells whether any merged."""
+        between = _summed(relabel(ties, members.select("node", "community"), "src", "dst"))
+        groups, merged = self.settle(between, _on_their_own(between))
+        if merged:
+            members = materialize(relabel(members, groups.select("node", "community"), "community"))
+        return members, merged
+
+    def _worth(self, weight: Column, volume: Column) -> Column:
+        """The modularity that a node adds by joining others with that weight to it and that volume."""
+        return 2 * (weight - F.col("degree") / self.total_weight * volume) / self.total_weight
+
+    def _offers(self, ties: DataFrame, members: DataFrame) -> _Offers:
+        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+        placed = members.join(volumes, "community")
+        neighbours = placed.select("node", "community", "volume").toDF("dst", "target", "target_volume")
+        pulls = (
+            ties.where(F.col("src") != F.col("dst"))
+            .join(neighbours, "dst")
+            .groupBy(F.col("src").alias("node"), "target", "target_volume")
+            .agg(F.sum("weight").alias("weight"))
         )
-    )
-    home_worth = worth(F.col("home_weight"), F.col("volume") - F.col("degree"))
-    upward = F.struct("away.target_volume", "away.target") > F.struct("volume", "community")
-    offers = materialize(
-        choices.select(
-            "node",
-            "degree",
-            "community",
-            "away.target",
-            home_worth.alias("home_worth"),
-            (F.col("away.worth") - home_worth).alias("gain"),
-            upward.alias("upward"),
+
+        at_home = F.col("target") == F.col("community")
+        away_worth = self._worth(F.col("weight"), F.col("target_volume")).alias("worth")
+        choices = (
+            placed.join(pulls, "node", "left")
+            .groupBy("node", "degree", "community", "volume")
+            .agg(
+                F.sum(F.when(at_home, F.col("weight")).otherwise(0)).alias("home_weight"),
+                F.max(F.when(~at_home, F.struct(away_worth, "target_volume", "target"))).alias("away"),
+            )
+        )
+
+        home_worth = self._worth(F.col("home_weight"), F.col("volume") - F.col("degree"))
+        upward = F.struct("away.target_volume", "away.target") > F.struct("volume", "community")
+        move = {"target": F.col("away.target"), "gain": F.col("away.worth") - home_worth, "upward": upward}
+        nodes = materialize(choices.withColumns({**move, "home_worth": home_worth}).drop("away"))
+        directions = nodes.groupBy("upward").agg(
+            F.sum("home_worth").alias("home_worth"),
+            F.sum(F.greatest("gain", F.lit(0))).alias("summed_gain"),
+            F.max("gain").alias("best_gain"),
+            F.max_by("node", "gain").alias("best_node"),
         )
-    )
-    ways = offers.groupBy("upward").agg(F.sum("home_worth"), F.max(F.struct("gain", "node"))).collect()
-    quality = sum(home for _, home, _ in ways) / 2
-    return offers, quality, {way: tuple(move) for way, _, move in ways}
+        return _Offers(nodes, directions.collect())

@@ -36,3 +36,8 @@ def within_zones(trips: DataFrame, zones: DataFrame, *roles: str) -> DataFrame:
         ids = broadcast_if_small(zones.select(F.col("location_id").alias("known_id")))
         trips = trips.join(ids, F.col(f"{role}_location_id") == F.col("known_id"), "left_semi")
     return trips
+
+
+def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Drop the rows whose ``file_path`` is that of one of ``files``."""
+    return rows.join(broadcast_if_small(files.select("file_path")), "file_path", "left_anti")

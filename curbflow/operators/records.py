@@ -5,13 +5,17 @@ header. Each line is read on its own, so a bad one never affects its neighbours,
 steps shuffles the records.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from curbflow.functions.csv_fields import field_texts, is_well_formed
+from curbflow.functions.evaluation import computed_once
 from curbflow.functions.values import non_empty, parse_leniently
 from curbflow.operators.joins import broadcast_if_small
+from curbflow.schemas import TEXT
 from curbflow.sources.scratch import materialize
 
 
@@ -31,14 +35,6 @@ def is_malformed_record() -> Column:
     return is_record() & ~is_well_formed(F.col("raw_line"))
 
 
-def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use many times.
-
-    The optimizer would copy its expression into each of them. It copies nothing out of a generator.
-    """
-    return frame.withColumn(name, F.explode(F.array(value)))
-
-
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the texts of all of a line's fields, or null if it is malformed."""
     line = F.col("raw_line")
@@ -47,7 +43,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def well_formed_records(lines: DataFrame) -> DataFrame:
     """The well-formed records with their ``fields``, whatever their number."""
-    return with_fields(lines.where(is_well_formed_record()))
+    return computed_once(lines.where(is_well_formed_record()), "fields", field_texts(F.col("raw_line")))
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
@@ -63,28 +59,43 @@ def bind_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Missing, empty and invalid values are null, and surplus fields are ignored.
     """
-    values = (_lenient_value(position, field) for position, field in enumerate(schema))
-    return well_formed_records(lines).select(*values)
+    return well_formed_records(lines).select(*_lenient_values(schema))
 
 
 def bind_by_name(
-    lines: DataFrame, schema: StructType, folder: str | None = None, **per_file: Column
+    lines: DataFrame,
+    schema: StructType,
+    kept: Sequence[str] = (),
+    per_file: Mapping[str, Column] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """One typed row per well-formed record, its fields matched by its own file's header.
 
     Case is ignored, and of a repeated name the first counts. Absent columns and missing, empty or
-    invalid values are null. ``per_file`` adds columns that are computed from ``file_path``, once for
-    each file. The files' layouts are stored first, below ``folder`` if given, so that their size is
-    known when they are joined to the records.
+    invalid values are null. The rows start with the ``kept`` columns of ``lines`` and with ``per_file``
+    columns, which are computed from ``file_path`` once for each file.
+
+    The files' layouts are stored first, below ``folder`` if given, so that their size is known when
+    they are joined to the records.
     """
-    headers = lines.where(is_header()).withColumn("raw_line", F.lower("raw_line"))
-    positions = (F.array_position("fields", name.lower()).cast("int") - 1 for name in schema.names)
-    layouts = with_fields(headers).select("file_path", F.array(*positions).alias("positions"))
-    layouts = materialize(layouts.withColumns(per_file), folder)
+    per_file = dict(per_file or {})
+    layouts = materialize(_layouts(lines, schema).withColumns(per_file), folder)
     records = well_formed_records(lines).join(broadcast_if_small(layouts), "file_path")
-    values = (_lenient_value(F.get("positions", n), field) for n, field in enumerate(schema))
-    return records.select(*per_file, *values)
+    reordered = F.transform("positions", lambda position: F.get("fields", position))
+    in_order = records.withColumn("fields", F.coalesce(reordered, "fields"))
+    return in_order.select(*kept, *per_file, *_lenient_values(schema))
+
+
+def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Where each file has each column, or -1; null for a file that has them all in their places."""
+    headers = with_fields(lines.where(is_header()).withColumn("raw_line", F.lower("raw_line")))
+    found = (F.array_position("fields", name.lower()).cast("int") - 1 for name in schema.names)
+    positions = F.nullif(F.array(*found), F.lit(list(range(len(schema)))))
+    return headers.select("file_path", positions.alias("positions"))
 
 
-def _lenient_value(position: Column | int, field: StructField) -> Column:
-    return parse_leniently(non_empty(F.get("fields", position)), field.dataType).alias(field.name)
+def _lenient_values(schema: StructType) -> Iterator[Column]:
+    for position, field in enumerate(schema):
+        text = F.get("fields", position)
+        value = non_empty(text) if field.dataType == TEXT else parse_leniently(text, field.dataType)
+        yield value.alias(field.name)

@@ -20,7 +20,7 @@ from curbflow.operators.constraints import (
     refused_files,
 )
 from curbflow.operators.intake import log_examples
-from curbflow.operators.joins import broadcast_if_small
+from curbflow.operators.joins import without_files
 from curbflow.operators.records import is_header
 from curbflow.plans.questions import Questions, answer_questions
 from curbflow.schemas import BIGINT, GREEN_TRIP, LINE, TEXT, ZONE, columns, extended
@@ -79,9 +79,9 @@ def load_warehouse(
     keep_good_records: bool = False,
 ) -> DataFrame:
     """Load zone files and then the trip files that refer to them. Returns the refused files."""
-    refused_zones = load_zones(read_lines(spark, zone_source), warehouse)
+    refused_zones = load_zones(spark, zone_source, warehouse)
     zones = spark.table(warehouse.zones)
-    refused_trips = load_trips(read_lines(spark, trip_source), zones, warehouse, keep_good_records)
+    refused_trips = load_trips(spark, trip_source, zones, warehouse, keep_good_records)
     return refused_zones.unionByName(refused_trips)
 
 
@@ -97,29 +97,27 @@ def load_and_answer(
     return answer_questions(spark.table(warehouse.trips), spark.table(warehouse.zones), asked)
 
 
-def load_zones(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_zones(spark: SparkSession, source: str, warehouse: Warehouse) -> DataFrame:
     """Append zone files in path order, each whole or not at all. Returns the refused files."""
-    spark = lines.sparkSession
     ensure_table(spark, warehouse.zones, ZONE)
     stored = spark.table(warehouse.zones)
-    checked = check_records(lines, ZONE)
+    checked = check_records(read_lines(spark, source), ZONE)
     refused = materialize(refused_files(checked, stored, ZONE_KEY))
-    accepted = checked.join(broadcast_if_small(refused), "file_path", "left_anti")
-    publish_edition(stored.unionByName(accepted.select(*ZONE.names)), warehouse.zones)
+    accepted = without_files(checked, refused).select(*ZONE.names)
+    publish_edition(stored.unionByName(accepted), warehouse.zones)
     log_examples(refused, f"{warehouse.zones}: refused file")
     return refused
 
 
-def merge_zones(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def merge_zones(spark: SparkSession, source: str, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Insert and update zones from a newer edition of the lookup; none is deleted.
 
     Bad records are skipped one by one, and of several records for one id the last wins. Returns the
     merged zones, each with its ``outcome``, and the skipped records.
     """
-    spark = lines.sparkSession
     ensure_table(spark, warehouse.zones, ZONE)
     fault = F.coalesce("fault", F.when(F.col(ZONE_KEY).isNull(), NULL_KEY))
-    checked = materialize(check_records(lines, ZONE).withColumn("fault", fault))
+    checked = materialize(check_records(read_lines(spark, source), ZONE).withColumn("fault", fault))
 
     names = F.struct(*(name for name in ZONE.names if name != ZONE_KEY))
     stored = spark.table(warehouse.zones).select(ZONE_KEY, names.alias("old"))
@@ -146,7 +144,11 @@ def merge_zones(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Data
 
 
 def load_trips(
-    lines: DataFrame, zones: DataFrame | None, warehouse: Warehouse, keep_good_records: bool = False
+    spark: SparkSession,
+    source: str,
+    zones: DataFrame | None,
+    warehouse: Warehouse,
+    keep_good_records: bool = False,
 ) -> DataFrame:
     """Append the trip files that aren't loaded yet. Returns the refused files.
 
@@ -158,15 +160,13 @@ def load_trips(
     are written last, and complete the load. After a stop before that, the next load takes the same
     number and overwrites what this one left in the other two tables.
     """
-    spark = lines.sparkSession
     ensure_load_table(spark, warehouse.trips, STORED_TRIP)
     ensure_load_table(spark, warehouse.quarantine, QUARANTINED_LINE)
     ensure_load_table(spark, warehouse.trip_files, FILE_OUTCOME)
 
     load_id = last_load_id(spark, warehouse.trips) + 1
-    if load_id > 1:
-        is_loaded = (F.col(LOAD_ID) < load_id) & F.col("fault").isNull()
-        lines = _without_files(lines, materialize(spark.table(warehouse.trip_files).where(is_loaded)))
+    loaded = materialize(loaded_trip_files(spark, warehouse)) if load_id > 1 else None
+    lines = read_lines(spark, source, skip=loaded)
 
     typed = check_records(lines, GREEN_TRIP)
     checked = typed if zones is None else _with_zone_faults(typed, zones)
@@ -180,15 +180,21 @@ def load_trips(
         write_load(checked.where(F.col("fault").isNull()), warehouse.trips, load_id)
         log_examples(bad.drop("raw_line"), f"{warehouse.trips}: quarantined record")
     else:
-        write_load(_without_files(typed, refused), warehouse.trips, load_id)
+        write_load(without_files(typed, refused), warehouse.trips, load_id)
         log_examples(refused, f"{warehouse.trips}: refused file")
     return refused
 
 
+def loaded_trip_files(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The ``file_path`` and ``load_id`` of the files that complete loads have accepted."""
+    is_complete = F.col(LOAD_ID) <= last_load_id(spark, warehouse.trips)
+    accepted = spark.table(warehouse.trip_files).where(is_complete & F.col("fault").isNull())
+    return accepted.select("file_path", LOAD_ID)
+
+
 def summarise_trip_files(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """For every loaded file: its stored rows and their amount, and its quarantined rows by fault."""
-    is_complete = F.col(LOAD_ID) <= last_load_id(spark, warehouse.trips)
-    files = spark.table(warehouse.trip_files).where(is_complete & F.col("fault").isNull())
+    files = loaded_trip_files(spark, warehouse)
     file_in_load = ["file_path", LOAD_ID]
     loaded = (
         spark.table(warehouse.trips)
@@ -218,14 +224,10 @@ def _file_outcomes(lines: DataFrame, bad: DataFrame) -> DataFrame:
     return lines.where(is_header()).select("file_path").join(first_faults, "file_path", "left")
 
 
-def _without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(files.select("file_path")), "file_path", "left_anti")
-
-
 def zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table after the dataset's zone files are loaded into an empty warehouse."""
     warehouse = Warehouse.in_database(new_database(spark))
-    load_zones(read_lines(spark, table_path(data_dir, "zone_csv")), warehouse)
+    load_zones(spark, table_path(data_dir, "zone_csv"), warehouse)
     return spark.table(warehouse.zones)
 
 
@@ -233,7 +235,7 @@ def zone_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone and its outcome after the dataset's zone files are merged into a copy of its zones."""
     warehouse = Warehouse.in_database(new_database(spark))
     replace_table(read_table(spark, data_dir, "taxi_zone"), warehouse.zones)
-    merged, _ = merge_zones(read_lines(spark, table_path(data_dir, "zone_csv")), warehouse)
+    merged, _ = merge_zones(spark, table_path(data_dir, "zone_csv"), warehouse)
     return spark.table(warehouse.zones).join(merged.select(ZONE_KEY, "outcome"), ZONE_KEY)
 
 
@@ -254,13 +256,13 @@ def warehouse_files_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of those green files that hold only valid records, foreign keys left aside."""
     warehouse = Warehouse.in_database(new_database(spark))
-    load_trips(read_lines(spark, table_path(data_dir, "green_csv")), None, warehouse)
+    load_trips(spark, table_path(data_dir, "green_csv"), None, warehouse)
     return spark.table(warehouse.trips).select(*GREEN_TRIP.names)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each green file comes to when its good records are loaded and its bad ones set aside."""
     warehouse = Warehouse.in_database(new_database(spark))
-    lines = read_lines(spark, table_path(data_dir, "green_csv"))
-    load_trips(lines, read_table(spark, data_dir, "taxi_zone"), warehouse, keep_good_records=True)
+    zones = read_table(spark, data_dir, "taxi_zone")
+    load_trips(spark, table_path(data_dir, "green_csv"), zones, warehouse, keep_good_records=True)
     return summarise_trip_files(spark, warehouse)

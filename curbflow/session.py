@@ -9,6 +9,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes wide parsing plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets larger methods. For very wide tables, have Spark generate smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let the passes of an iterative job and the batches of a stream share their generated classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split the hot partitions of a shuffle join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

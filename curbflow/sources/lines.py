@@ -10,40 +10,48 @@ lines go straight to Parquet, and all parsing, checking and loading runs on even
 however unequal the files are. An archive is that same form, kept.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.operators.joins import broadcast_if_small
+from curbflow.operators.joins import broadcast_if_small, without_files
 from curbflow.schemas import LINE
 from curbflow.sources.filesystem import watchable
 from curbflow.sources.scratch import materialize
 
 ARCHIVE_SUFFIX = ".parquet"
 
-# Cutting at line feeds alone keeps carriage returns in the line, so that its bytes can be counted.
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
+CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
+
+# Cutting at line feeds alone leaves carriage returns in the line, so that its bytes can be counted.
+LINE_END = "\n"
 
 
 def is_archive(source: str) -> bool:
     return source.rstrip("/").endswith(ARCHIVE_SUFFIX)
 
 
-def file_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
 def read_lines(
-    spark: SparkSession, source: str, file_names: Sequence[str] | None = None
+    spark: SparkSession, source: str, names: Sequence[str] | None = None, skip: DataFrame | None = None
 ) -> DataFrame:
-    """The lines of a source. With ``file_names``, files called otherwise are not even opened."""
+    """The lines of a source's files; only of those with one of ``names``, if these are given.
+
+    ``skip`` holds the ``file_path`` of files to leave out. Files that aren't wanted are never opened.
+    """
     if is_archive(source):
         lines = spark.read.schema(LINE).parquet(source)
-        return _only_named(lines, file_name(F.col("file_path")), file_names)
-    text = spark.read.options(**TEXT_OPTIONS).text(source)
-    return locate_lines(_with_split(_only_named(text, F.col("_metadata.file_name"), file_names)))
+        if names is not None:
+            lines = lines.where(F.substring_index("file_path", "/", -1).isin(*names))
+        return lines if skip is None else without_files(lines, skip)
+
+    paths = [source] if skip is None else _other_files(spark, source, skip)
+    text = spark.read.options(**CSV_FILES).text(paths, lineSep=LINE_END)
+    if names is not None:
+        text = text.where(F.col("_metadata.file_name").isin(*names))
+    return _positioned(materialize(_measured(_with_split(text))))
 
 
 def archive_lines(spark: SparkSession, source: str, archive: str) -> None:
@@ -53,65 +61,61 @@ def archive_lines(spark: SparkSession, source: str, archive: str) -> None:
     read_lines(spark, source).write.parquet(archive)
 
 
-def watch_source(spark: SparkSession, source: str) -> DataFrame:
-    """A stream of the files that land in a source; :func:`landed_lines` reads each of its batches.
+def watch_lines(spark: SparkSession, source: str, wanted: Column | str = "true") -> DataFrame:
+    """A stream of the lines of the files that land in a source and whose ``file_path`` is ``wanted``.
 
-    Files must appear whole, as by a rename. So must all archive parts that hold lines of one file.
+    A file's lines come in one batch. So a file must appear whole, as by a rename, and so must all the
+    archive parts that hold its lines. Beyond the first split of a large plain file, ``byte_pos`` keeps
+    the order of the lines but may be short by the length of one.
     """
     path = watchable(spark, source)
     # A file that is moved in keeps its old date, and by default Spark would pass it over as stale.
     reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
     if is_archive(source):
-        return reader.schema(LINE).parquet(path)
-    return _with_split(reader.options(**TEXT_OPTIONS).text(path))
+        return reader.schema(LINE).parquet(path).where(wanted)
+    text = _with_split(reader.options(**CSV_FILES).text(path, lineSep=LINE_END)).where(wanted)
+    position = F.col("split_start") + F.col("offset")
+    return _measured(text).select("file_path", position.alias("byte_pos"), "raw_line")
 
 
-def landed_lines(batch: DataFrame, folder: str) -> DataFrame:
-    """The lines of one batch of :func:`watch_source`, unpacked below ``folder`` if need be."""
-    return batch if "byte_pos" in batch.columns else locate_lines(batch, folder)
+def _other_files(spark: SparkSession, source: str, skip: DataFrame) -> list[str]:
+    """Patterns for the files not in ``skip``. They are part of a listing that Spark holds anyway."""
+    listed = spark.read.load(source, "binaryFile", **CSV_FILES).select("path", "_metadata.file_path")
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in without_files(listed, skip).collect()]
 
 
-def locate_lines(text: DataFrame, folder: str | None = None) -> DataFrame:
-    """Give every line its position in its file, without shuffling the lines.
+def _with_split(text: DataFrame) -> DataFrame:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select("_metadata.file_path", split_start, "value")
 
-    Each task counts the bytes within the file splits that it reads. The sizes of a file's earlier
-    splits, one row for each, are added afterwards.
-    """
+
+def _measured(text: DataFrame) -> DataFrame:
+    """Each line's text, its ``size`` with the line end, and its ``offset`` among its split's lines."""
     value = F.col("value")
     size = F.octet_length(value).cast("bigint") + 1
     bare = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)
-    placed = materialize(
-        text.select(
-            "file_path",
-            "split_start",
-            _offset_in_split(F.xxhash64("file_path", "split_start"), size).alias("offset"),
-            size.alias("size"),
-            F.make_valid_utf8(bare).alias("raw_line"),
-        ),
-        folder,
+    return text.select(
+        "file_path",
+        "split_start",
+        _offset_in_split(F.xxhash64("file_path", "split_start"), size).alias("offset"),
+        size.alias("size"),
+        F.make_valid_utf8(bare).alias("raw_line"),
     )
+
+
+def _positioned(measured: DataFrame) -> DataFrame:
+    """Add the sizes of a file's earlier splits, one row for each, so that no line is shuffled."""
     earlier = Window.partitionBy("file_path").orderBy("split_start")
     splits = materialize(
-        placed.groupBy("file_path", "split_start")
+        measured.groupBy("file_path", "split_start")
         .agg(F.sum("size").alias("split_size"))
-        .withColumn("bytes_before", F.sum("split_size").over(earlier) - F.col("split_size")),
-        folder,
+        .withColumn("bytes_before", F.sum("split_size").over(earlier) - F.col("split_size"))
     )
-    return placed.join(broadcast_if_small(splits), ["file_path", "split_start"]).select(
+    return measured.join(broadcast_if_small(splits), ["file_path", "split_start"]).select(
         "file_path", (F.col("bytes_before") + F.col("offset")).alias("byte_pos"), "raw_line"
     )
 
 
-def _only_named(frame: DataFrame, name: Column, names: Sequence[str] | None) -> DataFrame:
-    return frame if names is None else frame.where(name.isin(list(names)))
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        "_metadata.file_path", F.col("_metadata.file_block_start").alias("split_start"), "value"
-    )
-
-
 def _offset_in_split(split: Column, size: Column) -> Column:
     """The summed sizes of the earlier lines of the same split, in the order they are scanned.
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import BIGINT, extended
-from curbflow.session import temporary_settings
 
 LOAD_ID = "load_id"
 
@@ -52,21 +51,16 @@ def replace_partitions(frame: DataFrame, table: str) -> None:
     The rows are staged first, and then each partition's folder is moved in. A job that fails keeps
     the old partitions, and a partition that is new shows only once it is complete.
     """
-    dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with temporary_settings(frame.sparkSession, dynamic):
-        _in_table_order(frame, table).write.insertInto(table, overwrite=True)
+    statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
+    frame.sparkSession.sql(statement, rows=_in_table_order(frame, table))
 
 
 def replace_partition(frame: DataFrame, table: str, column: str, value: str | int) -> None:
     """Make ``frame`` the whole content of one partition, even if it has no rows."""
     spark = frame.sparkSession
     rows = frame.select(*(quoted(name) for name in spark.table(table).columns if name != column))
-    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        spark.sql(
-            f"INSERT OVERWRITE {table} PARTITION ({quoted(column)} = :value) SELECT * FROM {{rows}}",
-            {"value": value},
-            rows=rows,
-        )
+    statement = f"INSERT OVERWRITE {table} PARTITION ({quoted(column)} = :value) SELECT * FROM {{rows}}"
+    spark.sql(statement, {"value": value}, rows=rows)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

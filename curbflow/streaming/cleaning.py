@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from curbflow.functions.values import parse_strictly
-from curbflow.functions.wire import message_text
+from curbflow.functions.evaluation import let
+from curbflow.functions.values import parse_strictly, plain_form
+from curbflow.functions.wire import SEPARATOR, message_fields, message_text
 from curbflow.schemas import TEXT, TIME
 from curbflow.sources.topics import TopicFolder, Topics
 from curbflow.streaming.feeds import (
@@ -17,72 +18,69 @@ from curbflow.streaming.feeds import (
     MESSAGE_ID,
     Feed,
     decoding_fault,
+    parse_messages,
     recorded_topics,
-    typed_fields,
-    with_message_fields,
 )
 from curbflow.streaming.job import StreamJob
 
 CLEAN_TOPICS = {topic: f"{topic}_clean" for topic in FEED_TOPICS}
 
-# The copies of one value are first thinned out in up to this many tasks.
-COPY_LANES = 256
-
 
 def first_sendings(messages: DataFrame) -> DataFrame:
     """One message for each topic and text, however far apart its copies arrive.
 
     The state holds a 32-byte digest for each value and not the value. A stuck sender may repeat one
-    message without end, and a stream drops duplicates only after its shuffle. So copies are spread over
-    lanes first, and just one from each lane meets the others.
+    message without end, and a stream drops duplicates only after its shuffle. So each task first thins
+    out the copies that it sees itself.
     """
+    digest = F.unhex(F.sha2(F.concat_ws(" ", "topic", "msg_value"), 256))
     texts = messages.where(F.col("msg_value").isNotNull()).select(
-        "topic",
-        "msg_key",
-        message_text(F.col("msg_value")).alias("msg_value"),
-        F.pmod(F.hash("partition_id", "msg_offset"), F.lit(COPY_LANES)).alias("lane"),
-    )
-    return (
-        texts.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
-        .dropDuplicates(["topic", "digest", "lane"])
-        .dropDuplicates(["topic", "digest"])
-        .drop("digest", "lane")
+        "topic", "msg_key", message_text(F.col("msg_value")).alias("msg_value")
     )
-
-
-def judge_messages(messages: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each message of the feeds, and the first ``reason`` it is faulty, if any."""
-    reason = decoding_fault()
-    for feed in FEEDS:
-        reason = reason.when(feed.carries_message(), _field_fault(feed))
-    return with_message_fields(messages).withColumn("reason", reason)
+    thinned = texts.withColumn("digest", digest).where(~_just_seen(F.col("digest")))
+    return thinned.dropDuplicates(["digest"]).drop("digest")
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The faulty messages with their raw bytes, so that they can be mended and sent again."""
-    faulty = judge_messages(messages).where(F.col("reason").isNotNull())
-    return faulty.select(*MESSAGE_ID, "reason", "arrived_at", "msg_key", "msg_value")
+    reason = F.coalesce(*(F.when(feed.carries_message(), _fault(feed)) for feed in FEEDS))
+    judged = messages.select(*MESSAGE_ID, reason.alias("reason"), "arrived_at", "msg_key", "msg_value")
+    return judged.where(F.col("reason").isNotNull())
 
 
 def sound_rows(messages: DataFrame, feed: Feed) -> DataFrame:
     """The parsed rows of a feed's messages that have no fault."""
-    sound = judge_messages(messages.where(feed.carries_message())).where(F.col("reason").isNull())
-    return sound.select(*MESSAGE_ID, *typed_fields(feed.schema))
-
-
-def _field_fault(feed: Feed) -> Column:
-    def any_invalid(types: dict[str, DataType]) -> Column:
-        texts = ((F.get("fields", feed.position(name)), type_) for name, type_ in types.items())
-        invalid = ((text != "") & parse_strictly(text, type_).isNull() for text, type_ in texts)
-        return reduce(or_, invalid, F.lit(False))
-
-    numbers = {field.name: field.dataType for field in feed.schema if field.dataType != TEXT}
-    return (
-        F.when(F.size("fields") < len(feed.schema), "too_few_fields")
-        .when(F.size("fields") > len(feed.schema), "too_many_fields")
-        .when(any_invalid({feed.pickup_time: TIME, feed.dropoff_time: TIME}), "bad_time")
-        .when(any_invalid(numbers), "bad_number")
-    )
+    sound = messages.where(feed.carries_message() & _fault(feed).isNull())
+    return parse_messages(sound, feed.schema, *MESSAGE_ID)
+
+
+def _just_seen(digest: Column) -> Column:
+    """Whether the digest came earlier in the same Arrow batch. Only digests cross into Python."""
+    return F.pandas_udf(lambda digests: digests.duplicated(), "boolean").asNondeterministic()(digest)
+
+
+def _fault(feed: Feed) -> Column:
+    """The first thing that is wrong with a message of the feed, or null. Any field may be empty."""
+    types = {field.name: field.dataType for field in feed.schema}
+    numbers = {name: data_type for name, data_type in types.items() if data_type != TEXT}
+    times = {feed.pickup_time: TIME, feed.dropoff_time: TIME}
+
+    def any_invalid(fields: Column, checked: dict[str, DataType]) -> Column:
+        texts = ((fields[feed.position(name)], data_type) for name, data_type in checked.items())
+        return reduce(or_, ((text != "") & parse_strictly(text, type_).isNull() for text, type_ in texts))
+
+    def field_by_field(fields: Column) -> Column:
+        fault = (
+            F.when(F.size(fields) < len(types), "too_few_fields")
+            .when(F.size(fields) > len(types), "too_many_fields")
+            .when(any_invalid(fields, times), "bad_time")
+        )
+        return fault.when(any_invalid(fields, numbers), "bad_number") if numbers else fault
+
+    value = F.col("msg_value")
+    plain_text = SEPARATOR.join(f"(?>{plain_form(data_type)}|)" for data_type in (types | times).values())
+    is_plain = value.cast("string").rlike(rf"\A{plain_text}\z")
+    return decoding_fault().when(~is_plain, let(message_fields(value), field_by_field))
 
 
 def run_deduplication(job: StreamJob, source: Topics, target: Topics | None = None) -> DataFrame:

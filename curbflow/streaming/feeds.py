@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.functions.evaluation import computed_once
 from curbflow.functions.values import parse_leniently, parse_strictly
 from curbflow.functions.wire import is_utf8, message_fields
-from curbflow.operators.records import computed_once
 from curbflow.schemas import FHV_MESSAGE, GREEN_MESSAGE, TIME
 from curbflow.sources.dataset import table_path
 from curbflow.sources.topics import TopicFolder, Topics

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from curbflow.functions.amounts import from_hundredths, hundredths, wide_sum
 from curbflow.functions.months import FIRST_MONTH, checked_month, file_month
 from curbflow.operators.intake import report_intake
-from curbflow.operators.records import bind_by_name
-from curbflow.plans.monthly import MONTH
+from curbflow.plans.monthly import MONTH, yellow_rows
 from curbflow.schemas import BIGINT, TEXT, YELLOW_TRIP, extended
 from curbflow.sources.dataset import table_path
-from curbflow.sources.lines import landed_lines, watch_source
-from curbflow.sources.scratch import new_database, temporary_folder
+from curbflow.sources.lines import is_archive, watch_lines
+from curbflow.sources.scratch import materialize, new_database, temporary_folder
 from curbflow.sources.tables import ensure_table, replace_partitions
 from curbflow.streaming.job import StreamJob
 
@@ -25,20 +24,17 @@ def run_file_ingest(job: StreamJob, source: str, table: str, start: str = FIRST_
     so a batch that is replayed after a stop overwrites its own rows and no others.
     """
     ensure_table(job.spark, table, LANDED_TRIP, MONTH, "batch_id")
-    path = F.col("file_path")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(job.spark) as folder:
-            lines = landed_lines(batch, folder)
-            rows = bind_by_name(
-                lines, YELLOW_TRIP, folder, file_path=path, source_month=file_month(path)
-            )
+            lines = batch if is_archive(source) else materialize(batch, folder)
+            rows = yellow_rows(lines, ["file_path"], folder)
             replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table)
             report_intake(lines, table)
         job.spark.catalog.refreshTable(table)
 
-    monthly_files = watch_source(job.spark, source).where(file_month(path) >= checked_month(start))
-    job.run([job.for_each_batch("landed_files", monthly_files, load)])
+    is_monthly = file_month(F.col("file_path")) >= checked_month(start)
+    job.run([job.for_each_batch("landed_files", watch_lines(job.spark, source, is_monthly), load)])
     return job.spark.table(table)
 
 

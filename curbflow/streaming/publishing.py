@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.functions.csv_fields import quote, unquote, written_fields
+from curbflow.functions.evaluation import computed_once
 from curbflow.functions.times import time_text
 from curbflow.functions.values import parse_strictly
 from curbflow.functions.wire import SEPARATOR, join_fields, message_text
 from curbflow.operators.intake import Intake, report_intake
 from curbflow.operators.ranking import first_lines
-from curbflow.operators.records import computed_once, is_header, is_record, well_formed_records
+from curbflow.operators.records import is_header, is_record, well_formed_records
 from curbflow.schemas import FHV_TRIP, TIME
 from curbflow.sources.dataset import read_table, table_path
 from curbflow.sources.lines import read_lines

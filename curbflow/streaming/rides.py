@@ -12,10 +12,11 @@ from curbflow.operators.ranking import top_rows
 from curbflow.plans.questions import TOP_COUNT
 from curbflow.schemas import RIDE_MESSAGE
 from curbflow.sources.dataset import read_table
+from curbflow.sources.lines import watch_lines
 from curbflow.sources.topics import TopicFolder, Topics
 from curbflow.streaming.feeds import FEED_TOPICS, FEEDS, parse_messages, parse_rides, recorded_topics
 from curbflow.streaming.job import Output, StreamJob
-from curbflow.streaming.publishing import as_text, feed_sources, publish_files, row_messages
+from curbflow.streaming.publishing import as_text, feed_sources, route_records, row_messages
 
 RIDES_TOPIC = "rides"
 
@@ -56,17 +57,22 @@ def run_merge(job: StreamJob, source: Topics, target: Topics | None = None) -> D
 def run_popularity(job: StreamJob, source: Topics, target: Topics | None = None) -> DataFrame:
     """Merge both feeds into the rides topic, read that back, and count rides per pickup id."""
     merge, target = _merge(job, source, target)
-    rides = parse_messages(target.subscribe(RIDES_TOPIC), RIDE_MESSAGE)
-    counts = job.snapshot("pickup_counts", count_pickups(rides))
+    counts = _count(job, target)
     job.run([merge], [counts])
     return counts.read()
 
 
 def run_files_to_popularity(job: StreamJob, sources: Mapping[str, str]) -> DataFrame:
-    """Publish each topic's files and count their rides on top of those of the job's earlier runs."""
+    """Publish the files of each topic's source as they appear, and count their rides per pickup id.
+
+    Publishing is a stream too, so a restart publishes only the files that have come since.
+    """
     feeds = TopicFolder(job.spark, job.path("feeds"))
-    publish_files(job.spark, sources, feeds)
-    return run_popularity(job, feeds)
+    lines_by_topic = {topic: watch_lines(job.spark, source) for topic, source in sources.items()}
+    merge, rides = _merge(job, feeds, None)
+    counts = _count(job, rides)
+    job.run([job.publish("feeds", route_records(lines_by_topic), feeds)], [merge], [counts])
+    return counts.read()
 
 
 def run_fan_out(job: StreamJob, source: Topics, target: Topics | None = None) -> DataFrame:
@@ -102,6 +108,11 @@ def _merge(job: StreamJob, source: Topics, target: Topics | None) -> tuple[Outpu
     return job.publish(RIDES_TOPIC, ride_messages(source.subscribe(*FEED_TOPICS)), target), target
 
 
+def _count(job: StreamJob, rides: Topics) -> Output:
+    parsed = parse_messages(rides.subscribe(RIDES_TOPIC), RIDE_MESSAGE)
+    return job.snapshot("pickup_counts", count_pickups(parsed))
+
+
 def union_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides topic after both recorded feeds are merged into it."""
     rides = run_merge(StreamJob.replay(spark), recorded_topics(spark, data_dir))

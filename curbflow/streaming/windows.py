@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import exact_sum
+from curbflow.functions.evaluation import computed_once
 from curbflow.functions.times import start_of_hour
 from curbflow.functions.values import parse_strictly
-from curbflow.operators.records import computed_once
 from curbflow.schemas import TIME
 from curbflow.sources.topics import Topics
 from curbflow.streaming.feeds import FEED_TOPICS, GREEN, parse_messages, parse_rides, recorded_topics

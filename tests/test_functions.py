@@ -4,6 +4,7 @@ import csv
 import math
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions import csv_fields, months, times, wire
 from curbflow.functions.amounts import exact_sum, hundredths
-from curbflow.functions.values import base_name, parse_leniently, parse_strictly
+from curbflow.functions.values import base_name, parse_leniently, parse_strictly, plain_form
 from curbflow.schemas import BIGINT, DOUBLE, FLOAT, INT, SMALLINT, TEXT, TIME, ZONE, columns
 from curbflow.streaming.feeds import parse_messages
 from curbflow.streaming.publishing import parse_quoted, row_messages
@@ -47,6 +48,15 @@ def test_only_valid_forms_parse(spark, data_type, expected):
     assert evaluate(spark, lambda text: parse_strictly(text, data_type), expected) == [*expected.values()]
 
 
+@pytest.mark.parametrize("data_type", [SMALLINT, INT, BIGINT, FLOAT, DOUBLE, TIME], ids=str)
+def test_whatever_looks_plain_is_valid(spark, data_type):
+    dates = [f"{year}-{m:02}-{d:02} 23:59:59" for year in (1900, 2020) for m in range(14) for d in range(33)]
+    numbers = ["".join(parts) for parts in product(["", "-", ".", "0", "9" * 4, "9" * 9, "9" * 30], repeat=4)]
+    texts = spark.createDataFrame([(text,) for text in dates + numbers], "text string")
+    plain = texts.where(texts.text.rlike(f"^{plain_form(data_type)}$"))
+    assert_rows(plain.agg(F.every(parse_strictly(texts.text, data_type).isNotNull())), [(True,)])
+
+
 def test_lenient_integers_lose_their_fraction(spark):
     expected = {"1.7": 1, "-1.7": -1, " 41.0 ": 41, "1.": None, ".5": None, "3000000000.0": None}
     assert evaluate(spark, lambda text: parse_leniently(text, INT), expected) == [*expected.values()]

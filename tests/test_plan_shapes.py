@@ -10,8 +10,8 @@ from curbflow.operators.joins import broadcast_if_small
 from curbflow.plans import files, fleets, for_hire, monthly, quality, questions, reports
 from curbflow.schemas import GREEN_TRIP
 from curbflow.session import temporary_settings
-from curbflow.sources.dataset import read_table
-from curbflow.streaming import publishing
+from curbflow.sources.dataset import read_table, read_tables
+from curbflow.streaming import cleaning, feeds, publishing
 from tests.helpers import plan_of
 
 LAZY_RUNS = [
@@ -54,7 +54,7 @@ def test_time_ranges_reach_the_scan(spark, city):
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_known_to_be_small(spark, city):
-    trips, zones = (read_table(spark, city, name) for name in ("trip", "taxi_zone"))
+    trips, zones = read_tables(spark, city, "trip", "taxi_zone")
     of_unknown_size = spark.createDataFrame(zones.rdd, zones.schema)
 
     def is_broadcast(lookup):
@@ -73,6 +73,19 @@ def test_records_are_split_once_and_never_shuffled(spark, city):
         assert (plan.count("split(raw_line"), shuffles(plan)) == (1, 0)
 
 
+def test_the_code_generated_for_parsing_is_small_enough_for_the_jvm_to_compile(spark, city):
+    green, yellow, messages = read_tables(spark, city, "green_csv", "yellow_csv", "topic_message")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (
+            check_records(green, GREEN_TRIP),
+            monthly.yellow_rows(yellow),
+            cleaning.sound_rows(messages, feeds.GREEN),
+            cleaning.dead_letters(messages),
+        ):
+            code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_the_top_of_each_file_is_chosen_before_the_shuffle(spark, city):
     for run in (files.csv_sample_schema, publishing.head_per_source):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(run(spark, city)))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.functions.wire import message_text
+from curbflow.session import temporary_settings
 from curbflow.sources.dataset import read_table, table_path
 from curbflow.sources.topics import TopicFolder
 from curbflow.streaming import (
@@ -142,11 +143,14 @@ def test_a_rival_matches_up_to_five_minutes_away_however_late_it_comes(job, sour
     assert_rows(matched, [(at("2019-01-15 09:55:00"),), (at("2019-01-15 10:05:00"),)])
 
 
-def test_files_published_after_a_stop_add_only_their_own_rides(job, tmp_path):
-    first = write_files(tmp_path / "first", {"a.csv.gz": ["h", "B1,,,7,8", '"B1, annex",,,7', 'bad"']})
-    later = write_files(tmp_path / "later", {"b.csv": ["h", "1,,,N,1,7,8"]})
-    assert_rows(rides.run_files_to_popularity(job, {FHV.topic: first}), [("7", 1), ("", 1)])
-    assert_rows(rides.run_files_to_popularity(job, {GREEN.topic: later}), [("7", 2), ("", 1)])
+def test_files_published_after_a_stop_add_only_their_own_rides(spark, job, awkward_city, tmp_path):
+    files = {feed.topic: archived_files(awkward_city, f"{feed.fleet}_csv") for feed in feeds.FEEDS}
+    for count in (1, None):
+        sources = {t: write_files(tmp_path / t, dict(list(files[t].items())[:count])) for t in files}
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+            counts = rides.run_files_to_popularity(job, sources)
+        forget_last_commits(job)
+    assert_matches_sql(counts, rides_sql.FILES_TO_PICKUP_POPULARITY, awkward_city)
 
 
 def test_a_smoke_run_publishes_the_top_of_each_file(spark, source, tmp_path):

@@ -11,7 +11,7 @@ from curbflow.plans import warehouse_sql
 from curbflow.plans.questions import Questions
 from curbflow.plans.warehouse import Warehouse
 from curbflow.schemas import GREEN_TRIP
-from tests.helpers import archived_files, assert_matches_sql, assert_rows, lines_frame, write_files, zones_frame
+from tests.helpers import archived_files, assert_matches_sql, assert_rows, write_files, zones_frame
 
 
 @pytest.fixture
@@ -28,6 +28,14 @@ def zone_file(*ids):
     return ["header", *(f"{id_},North,Zone {id_},a" for id_ in ids)]
 
 
+def trip_file(*vendor_ids):
+    return ["header", *map(trip_line, vendor_ids)]
+
+
+def faults_by_name(refused):
+    return dict(refused.select(F.url_decode(F.substring_index("file_path", "/", -1)), "fault").collect())
+
+
 def vendors(spark, warehouse):
     return sorted(row.vendor_id for row in spark.table(warehouse.trips).collect())
 
@@ -38,7 +46,7 @@ def test_real_files_load_like_their_archives(spark, warehouse, awkward_city, tmp
 
     trips = spark.table(warehouse.trips).select(*GREEN_TRIP.names)
     assert_matches_sql(trips, warehouse_sql.WAREHOUSE_LOAD, awkward_city)
-    faults = dict(refused.select(F.substring_index("file_path", "/", -1), "fault").collect())
+    faults = faults_by_name(refused)
     assert faults.pop("dirty.csv.gz")
     assert faults == {
         "03.csv": "key_taken",
@@ -53,7 +61,8 @@ def test_real_files_load_like_their_archives(spark, warehouse, awkward_city, tmp
 
 def test_the_questions_take_parameters(spark, warehouse, tmp_path):
     trips = ["header", trip_line(1, 2, 1, tip=3), trip_line(1, 2, 2, tip=1), trip_line(1, 1, 2, tip=9)]
-    sources = write_files(tmp_path / "z", {"z.csv": zone_file(1, 2)}), write_files(tmp_path / "t", {"t.csv": trips})
+    write_files(tmp_path, {"zones.csv": zone_file(1, 2), "trips.csv.gz": trips})
+    sources = str(tmp_path / "zones.csv"), str(tmp_path / "trips.csv.gz")
     asked = Questions(day_of_year=34, pickup_date=date(2020, 2, 3), pickup_zone="Zone 2", top_count=1)
     assert_rows(
         jobs.load_and_answer(spark, *sources, warehouse, asked),
@@ -66,40 +75,42 @@ def test_the_questions_take_parameters(spark, warehouse, tmp_path):
     )
 
 
-def test_zone_files_load_as_if_one_by_one(spark, warehouse):
+def test_zone_files_load_as_if_one_by_one(spark, warehouse, tmp_path):
     draw = random.Random(1)
     first = {"stored.csv": [0, 1]}
     later = {f"{n:02}.csv": draw.sample(range(40), 2) for n in range(30)}
     later |= {f"chain{n}.csv": [100 + n, 101 + n] for n in range(6)}
 
-    loaded, refused = set(), []
-    for path, ids in [*first.items(), *sorted(later.items())]:
+    loaded, refused = set(), {}
+    for name, ids in [*first.items(), *sorted(later.items())]:
         if loaded.isdisjoint(ids):
             loaded.update(ids)
         else:
-            refused.append((path,))
+            refused[name] = "key_taken"
 
-    for files in (first, later):
-        found = jobs.load_zones(lines_frame(spark, {p: zone_file(*ids) for p, ids in files.items()}), warehouse)
-    assert_rows(found.select("file_path"), refused)
+    for folder, files in [("first", first), ("later", later)]:
+        source = write_files(tmp_path / folder, {name: zone_file(*ids) for name, ids in files.items()})
+        found = jobs.load_zones(spark, source, warehouse)
+    assert faults_by_name(found) == refused
     assert_rows(spark.table(warehouse.zones).select("location_id"), [(id_,) for id_ in loaded])
 
 
-def test_a_rerun_adds_only_new_and_mended_files(spark, warehouse, caplog):
+def test_a_rerun_opens_only_new_and_refused_files(spark, warehouse, tmp_path, caplog):
     zones = zones_frame(spark, {1: "Zone 1"})
-    files = {"good.csv": ["h", trip_line(1), trip_line(1)], "bad.csv": ["h", trip_line(2), trip_line(40000)]}
-    refused = jobs.load_trips(lines_frame(spark, files), zones, warehouse)
-    assert_rows(refused.select("file_path", "fault"), [("bad.csv", "invalid_value")])
-    assert "bad.csv" in caplog.text
+    files = {"good.csv.gz": trip_file(1, 1), "bad [1] {a,b}.csv": trip_file(2, 40000)}
+    refused = jobs.load_trips(spark, write_files(tmp_path, files), zones, warehouse)
+    assert faults_by_name(refused) == {"bad [1] {a,b}.csv": "invalid_value"}
+    assert "refused file" in caplog.text
     assert vendors(spark, warehouse) == [1, 1]
 
-    files |= {"bad.csv": ["h", trip_line(2), trip_line(3)], "new.csv": ["h", trip_line(4)]}
-    assert jobs.load_trips(lines_frame(spark, files), zones, warehouse).isEmpty()
+    (tmp_path / "good.csv.gz").write_text("can no longer be unpacked")
+    source = write_files(tmp_path, {"bad [1] {a,b}.csv": trip_file(2, 3), "more/new.csv": trip_file(4)})
+    assert jobs.load_trips(spark, source, zones, warehouse).isEmpty()
     assert vendors(spark, warehouse) == [1, 1, 2, 3, 4]
 
 
-def test_a_stop_while_trips_are_moved_in_shows_none_of_them(spark, database, warehouse, monkeypatch):
-    lines = lines_frame(spark, {"a.csv": ["h", trip_line(1), trip_line(2)]})
+def test_a_stop_while_trips_are_moved_in_shows_none(spark, database, warehouse, tmp_path, monkeypatch):
+    source = write_files(tmp_path, {"a.csv": trip_file(1, 2)})
     write_load = jobs.write_load
 
     def stop_half_way(frame, table, load_id):
@@ -111,32 +122,33 @@ def test_a_stop_while_trips_are_moved_in_shows_none_of_them(spark, database, war
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(jobs, "write_load", stop_half_way)
-        jobs.load_trips(lines, None, warehouse)
+        jobs.load_trips(spark, source, None, warehouse)
     assert vendors(spark, warehouse) == []
 
-    jobs.load_trips(lines, None, warehouse)
+    jobs.load_trips(spark, source, None, warehouse)
     assert vendors(spark, warehouse) == [1, 2]
 
 
-def test_a_rerun_doubles_neither_trips_nor_quarantine(spark, warehouse):
+def test_a_rerun_doubles_neither_trips_nor_quarantine(spark, warehouse, tmp_path):
     bad = {'1,"open': "malformed", "1,2": "field_count", trip_line("x", 9): "invalid_value"}
     bad[trip_line(2, dropoff_zone=9)] = "unknown_zone"
-    lines = lines_frame(spark, {"a.csv": ["h", trip_line(1), "", *bad]})
+    source = write_files(tmp_path, {"a.csv": [*trip_file(1), "", *bad]})
     for _ in range(2):
-        jobs.load_trips(lines, zones_frame(spark, {1: "Zone 1"}), warehouse, keep_good_records=True)
+        jobs.load_trips(spark, source, zones_frame(spark, {1: "Zone 1"}), warehouse, keep_good_records=True)
 
     assert vendors(spark, warehouse) == [1]
     assert_rows(spark.table(warehouse.quarantine).select("raw_line", "fault"), bad.items())
-    assert_rows(jobs.summarise_trip_files(spark, warehouse), [("a.csv", 1, 1, 1, 1, 1, 9.5)])
+    assert_rows(jobs.summarise_trip_files(spark, warehouse).drop("file_path"), [(1, 1, 1, 1, 1, 9.5)])
 
 
-def test_merging_the_same_edition_again_changes_nothing(spark, warehouse):
-    jobs.load_zones(lines_frame(spark, {"a.csv": zone_file(1, 2)}), warehouse)
-    edition = lines_frame(spark, {"a.csv": ["h", "2,early,,", "3,new,,", "x,,,"], "b.csv": ["h", '02,,"",']})
+def test_merging_the_same_edition_again_changes_nothing(spark, warehouse, tmp_path):
+    jobs.load_zones(spark, write_files(tmp_path / "old", {"a.csv": zone_file(1, 2)}), warehouse)
+    files = {"a.csv": ["h", "2,early,,", "3,new,,", "x,,,"], "b.csv": ["h", '02,,"",']}
+    edition = write_files(tmp_path / "new", files)
     expected = [(1, "North", "Zone 1", "a"), (2, None, "", None), (3, "new", None, None)]
 
     for outcomes in (["unchanged", "updated", "inserted"], ["unchanged"] * 3):
-        merged, skipped = jobs.merge_zones(edition, warehouse)
+        merged, skipped = jobs.merge_zones(spark, edition, warehouse)
         assert_rows(merged.select("location_id", "outcome"), enumerate(outcomes, start=1))
         assert_rows(skipped.select("raw_line", "fault"), [("x,,,", "invalid_value")])
         assert_rows(spark.table(warehouse.zones), expected)
