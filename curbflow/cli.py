@@ -2,10 +2,13 @@
 
 import logging
 import os
+import signal
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.functions.months import FIRST_MONTH, checked_month
@@ -263,6 +266,15 @@ def _topics(spark: SparkSession, address: str) -> Topics:
     return TopicFolder(spark, address)
 
 
+def _deliver(result: DataFrame | None, args: Namespace) -> None:
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
@@ -272,10 +284,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
-    result = args.action(build_session({**args.settings, **dict(args.conf)}), args)
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    try:
+        _deliver(args.action(build_session({**args.settings, **dict(args.conf)}), args), args)
+    except AnalysisException as error:
+        sys.exit(f"curbflow: {error.getMessage()}")
+    except KeyboardInterrupt:
+        sys.exit(128 + signal.SIGINT)

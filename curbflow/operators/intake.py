@@ -38,14 +38,9 @@ def report_intake(lines: DataFrame, target: str) -> Intake:
 
 
 def logged_intake(lines: DataFrame, target: str, files: int, sound: int, malformed: int) -> Intake:
-    log.log(
-        logging.WARNING if malformed else logging.INFO,
-        "%s: %d files hold %d well-formed records and %d malformed ones, which are skipped",
-        target,
-        files,
-        sound,
-        malformed,
-    )
+    log.info("%s: %d well-formed records in %d files", target, sound, files)
+    if malformed:
+        log.warning("%s: %d malformed records skipped", target, malformed)
     return Intake(files, sound, malformed, lines.where(is_malformed_record()))
 
 

@@ -1,27 +1,32 @@
-"""Tables of a SQL database, over JDBC."""
+"""Tables of a SQL database, over JDBC.
+
+JDBC's own time values pass through the JVM's time zone, which shifts them on any machine that doesn't
+run in UTC. So times are stored as ``TIMESTAMP`` but travel as text, in whole seconds, both ways.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from curbflow.functions.times import time_text
 from curbflow.functions.values import finite
-from curbflow.schemas import DOUBLE, FLOAT
+from curbflow.schemas import DOUBLE, FLOAT, TIME
 from curbflow.sources.filesystem import Location
-from curbflow.sources.scratch import new_folder
-from curbflow.sources.tables import quoted
+from curbflow.sources.scratch import materialize, new_folder
+from curbflow.sources.tables import empty_frame
 
 MAX_BATCH_ROWS = 100_000
 
+# The second lets PostgreSQL take text for a time, as other databases do unasked.
+CONNECTION_DEFAULTS = {"preferTimestampNTZ": "true", "stringtype": "unspecified"}
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database that takes at most ``connections`` writers or readers at once.
-
-    JDBC hands times over in the JVM's own time zone, so the JVMs should run in one without daylight
-    saving, such as UTC. The Spark session's time zone doesn't matter.
-    """
+    """A database that takes at most ``connections`` writers or readers at once."""
 
     url: str
     user: str | None = None
@@ -37,43 +42,68 @@ class Database:
     def replace_table(self, frame: DataFrame, table: str) -> None:
         """Drop any old table, create it with the frame's columns, and insert the rows in batches.
 
-        Standard SQL has neither NaN nor infinities, so they are stored as null.
+        The rows are staged first. That runs on the whole cluster however few the connections are, and
+        if it fails the old table is still there. NaN and infinities, which SQL lacks, become null.
         """
-        floats = (f for f in frame.schema if f.dataType in (FLOAT, DOUBLE))
-        frame = frame.withColumns({f.name: finite(F.col(quoted(f.name)), f.dataType) for f in floats})
-        # Spark would meet the connection limit by merging partitions, which would also squeeze all
-        # the parsing before the write into those few tasks. A shuffle keeps it wide.
-        writer = frame.repartition(self.connections).write.option("batchsize", self.batch_rows)
-        writer.jdbc(self.url, table, "overwrite", self._properties())
+        times = [column.name for column in frame.schema if column.dataType == TIME]
+        absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in times))
+        staged = materialize(frame.select(*map(_outgoing, frame.schema)))
+        self._write(empty_frame(frame.sparkSession, frame.schema), table, "overwrite")
+        # A null text isn't accepted as a time, so rows that lack a time leave its column out.
+        for (names,) in staged.select(absent).distinct().collect():
+            self._write(staged.where(absent == names).drop(*names.split(",")), table, "append")
 
     def count_rows(self, spark: SparkSession, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=self._properties()).first()[0]
+        return self._query(spark, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
     def read_table(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read a table over all connections, each taking a range of the integer ``split_on``."""
-        whole = spark.read.jdbc(self.url, table, properties=self._properties())
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_on)
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
-        low, high = spark.read.jdbc(self.url, bounds, properties=self._properties()).first()
-        if low is None:
-            return whole.where(F.col(split_on).isNull())
-        return spark.read.jdbc(
-            self.url, table, split_on, low, high, self.connections, properties=self._properties()
-        )
+        """Read a table over all connections, each taking a range of the integer column ``split_on``."""
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        bounds = f"SELECT MIN({quote(split_on)}) AS low, MAX({quote(split_on)}) AS high FROM {table}"
+        low, high = self._query(spark, bounds).first()
+
+        schema = self._query(spark, f"SELECT * FROM {table}").schema
+        selected = ", ".join(_incoming(column, quote(column.name)) for column in schema)
+        ranges = split_on, low or 0, high or 0, self.connections
+        rows = self._query(spark, f"SELECT {selected} FROM {table}", *ranges)
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        writer.jdbc(self.url, table, mode, self._properties())
+
+    def _query(self, spark: SparkSession, query: str, *ranges: str | int) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) asked", *ranges, properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
-        given = {"user": self.user, "password": self.password, "preferTimestampNTZ": "true"}
+        given = {"user": self.user, "password": self.password, "fetchsize": str(self.batch_rows)}
         present = {key: value for key, value in given.items() if value is not None}
-        return {"fetchsize": str(self.batch_rows), **present, **self.options}
+        return {**CONNECTION_DEFAULTS, **present, **self.options}
+
+
+def _outgoing(column: StructField) -> Column:
+    value = F.col(column.name)
+    if column.dataType in (FLOAT, DOUBLE):
+        return finite(value, column.dataType).alias(column.name)
+    return time_text(value).alias(column.name) if column.dataType == TIME else value
+
+
+def _incoming(column: StructField, name: str) -> str:
+    if column.dataType != TIME:
+        return name
+    day, clock = f"CAST(CAST({name} AS DATE) AS CHAR(10))", f"CAST(CAST({name} AS TIME) AS CHAR(8))"
+    return f"{day} || ' ' || {clock} AS {name}"
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside Spark's own process, for runs on one machine."""
+    """A new Derby database inside Spark's own process, for runs on one machine.
+
+    Derby can't be given a time that doesn't exist in the JVM's zone, and stores the next hour instead.
+    """
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise ValueError("executors can't reach an embedded database; give the URL of a shared one")
     folder = Location(spark, new_folder(spark)).path.toUri().getPath()
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/database;create=true")
+    # Further writers would only wait for each other.
+    return Database(f"jdbc:derby:{folder}/database;create=true", connections=2)

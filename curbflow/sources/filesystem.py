@@ -29,10 +29,5 @@ class Location:
 
 
 def watchable(spark: SparkSession, path: str) -> str:
-    """``path`` in a form that a file stream accepts, which is an existing folder or a pattern."""
-    location = Location(spark, path)
-    if location.is_file():
-        return f"{path[:-1]}[{path[-1]}]"
-    if not location.exists():
-        location.make_folder()
-    return path
+    """``path`` in a form that a file stream accepts: a single file becomes a pattern for itself."""
+    return f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import BIGINT, extended
+from curbflow.sources.filesystem import Location
 
 LOAD_ID = "load_id"
 
@@ -63,6 +64,12 @@ def replace_partition(frame: DataFrame, table: str, column: str, value: str | in
     spark.sql(statement, {"value": value}, rows=rows)
 
 
+def empty_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
+    """Leave one partition without rows, but with its folder, which readers would otherwise miss."""
+    replace_partition(empty_frame(spark, spark.table(table).schema), table, column, value)
+    Location(spark, f"{_table_location(spark, table)}/{column}={value}").make_folder()
+
+
 def partition_values(spark: SparkSession, table: str) -> list[str]:
     """The values of a table's only partition column, from the catalog alone."""
     listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
@@ -97,8 +104,7 @@ def publish_edition(frame: DataFrame, table: str) -> None:
     stay on disk for readers that still have them open.
     """
     spark = frame.sparkSession
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
-    home = re.sub(r"-edition-[0-9a-f]{32}$", "", details.collect()[-1].data_type)
+    home = re.sub(r"-edition-[0-9a-f]{32}$", "", _table_location(spark, table))
     edition = f"{home}-edition-{uuid4().hex}"
     schema = spark.table(table).schema
     typed = frame.select(*(F.col(quoted(f.name)).cast(f.dataType) for f in schema))
@@ -106,5 +112,10 @@ def publish_edition(frame: DataFrame, table: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION :edition", {"edition": edition})
 
 
+def _table_location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {detail.col_name: detail.data_type for detail in details}["Location"]
+
+
 def _in_table_order(frame: DataFrame, table: str) -> DataFrame:
     return frame.select(*map(quoted, frame.sparkSession.table(table).columns))

@@ -115,6 +115,8 @@ class TopicFolder:
         placed.write.partitionBy("topic").parquet(self.path, mode="append")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        # From now on a later stage can subscribe, even before the first message.
+        Location(self.spark, self.path).make_folder()
         stamped = _as_bytes(messages).withColumn("arrived_at", F.localtimestamp())
         return stamped.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.times import seconds_since_year_one
 from curbflow.functions.values import location_id
-from curbflow.sources.filesystem import watchable
+from curbflow.sources.filesystem import Location
 from curbflow.sources.topics import Topics
 from curbflow.streaming.feeds import FHV, GREEN, parse_rides, recorded_topics
 from curbflow.streaming.job import StreamJob
@@ -89,7 +89,8 @@ def run_contested_rides(
 ) -> DataFrame:
     """Append each green pickup to a table as soon as a for-hire pickup near it is known."""
     rivals = located_pickups(source.subscribe(FHV.topic))
-    reach_path = watchable(job.spark, job.path("reach"))
+    reach_path = job.path("reach")
+    Location(job.spark, reach_path).make_folder()
 
     def add_reach(batch: DataFrame, _batch_id: int) -> None:
         # A replayed batch adds its reach twice, which changes nothing for a semi-join.

@@ -1,5 +1,6 @@
 """Where a streaming job keeps its outputs, and how its queries are run together."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from curbflow.sources.topics import Topics
 from curbflow.sources.versioned import VersionedTable
 
 TRIGGER_INTERVAL = "5 seconds"
-POLL_SECONDS = 0.1
+POLL_SECONDS = 0.05
 
 # No job drops late messages, so state keeps growing. RocksDB holds it on disk instead of the heap.
 STATE_SETTINGS = {
@@ -131,5 +132,13 @@ class StreamJob:
 
     def _wait(self, queries: list[StreamingQuery]) -> None:
         enough = all if self.drain else any
-        while not enough([query.awaitTermination(POLL_SECONDS) for query in queries]):
-            pass
+        while not enough([_has_ended(query) for query in queries]):
+            time.sleep(POLL_SECONDS)
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Whether the query is over. If it ended in an error, that is raised."""
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True

@@ -69,9 +69,10 @@ def run_files_to_popularity(job: StreamJob, sources: Mapping[str, str]) -> DataF
     """
     feeds = TopicFolder(job.spark, job.path("feeds"))
     lines_by_topic = {topic: watch_lines(job.spark, source) for topic, source in sources.items()}
+    publish = job.publish("feeds", route_records(lines_by_topic), feeds)
     merge, rides = _merge(job, feeds, None)
     counts = _count(job, rides)
-    job.run([job.publish("feeds", route_records(lines_by_topic), feeds)], [merge], [counts])
+    job.run([publish], [merge], [counts])
     return counts.read()
 
 

@@ -2,9 +2,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from curbflow.schemas import BIGINT, MESSAGE, TEXT, columns
+from curbflow.schemas import BIGINT, MESSAGE, TEXT, TIME, columns
 from curbflow.session import temporary_settings
 from curbflow.sources import scratch, tables
 from curbflow.sources.database import Database, embedded_database
@@ -132,11 +133,16 @@ class TestTopics:
 
     def test_a_folder_that_a_stream_writes_refuses_other_messages(self, spark, tmp_path):
         source, target = (TopicFolder(spark, str(tmp_path / name)) for name in ("source", "target"))
+        (tmp_path / "source").mkdir()
         job = StreamJob.replay(spark)
         job.run([job.publish("copy", source.subscribe("a"), target)])
         with pytest.raises(ValueError, match="a stream writes"):
             target.publish(source.read("a"))
 
+    def test_a_folder_that_does_not_exist_is_an_error_and_not_an_empty_topic(self, spark, tmp_path):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            TopicFolder(spark, str(tmp_path / "mistyped")).subscribe("a")
+
     def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(self, spark):
         kafka = KafkaTopics(spark, "broker:9092", {"minPartitions": "64"})
         shared = {"kafka.bootstrap.servers": "broker:9092", "minPartitions": "64"}
@@ -155,6 +161,38 @@ class TestTopics:
 
 
 class TestDatabase:
+    @pytest.fixture
+    def jvm_with_daylight_saving(self, spark):
+        zones = spark._jvm.java.util.TimeZone
+        earlier = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        yield
+        zones.setDefault(earlier)
+
+    @pytest.mark.usefixtures("jvm_with_daylight_saving")
+    @pytest.mark.parametrize(
+        "times",
+        [
+            ["2019-01-15 10:00:00", "2019-11-03 01:30:00", "2019-11-03 05:30:00", "0001-01-01 10:00:00"],
+            pytest.param(
+                ["2019-03-10 02:30:00"],
+                marks=pytest.mark.xfail(
+                    strict=True, reason="embedded Derby moves a batched time that its JVM's zone skips"
+                ),
+            ),
+        ],
+    )
+    def test_times_are_stored_and_read_unchanged_in_any_zone(self, spark, times):
+        rows = [(at(time).hour, time) for time in times] + [(None, None)]
+        frame = spark.createDataFrame(rows, "clock_hour int, moment string")
+        database = embedded_database(spark)
+        database.replace_table(frame.withColumn("moment", frame.moment.cast(TIME)), "times")
+
+        assert database.count_rows(spark, 'times WHERE HOUR("moment") = "clock_hour"') == len(times)
+        stored = database.read_table(spark, "times", split_on="clock_hour")
+        assert stored.schema["moment"].dataType == TIME
+        assert_rows(stored.withColumn("moment", stored.moment.cast("string")), rows)
+
     def test_the_password_is_not_shown_and_batches_are_bounded(self):
         # These credentials are made up for the test.
         assert "not-a-secret" not in repr(Database("jdbc:none", "someone", "not-a-secret"))
