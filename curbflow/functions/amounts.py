@@ -32,7 +32,7 @@ def face_value(amount: Column | str) -> Column:
 
 
 def wide_sum(whole: Column) -> Column:
-    """Aggregate: the sum of whole numbers as a decimal, which no table is large enough to overflow."""
+    """Aggregate: the sum of whole numbers of up to 18 digits, with room for ten digits more."""
     return F.sum(whole.cast("decimal(18,0)"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.functions.amounts import wide_sum
 from curbflow.operators.constraints import primary_key_violations, type_violations, valid_values
 from curbflow.operators.inference import (
     CANDIDATE_TYPES,
@@ -17,6 +18,7 @@ from curbflow.operators.records import is_header, is_record, is_well_formed_reco
 from curbflow.schemas import FHV_TRIP, GREEN_TRIP, YELLOW_TRIP, ZONE
 from curbflow.sources.dataset import read_table, table_path
 from curbflow.sources.lines import read_lines
+from curbflow.sources.scratch import materialize
 
 SAMPLE_RECORDS = 100
 
@@ -99,6 +101,24 @@ def find_drift(lines: DataFrame, pinned: StructType) -> DataFrame:
     )
 
 
+def find_copied_files(lines: DataFrame) -> DataFrame:
+    """The files whose content equals that of a file with a smaller path, which is their ``original``.
+
+    A file's fingerprint is the sum of the SHA-256 digests of its lines and their positions, taken in
+    four parts of 56 bits. Sums merge in any order, so no task has to read a file from end to end.
+    """
+    digest = F.sha2(F.concat_ws(" ", "byte_pos", "raw_line"), 256)
+    parts = (F.conv(F.substring("digest", start, 14), 16, 10).cast("bigint") for start in (1, 15, 29, 43))
+    prints = materialize(
+        lines.select("file_path", digest.alias("digest"))
+        .groupBy("file_path")
+        .agg(F.count("*").alias("line_count"), F.array(*map(wide_sum, parts)).alias("fingerprint"))
+    )
+    originals = prints.groupBy("fingerprint").agg(F.min("file_path").alias("original"))
+    copies = prints.join(originals, "fingerprint").where("file_path != original")
+    return copies.select("file_path", "original", "line_count")
+
+
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, name))
 
@@ -134,6 +154,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_drift(_lines(spark, data_dir, "yellow_csv"), YELLOW_TRIP)
 
 
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow files that were delivered a second time, under another name or in another folder."""
+    return find_copied_files(_lines(spark, data_dir, "yellow_csv"))
+
+
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record and value of the zone and green files that its table would not take."""
     zones, trips = (

@@ -107,6 +107,12 @@ UNION ALL
 SELECT file_path, name, 'missing', NULL FROM pinned ANTI JOIN found USING (file_path, name)
 """
 
+COPIED_FILES = """
+SELECT file_path, min(file_path) OVER (PARTITION BY content) AS original, len(content) AS line_count
+FROM (SELECT file_path, list((byte_pos, raw_line) ORDER BY byte_pos) AS content FROM yellow_csv GROUP BY 1)
+QUALIFY file_path <> original
+"""
+
 CHECK_COLUMN_TYPES = f"""
 {_violations("zone_csv", "taxi_zone", ZONE)}
 UNION ALL

@@ -69,6 +69,23 @@ counted AS (
 SELECT *, if(stored_rows > 0, 'loaded', if(file_count > 0, 'ready', 'no_file')) AS status FROM counted
 """
 
+MONTH_RELOAD_PREVIEW = f"""
+WITH filed AS (SELECT * EXCLUDE (file_path) FROM {FILE_ROWS}),
+changes AS (
+    SELECT source_month, 'kept' AS change FROM (FROM yellow_trip INTERSECT ALL FROM filed)
+    UNION ALL
+    SELECT source_month, 'removed' FROM (FROM yellow_trip EXCEPT ALL FROM filed)
+    UNION ALL
+    SELECT source_month, 'added' FROM (FROM filed EXCEPT ALL FROM yellow_trip)
+)
+SELECT source_month, count(*) FILTER (change = 'kept') AS kept_rows,
+       count(*) FILTER (change = 'removed') AS removed_rows,
+       count(*) FILTER (change = 'added') AS added_rows
+FROM (SELECT DISTINCT {FILE_MONTH} AS source_month FROM yellow_csv)
+LEFT JOIN changes USING (source_month)
+WHERE source_month <> '' GROUP BY 1
+"""
+
 TABLE_APPEND = f"""
 SELECT source_month, pulocationid, count(*) AS trips,
        {total("fare_amount")} AS total_fare, {total("tip_amount")} AS total_tip

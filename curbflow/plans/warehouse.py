@@ -102,7 +102,7 @@ def load_zones(spark: SparkSession, source: str, warehouse: Warehouse) -> DataFr
     ensure_table(spark, warehouse.zones, ZONE)
     stored = spark.table(warehouse.zones)
     checked = check_records(read_lines(spark, source), ZONE)
-    refused = materialize(refused_files(checked, stored, ZONE_KEY))
+    refused = refused_files(checked, stored, ZONE_KEY)
     accepted = without_files(checked, refused).select(*ZONE.names)
     publish_edition(stored.unionByName(accepted), warehouse.zones)
     log_examples(refused, f"{warehouse.zones}: refused file")

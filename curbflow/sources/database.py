@@ -19,6 +19,7 @@ from curbflow.sources.scratch import materialize, new_folder
 from curbflow.sources.tables import empty_frame
 
 MAX_BATCH_ROWS = 100_000
+WRITE_ATTEMPTS = 3
 
 # The second lets PostgreSQL take text for a time, as other databases do unasked.
 CONNECTION_DEFAULTS = {"preferTimestampNTZ": "true", "stringtype": "unspecified"}
@@ -44,14 +45,25 @@ class Database:
 
         The rows are staged first. That runs on the whole cluster however few the connections are, and
         if it fails the old table is still there. NaN and infinities, which SQL lacks, become null.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice. So
+        the table is counted afterwards, and written afresh if the count is off.
         """
-        times = [column.name for column in frame.schema if column.dataType == TIME]
-        absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in times))
+        spark = frame.sparkSession
         staged = materialize(frame.select(*map(_outgoing, frame.schema)))
-        self._write(empty_frame(frame.sparkSession, frame.schema), table, "overwrite")
         # A null text isn't accepted as a time, so rows that lack a time leave its column out.
-        for (names,) in staged.select(absent).distinct().collect():
-            self._write(staged.where(absent == names).drop(*names.split(",")), table, "append")
+        times = (column.name for column in frame.schema if column.dataType == TIME)
+        absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in times))
+        row_counts = dict(staged.groupBy(absent).count().collect())
+
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(empty_frame(spark, frame.schema), table, "overwrite")
+            for names in row_counts:
+                self._write(staged.where(absent == names).drop(*names.split(",")), table, "append")
+            stored_rows = self.count_rows(spark, table)
+            if stored_rows == sum(row_counts.values()):
+                return
+        raise RuntimeError(f"{table} has {stored_rows} rows, not {sum(row_counts.values())}")
 
     def count_rows(self, spark: SparkSession, table: str) -> int:
         return self._query(spark, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]

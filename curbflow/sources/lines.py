@@ -12,6 +12,8 @@ however unequal the files are. An archive is that same form, kept.
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,7 +46,7 @@ def read_lines(
     if is_archive(source):
         lines = spark.read.schema(LINE).parquet(source)
         if names is not None:
-            lines = lines.where(F.substring_index("file_path", "/", -1).isin(*names))
+            lines = lines.where(_is_named(names))
         return lines if skip is None else without_files(lines, skip)
 
     paths = [source] if skip is None else _other_files(spark, source, skip)
@@ -78,6 +80,12 @@ def watch_lines(spark: SparkSession, source: str, wanted: Column | str = "true")
     return _measured(text).select("file_path", position.alias("byte_pos"), "raw_line")
 
 
+def _is_named(names: Sequence[str]) -> Column:
+    """The test for the ending is implied by the other, but only it lets Parquet skip row groups."""
+    has_ending = reduce(or_, map(F.col("file_path").endswith, names), F.lit(False))
+    return has_ending & F.substring_index("file_path", "/", -1).isin(*names)
+
+
 def _other_files(spark: SparkSession, source: str, skip: DataFrame) -> list[str]:
     """Patterns for the files not in ``skip``. They are part of a listing that Spark holds anyway."""
     listed = spark.read.load(source, "binaryFile", **CSV_FILES).select("path", "_metadata.file_path")

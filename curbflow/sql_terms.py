@@ -144,11 +144,12 @@ MESSAGES = f"""(
     FROM (SELECT *, {utf8_text("msg_value")} AS value_text FROM topic_message)
 )"""
 
-# Both feeds with the texts of their ids and their parsed pickup time.
+# Both feeds with the texts of their ids and their parsed times.
 FEED_MESSAGES = f"""(
     SELECT *,
            fields[if(topic = 'green_tripdata', 6, 4)] AS pulocationid,
            fields[if(topic = 'green_tripdata', 7, 5)] AS dolocationid,
-           {clock("fields[2]")} AS pickup_time
+           {clock("fields[2]")} AS pickup_time,
+           {clock("fields[3]")} AS dropoff_time
     FROM {MESSAGES} WHERE topic IN ('green_tripdata', 'fhv_tripdata')
 )"""

@@ -66,7 +66,7 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pickup time and both ids of every message of both feeds, each parsed by its own schema."""
+    """The times and ids of every message of both feeds, each parsed by its own schema."""
     job, messages = StreamJob.replay(spark), recorded_topics(spark, data_dir).subscribe(*FEED_TOPICS)
     return job.result(job.append("rides", parse_rides(messages)))
 

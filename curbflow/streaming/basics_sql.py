@@ -33,7 +33,7 @@ FROM {MESSAGES} WHERE topic = 'green_tripdata'
 """
 
 STREAM_PARSE = f"""
-SELECT topic, partition_id, msg_offset, arrived_at, pickup_time, pulocationid, dolocationid
+SELECT topic, partition_id, msg_offset, arrived_at, pickup_time, dropoff_time, pulocationid, dolocationid
 FROM {FEED_MESSAGES}
 """
 

@@ -25,6 +25,10 @@ class Feed:
     pickup_time: str
     dropoff_time: str
 
+    @property
+    def ride_fields(self) -> tuple[str, ...]:
+        return self.pickup_time, self.dropoff_time, "pulocationid", "dolocationid"
+
     def position(self, name: str) -> int:
         return self.schema.names.index(name)
 
@@ -44,47 +48,41 @@ NULL_VALUE = "null_value"
 BAD_UTF8 = "bad_utf8"
 
 
-def with_message_fields(messages: DataFrame, needed: int | None = None) -> DataFrame:
-    """Add ``fields``. Only the first ``needed`` of them are split off, if that is given."""
-    return computed_once(messages, "fields", message_fields(F.col("msg_value"), needed))
-
-
-def typed_fields(schema: StructType) -> list[Column]:
-    """The columns of a flat schema from ``fields``, by position.
+def parse_messages(messages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """One row of any flat ``schema`` per message, live or stored, after the ``kept`` message columns.
 
-    Text stays as it was sent, and a missing field is null. So is a number or time that isn't valid.
+    Fields bind by position. Text stays as it was sent, and a missing field is null. So is a number or
+    time that isn't valid.
     """
-    return [
+    values = (
         parse_leniently(F.get("fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(schema)
-    ]
-
-
-def parse_messages(messages: DataFrame, schema: StructType, *kept: str) -> DataFrame:
-    """One row of ``schema`` per message, live or stored, after the ``kept`` message columns."""
-    return with_message_fields(messages, len(schema)).select(*kept, *typed_fields(schema))
+    )
+    return _with_fields(messages, len(schema)).select(*kept, *values)
 
 
 def parse_rides(messages: DataFrame) -> DataFrame:
-    """What the messages of both feeds have in common, in one pass, each read by its own schema."""
-    wanted = {
-        "pickup_text": [feed.position(feed.pickup_time) for feed in FEEDS],
-        "pulocationid": [feed.position("pulocationid") for feed in FEEDS],
-        "dolocationid": [feed.position("dolocationid") for feed in FEEDS],
-    }
-    common = {
-        name: F.get("fields", F.when(GREEN.carries_message(), in_green).otherwise(in_fhv))
-        for name, (in_green, in_fhv) in wanted.items()
-    }
-    needed = max(max(positions) for positions in wanted.values()) + 1
-    return (
-        with_message_fields(messages.where(F.col("topic").isin(*FEED_TOPICS)), needed)
-        .withColumns(common)
-        .withColumn("pickup_time", parse_strictly(F.col("pickup_text"), TIME))
-        .select(*MESSAGE_ID, "arrived_at", "pickup_time", "pulocationid", "dolocationid")
+    """The times and id texts of both feeds' messages in one pass, each read by its own schema."""
+    positions = [[feed.position(name) for name in feed.ride_fields] for feed in (GREEN, FHV)]
+    pickup, dropoff, pickup_id, dropoff_id = (
+        F.get("fields", F.when(GREEN.carries_message(), in_green).otherwise(in_fhv))
+        for in_green, in_fhv in zip(*positions, strict=True)
+    )
+    of_feeds = messages.where(F.col("topic").isin(*FEED_TOPICS))
+    return _with_fields(of_feeds, needed=max(map(max, positions)) + 1).select(
+        *MESSAGE_ID,
+        "arrived_at",
+        parse_strictly(pickup, TIME).alias("pickup_time"),
+        parse_strictly(dropoff, TIME).alias("dropoff_time"),
+        pickup_id.alias("pulocationid"),
+        dropoff_id.alias("dolocationid"),
     )
 
 
+def _with_fields(messages: DataFrame, needed: int) -> DataFrame:
+    return computed_once(messages, "fields", message_fields(F.col("msg_value"), needed))
+
+
 def decoding_fault() -> Column:
     value = F.col("msg_value")
     return F.when(value.isNull(), NULL_VALUE).when(~is_utf8(value), BAD_UTF8)

@@ -126,8 +126,7 @@ class StreamJob:
     def _start(self, output: Output) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = output.writer.outputMode(output.mode).trigger(**trigger)
-        unset = {k: v for k, v in STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, _missing_settings(self.spark)):
             return writer.start(checkpointLocation=self.path(f"checkpoints/{output.name}"))
 
     def _wait(self, queries: list[StreamingQuery]) -> None:
@@ -136,6 +135,15 @@ class StreamJob:
             time.sleep(POLL_SECONDS)
 
 
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A checkpoint keeps those of its first run."""
+    wanted = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Spark never merges the partitions of state, and its default of 200 would swamp one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+
+
 def _has_ended(query: StreamingQuery) -> bool:
     """Whether the query is over. If it ended in an error, that is raised."""
     if query.isActive:

@@ -62,7 +62,7 @@ VALID_TEXTS = {
 }
 INVALID_TEXTS = {
     "whole": ["1.7", "-0.9", "1.", "40000", "3000000000", "9" * 19, "1e3", "two", "\t1", "٣", "- 1", " "],
-    "number": ["NaN", "Infinity", "1e39", "1e999", "1d", "1f", "0x10", ".", "1e", "$9", "1,5", "1 "],
+    "number": ["NaN", "Infinity", "1e39", "1e999", "1d", "1f", "0x10", ".", "1e", "$9", "1,5", "1\u2028"],
     "text": ["NO", "N ", 'say "x"', "a, b", "x" * 3000],
     "time": [
         "2019-02-30 10:00:00",
@@ -87,7 +87,7 @@ ZONE_FILES = {
     "z/06.csv": ['"broken header', "23,free,after,05", "5,,,", "24,x," + "é" * 255 + ",z"],
     "z/07.csv": [ZONE_HEADER, "30,x,y,z", "30,x,y,z"],
     "z/08.csv": [ZONE_HEADER, ",x,y,z", "31,x,y,z"],
-    "z/09.csv": [ZONE_HEADER, '"",x,y,z', "3000000000,x,y,z", "32,x," + "y" * 256 + ",z", "33,x", '34,x",y,z'],
+    "z/09.csv": [ZONE_HEADER, '"",x,y,z', "3000000000,x,y,z", f"32,x,{'y' * 256},z", "33,x", '34,x",y,z'],
     "z/10.csv": [ZONE_HEADER],
 }
 
@@ -101,10 +101,11 @@ class AwkwardCity:
     def tables(self):
         yellow_months = ["2019-01", "2019-02", "2019-04", "2018-11"]
         yellow = [(self.pick(yellow_months), *row) for row in self.trips(YELLOW_TRIP)]
+        month = pa.field("source_month", "string")
         return {
             "taxi_zone": (to_arrow_schema(DATASET_ZONE), ZONES),
             "trip": (to_arrow_schema(DATASET_TRIP), self.trips(DATASET_TRIP)),
-            "yellow_trip": (to_arrow_schema(YELLOW_TRIP).insert(0, pa.field("source_month", "string")), yellow),
+            "yellow_trip": (to_arrow_schema(YELLOW_TRIP).insert(0, month), yellow),
             "fhv_trip": (to_arrow_schema(FHV_TRIP), self.fhv_trips()),
             "zone_csv": (to_arrow_schema(LINE), located(ZONE_FILES)),
             "green_csv": (to_arrow_schema(LINE), located(self.green_files())),
@@ -149,7 +150,7 @@ class AwkwardCity:
         for number in range(self.size):
             ids = self.pick(ID_TEXTS), self.pick(ID_TEXTS)
             base = self.pick(bases) if self.chance(0.9) else f"chain{number % 12}"
-            partner = f"CHAIN{number % 12 + 1}" if base and base.startswith("chain") else self.pick([base, None])
+            partner = self.pick([base, None]) if base in bases else f"CHAIN{number % 12 + 1}"
             flag = self.pick(["1", "1", "1", " 1", None])
             rows += [(base, *self.ride_times(), *ids, flag, partner)] * self.pick([1, 1, 2])
         return rows
@@ -181,7 +182,8 @@ class AwkwardCity:
             is_quoted = "," in text or '"' in text or self.chance(0.03 if text else dirt)
             written.append('"' + text.replace('"', '""') + '"' if is_quoted else text)
         line = ",".join(written)
-        return self.pick(["", f'"{line}', f'x"{line}', f'{line},"a"b', " "]) if self.chance(dirt * 2) else line
+        broken = ["", f'"{line}', f'x"{line}', f'{line},"a"b', " "]
+        return self.pick(broken) if self.chance(dirt * 2) else line
 
     def csv_file(self, header, fields, dirt, records=None):
         return [header, *(self.csv_line(fields, dirt) for _ in range(records or self.size // 8))]

@@ -103,7 +103,7 @@ def fields_or_null(line):
 
 
 @in_batches
-@given(many(st.lists(st.sampled_from(['"', '""', ",", '","', "a", " ", "$1", "\\", " "])).map("".join)))
+@given(many(st.lists(st.sampled_from(['"', '""', ",", '","', "a", " ", "$1", "\\", "\u2028"])).map("".join)))
 def test_lines_split_like_a_strict_csv_reader(spark, lines):
     assert evaluate(spark, fields_or_null, lines) == [*map(fields_by_csv_module, lines)]
 

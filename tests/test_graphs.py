@@ -19,8 +19,8 @@ EDGES = "src bigint, dst bigint, weight bigint"
 def zones_and_rides(data_dir):
     """Each zone's borough, and the trips between zones as (pickup id, drop-off id, whole seconds)."""
     boroughs = dict(run_sql("SELECT location_id, borough FROM taxi_zone", data_dir)[1])
-    statement = "SELECT pu_location_id, do_location_id, lpep_dropoff_datetime - lpep_pickup_datetime FROM trip"
-    trips = run_sql(statement, data_dir)[1]
+    selected = "pu_location_id, do_location_id, lpep_dropoff_datetime - lpep_pickup_datetime"
+    trips = run_sql(f"SELECT {selected} FROM trip", data_dir)[1]
     known = [trip for trip in trips if trip[0] in boroughs and trip[1] in boroughs]
     return boroughs, [(src, dst, int(took.total_seconds()) if took else 0) for src, dst, took in known]
 

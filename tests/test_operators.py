@@ -13,17 +13,18 @@ from curbflow.operators.intervals import count_overlaps
 from curbflow.operators.ranking import exact_percentiles, first_lines, number_lines
 from curbflow.operators.running import with_preceding
 from curbflow.operators.sampling import stratified_sample
-from curbflow.plans import quality, quality_sql
+from curbflow.plans import files, quality, quality_sql
 from curbflow.sources.dataset import read_table
 from tests.helpers import assert_matches_sql, assert_rows, at, bag, lines_frame
 
 
 def test_running_totals_carry_across_blocks(spark):
     draw = random.Random(0)
-    rows = [(draw.choice(["hot", "hot", "a", None]), n, draw.choice([None, -3, 1, 9])) for n in range(-99, 200)]
+    keys, values = ["hot", "hot", "a", None], [None, -3, 1, 9]
+    rows = [(draw.choice(keys), place, draw.choice(values)) for place in range(-99, 200)]
     frame = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, place int, value int")
-    value = F.col("value")
-    found = with_preceding(frame, ["key"], ["place"], F.floor(frame.place / 7), {"sum": value}, {"max": value})
+    value, block = F.col("value"), F.floor(F.col("place") / 7)
+    found = with_preceding(frame, ["key"], ["place"], block, {"sum": value}, {"max": value})
 
     def expected(key, place, own):
         earlier = [v for k, p, v in rows if k == key and p < place and v is not None]
@@ -46,11 +47,17 @@ def test_the_first_lines_are_found_for_small_and_large_counts(spark, count):
     assert_rows(first_lines(lines, count).select("file_path", "raw_line"), expected)
 
 
+def test_files_are_copies_only_if_their_lines_come_in_the_same_order(spark):
+    same, swapped = ["h", "1", "2"], ["h", "2", "1"]
+    lines = lines_frame(spark, {"a": same, "b": swapped, "c": same, "d": same, "e": [*same, ""]})
+    assert_rows(files.find_copied_files(lines), [("c", "a", 3), ("d", "a", 3)])
+
+
 def test_percentiles_are_values_at_exact_places(spark):
     draw = random.Random(0)
     groups = {size: sorted(draw.choices(range(20), k=size)) for size in (1, 2, 9, 10, 11, 200)}
-    frame = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "key int, value int")
-    expected = [(n, n, values[(n + 1) // 2 - 1], values[(9 * n + 9) // 10 - 1]) for n, values in groups.items()]
+    frame = spark.createDataFrame([(n, value) for n in groups for value in groups[n]], "key int, value int")
+    expected = [(n, n, groups[n][(n + 1) // 2 - 1], groups[n][(9 * n + 9) // 10 - 1]) for n in groups]
     assert_rows(exact_percentiles(frame, ["key"], "value", {"median": 50, "p90": 90}), expected)
 
 

@@ -10,7 +10,7 @@ from curbflow.operators.joins import broadcast_if_small
 from curbflow.plans import files, fleets, for_hire, monthly, quality, questions, reports
 from curbflow.schemas import GREEN_TRIP
 from curbflow.session import temporary_settings
-from curbflow.sources.dataset import read_table, read_tables
+from curbflow.sources.dataset import read_table, read_tables, table_path
 from curbflow.streaming import cleaning, feeds, publishing
 from tests.helpers import plan_of
 
@@ -53,6 +53,11 @@ def test_time_ranges_reach_the_scan(spark, city):
             assert "LessThan(lpep_pickup_datetime" in plan_of(asked)
 
 
+def test_the_choice_of_months_reaches_the_scan_of_an_archive(spark, city):
+    lines = monthly.month_lines(spark, table_path(city, "yellow_csv"), ["2019-01"])
+    assert re.search(r"PushedFilters: .*StringEndsWith\(file_path", plan_of(lines))
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_known_to_be_small(spark, city):
     trips, zones = read_tables(spark, city, "trip", "taxi_zone")
     of_unknown_size = spark.createDataFrame(zones.rdd, zones.schema)

@@ -125,7 +125,8 @@ class TestVersionedTable:
 class TestTopics:
     def test_a_folder_gives_every_published_message_its_own_place(self, spark, tmp_path):
         topics = TopicFolder(spark, str(tmp_path))
-        messages = spark.createDataFrame([("1", "k", "é"), ("2", None, None)], "topic msg_key msg_value".split())
+        rows = [("1", "k", "é"), ("2", None, None)]
+        messages = spark.createDataFrame(rows, ["topic", "msg_key", "msg_value"])
         for _ in range(2):
             topics.publish(messages)
         assert_rows(topics.read("1").select(*messages.columns), [("1", b"k", "é".encode())] * 2)
