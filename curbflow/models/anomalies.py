@@ -30,7 +30,7 @@ SHOWN = ("lpep_pickup_datetime", "lpep_dropoff_datetime", *ROUTE, "trip_distance
 
 @dataclass(frozen=True)
 class Aspect:
-    """A value to judge, and the groups of similar trips to judge it in, from narrow to broad."""
+    """A value of a trip, and the groups of similar trips to compare it in, from narrow to broad."""
 
     name: str
     value: Column
@@ -61,7 +61,7 @@ def learn_norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFrame:
     """Every trip with its three deviations, its ``anomaly_score`` and its ``oddest_aspect``.
 
-    A deviation is signed and measured in standard deviations; it is null if it can't be judged. The
+    A deviation is signed and measured in standard deviations; it is null without a value or peers. The
     score is the length of the three together. Below 3 is ordinary, and above 6 is worth a look.
     """
     scored = _described(trips, zones)

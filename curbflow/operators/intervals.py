@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.times import seconds_since_year_one
 from curbflow.operators.running import with_preceding
+from curbflow.sources.scratch import materialize
 
 BLOCK_SECONDS = 6 * 3600
 
@@ -31,7 +32,7 @@ def sweep(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> Da
         )
     )
     return with_preceding(
-        instants,
+        materialize(instants),
         keys,
         ["instant"],
         block=F.floor(seconds_since_year_one(F.col("instant")) / BLOCK_SECONDS),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from curbflow.functions.amounts import from_hundredths, hundredths, wide_sum
+from curbflow.operators.intake import Intake
 from curbflow.plans.monthly import MONTH, copy_of_yellow_trips, load_month
 from curbflow.schemas import BIGINT, DOUBLE, TEXT, columns
 from curbflow.sources.dataset import table_path
@@ -38,6 +39,12 @@ class DailyTotals:
         self.contributions.replace(_contributions(self.spark.table(self.trips)))
         self.totals.replace(self._due_totals())
 
+    def load_month(self, source: str, month: str) -> Intake:
+        """Load a month's files and bring the totals up to date. After a stop, call it again."""
+        intake = load_month(self.spark, source, self.trips, month)
+        self.refresh(month)
+        return intake
+
     def refresh(self, month: str) -> None:
         """Update, insert and delete just the days that a load of ``month`` has changed.
 
@@ -70,10 +77,8 @@ def _contributions(trips: DataFrame) -> DataFrame:
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals, kept up to date while January 2019 is loaded again and March arrives."""
-    table = copy_of_yellow_trips(spark, data_dir)
-    totals = DailyTotals(spark, table, new_folder(spark))
+    totals = DailyTotals(spark, copy_of_yellow_trips(spark, data_dir), new_folder(spark))
     totals.rebuild()
     for month in ("2019-01", "2019-03"):
-        load_month(spark, table_path(data_dir, "yellow_csv"), table, month)
-        totals.refresh(month)
+        totals.load_month(table_path(data_dir, "yellow_csv"), month)
     return totals.read()

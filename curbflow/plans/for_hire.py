@@ -34,6 +34,7 @@ def rank_bases(fhv: DataFrame) -> DataFrame:
     counts = (
         fhv.groupBy(F.trunc("pickup_datetime", "month").alias("month"), "dispatching_base_num")
         .count()
+        .where(month.isNotNull())
         .groupBy(month, base_name(F.col("dispatching_base_num")).alias("base"))
         .agg(F.sum("count").alias("trips"))
         .dropna()

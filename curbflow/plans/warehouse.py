@@ -16,6 +16,7 @@ from curbflow.operators.constraints import (
     MALFORMED,
     NULL_KEY,
     check_records,
+    first_faults,
     flag_foreign_keys,
     refused_files,
 )
@@ -172,8 +173,9 @@ def load_trips(
     checked = typed if zones is None else _with_zone_faults(typed, zones)
     bad = write_load(checked.where(F.col("fault").isNotNull()), warehouse.quarantine, load_id)
 
-    grounds = bad.limit(0) if keep_good_records else bad
-    outcomes = write_load(_file_outcomes(lines, grounds), warehouse.trip_files, load_id)
+    refusals = first_faults(bad.where(F.lit(not keep_good_records)))
+    files = lines.where(is_header()).select("file_path")
+    outcomes = write_load(files.join(refusals, "file_path", "left"), warehouse.trip_files, load_id)
     refused = outcomes.where(F.col("fault").isNotNull())
 
     if keep_good_records:
@@ -217,13 +219,6 @@ def _with_zone_faults(typed: DataFrame, zones: DataFrame) -> DataFrame:
     return flagged.withColumn("fault", F.coalesce("fault", zone_fault))
 
 
-def _file_outcomes(lines: DataFrame, bad: DataFrame) -> DataFrame:
-    first_faults = bad.groupBy("file_path").agg(
-        F.min_by("fault", "byte_pos").alias("fault"), F.min("byte_pos").alias("byte_pos")
-    )
-    return lines.where(is_header()).select("file_path").join(first_faults, "file_path", "left")
-
-
 def zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table after the dataset's zone files are loaded into an empty warehouse."""
     warehouse = Warehouse.in_database(new_database(spark))

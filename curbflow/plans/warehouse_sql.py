@@ -95,7 +95,7 @@ SELECT {TRIP_COLUMNS} FROM {TRIP_RECORDS} QUALIFY count(fault) OVER (PARTITION B
 """
 
 LOAD_WITH_QUARANTINE = f"""
-WITH judged AS (
+WITH outcomes AS (
     SELECT *, coalesce(fault, if({HAS_UNKNOWN_ZONE}, 'unknown_zone', 'loaded')) AS outcome
     FROM {TRIP_RECORDS}
 )
@@ -106,6 +106,6 @@ SELECT file_path,
        count(*) FILTER (outcome = 'invalid_value') AS invalid_value_rows,
        count(*) FILTER (outcome = 'unknown_zone') AS unknown_zone_rows,
        (sum({face("total_amount")}) FILTER (outcome = 'loaded'))::DOUBLE AS loaded_amount
-FROM (SELECT DISTINCT file_path FROM green_csv) LEFT JOIN judged USING (file_path)
+FROM (SELECT DISTINCT file_path FROM green_csv) LEFT JOIN outcomes USING (file_path)
 GROUP BY file_path
 """

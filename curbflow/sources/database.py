@@ -69,23 +69,23 @@ class Database:
         return self._query(spark, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
     def read_table(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read a table over all connections, each taking a range of the integer column ``split_on``."""
+        """Read a whole table, its rows dealt out to the connections by the integer column ``split_on``."""
         quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        bounds = f"SELECT MIN({quote(split_on)}) AS low, MAX({quote(split_on)}) AS high FROM {table}"
-        low, high = self._query(spark, bounds).first()
+        # Ranges would put nearly all rows in one share as soon as a single value lies far out.
+        share = f"COALESCE(ABS(MOD({quote(split_on)}, {self.connections})), 0)"
+        shares = [f"{share} = {number}" for number in range(self.connections)]
 
         schema = self._query(spark, f"SELECT * FROM {table}").schema
         selected = ", ".join(_incoming(column, quote(column.name)) for column in schema)
-        ranges = split_on, low or 0, high or 0, self.connections
-        rows = self._query(spark, f"SELECT {selected} FROM {table}", *ranges)
+        rows = self._query(spark, f"SELECT {selected} FROM {table}", shares)
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
         writer.jdbc(self.url, table, mode, self._properties())
 
-    def _query(self, spark: SparkSession, query: str, *ranges: str | int) -> DataFrame:
-        return spark.read.jdbc(self.url, f"({query}) asked", *ranges, properties=self._properties())
+    def _query(self, spark: SparkSession, query: str, shares: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) asked", predicates=shares, properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "fetchsize": str(self.batch_rows)}

@@ -46,14 +46,17 @@ def append_by_name(frame: DataFrame, table: str) -> None:
     _in_table_order(frame, table).write.insertInto(table)
 
 
-def replace_partitions(frame: DataFrame, table: str) -> None:
+def replace_partitions(frame: DataFrame, table: str, *partition_by: str) -> None:
     """Replace the partitions in which ``frame`` has rows, and no others.
 
     The rows are staged first, and then each partition's folder is moved in. A job that fails keeps
-    the old partitions, and a partition that is new shows only once it is complete.
+    the old partitions, and a partition that is new shows only once it is complete. A table that is
+    partitioned otherwise would lose other rows too, and is refused.
     """
-    statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
-    frame.sparkSession.sql(statement, rows=_in_table_order(frame, table))
+    layout = ", ".join(map(quoted, partition_by))
+    target = f"{table} WITH (partitionOverwriteMode = 'dynamic') PARTITION ({layout})"
+    rows = _in_table_order(frame, table)
+    frame.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
 
 def replace_partition(frame: DataFrame, table: str, column: str, value: str | int) -> None:

@@ -44,8 +44,8 @@ def first_sendings(messages: DataFrame) -> DataFrame:
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The faulty messages with their raw bytes, so that they can be mended and sent again."""
     reason = F.coalesce(*(F.when(feed.carries_message(), _fault(feed)) for feed in FEEDS))
-    judged = messages.select(*MESSAGE_ID, reason.alias("reason"), "arrived_at", "msg_key", "msg_value")
-    return judged.where(F.col("reason").isNotNull())
+    marked = messages.select(*MESSAGE_ID, reason.alias("reason"), "arrived_at", "msg_key", "msg_value")
+    return marked.where(F.col("reason").isNotNull())
 
 
 def sound_rows(messages: DataFrame, feed: Feed) -> DataFrame:

@@ -29,7 +29,7 @@ def run_file_ingest(job: StreamJob, source: str, table: str, start: str = FIRST_
         with temporary_folder(job.spark) as folder:
             lines = batch if is_archive(source) else materialize(batch, folder)
             rows = yellow_rows(lines, ["file_path"], folder)
-            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table)
+            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table, MONTH, "batch_id")
             report_intake(lines, table)
         job.spark.catalog.refreshTable(table)
 

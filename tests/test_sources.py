@@ -81,11 +81,19 @@ class TestTables:
         table = f"{database}.pairs"
         tables.replace_table(pairs(spark, a=1, b=2), table, "key")
         with pytest.raises(Exception, match="is not true"):
-            tables.replace_partitions(failing(pairs(spark, a=3)), table)
-        tables.replace_partitions(pairs(spark, b=4), table)
+            tables.replace_partitions(failing(pairs(spark, a=3)), table, "key")
+        tables.replace_partitions(pairs(spark, b=4), table, "key")
         assert_rows(spark.table(table), [(1, "a"), (4, "b")])
         assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
+    @pytest.mark.parametrize("layout", [[], ["value"]])
+    def test_a_table_that_is_partitioned_otherwise_is_not_overwritten(self, spark, database, layout):
+        table = f"{database}.pairs"
+        tables.replace_table(pairs(spark, a=1, b=1), table, *layout)
+        with pytest.raises(AnalysisException):
+            tables.replace_partitions(pairs(spark, b=1), table, "key")
+        assert spark.table(table).count() == 2
+
     def test_an_edition_may_come_from_its_table_and_a_failed_one_changes_nothing(self, spark, database):
         table = f"{database}.pairs"
         tables.replace_table(pairs(spark, a=1), table)

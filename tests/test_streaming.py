@@ -13,6 +13,7 @@ from curbflow.functions.wire import message_text
 from curbflow.session import temporary_settings
 from curbflow.sources.dataset import read_table, table_path
 from curbflow.sources.topics import TopicFolder
+from curbflow.sources.versioned import VersionedTable
 from curbflow.streaming import (
     bases,
     bases_sql,
@@ -31,7 +32,7 @@ from curbflow.streaming import (
     windows_sql,
 )
 from curbflow.streaming.feeds import FEED_TOPICS, FHV, GREEN, MESSAGE_ID
-from curbflow.streaming.job import StreamJob
+from curbflow.streaming.job import Output, StreamJob
 from tests.helpers import archived_files, assert_matches_sql, assert_rows, at, write_files
 
 
@@ -110,6 +111,14 @@ def test_the_top_zones_survive_a_stop(spark, job, source, awkward_city):
     assert_matches_sql(top, rides_sql.STREAM_TOP_PICKUP_ZONES, awkward_city)
 
 
+def test_an_upserted_table_stays_whole_across_its_snapshots(spark, job, source, awkward_city):
+    status = bases.base_status(source.subscribe(FHV.topic))
+    table = VersionedTable(spark, job.path("status"), status.schema, ["base"], snapshot_every=2)
+    output = Output("status", status, "update", status.writeStream.foreachBatch(table.merge), table.read)
+    stored = run_with_a_stop(lambda *_: job.result(output), job, source, awkward_city)
+    assert_matches_sql(stored, bases_sql.STREAM_BASE_STATUS_UPSERT, awkward_city)
+
+
 def test_each_message_is_either_sound_or_a_dead_letter(spark, job, source, awkward_city):
     faulty = run_with_a_stop(cleaning.run_dead_letters, job, source, awkward_city)
     assert_matches_sql(faulty.select(*MESSAGE_ID, "reason"), cleaning_sql.STREAM_DEAD_LETTERS, awkward_city)
