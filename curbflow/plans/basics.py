@@ -22,7 +22,7 @@ from curbflow.plans.questions import (
     within_day_of_year,
 )
 from curbflow.schemas import FHV_TRIP, TIME, columns
-from curbflow.sources.dataset import read_table, read_tables, table_path
+from curbflow.sources.dataset import raw_source, read_table, read_tables
 from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import new_database
 from curbflow.sources.tables import (
@@ -137,4 +137,4 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two times of every well-formed yellow record, found by name; null where not valid."""
     times = columns(tpep_pickup_datetime=TIME, tpep_dropoff_datetime=TIME)
-    return bind_by_name(read_lines(spark, table_path(data_dir, "yellow_csv")), times)
+    return bind_by_name(read_lines(spark, raw_source(spark, data_dir, "yellow_csv")), times)

@@ -12,7 +12,7 @@ from curbflow.functions.amounts import from_hundredths, hundredths, wide_sum
 from curbflow.operators.intake import Intake
 from curbflow.plans.monthly import MONTH, copy_of_yellow_trips, load_month
 from curbflow.schemas import BIGINT, DOUBLE, TEXT, columns
-from curbflow.sources.dataset import table_path
+from curbflow.sources.dataset import raw_source
 from curbflow.sources.scratch import new_folder
 from curbflow.sources.versioned import VersionedTable
 
@@ -80,5 +80,5 @@ def daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = DailyTotals(spark, copy_of_yellow_trips(spark, data_dir), new_folder(spark))
     totals.rebuild()
     for month in ("2019-01", "2019-03"):
-        totals.load_month(table_path(data_dir, "yellow_csv"), month)
+        totals.load_month(raw_source(spark, data_dir, "yellow_csv"), month)
     return totals.read()

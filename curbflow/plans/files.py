@@ -16,7 +16,7 @@ from curbflow.operators.inference import (
 from curbflow.operators.ranking import first_lines, number_lines
 from curbflow.operators.records import is_header, is_record, is_well_formed_record, with_fields
 from curbflow.schemas import FHV_TRIP, GREEN_TRIP, YELLOW_TRIP, ZONE
-from curbflow.sources.dataset import read_table, table_path
+from curbflow.sources.dataset import raw_source, read_table
 from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import materialize
 
@@ -120,7 +120,7 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, name))
+    return read_lines(spark, raw_source(spark, data_dir, name))
 
 
 def csv_scan_ragged(spark: SparkSession, data_dir: str) -> DataFrame:

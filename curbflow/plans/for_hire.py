@@ -10,7 +10,7 @@ from curbflow.operators.intake import Intake, report_intake
 from curbflow.operators.intervals import count_overlaps
 from curbflow.operators.records import bind_by_position
 from curbflow.schemas import FHV_TRIP
-from curbflow.sources.dataset import read_table, table_path
+from curbflow.sources.dataset import raw_source, read_table
 from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import new_database
 from curbflow.sources.tables import replace_table
@@ -89,7 +89,7 @@ def find_networks(fhv: DataFrame) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the for-hire files, as stored in a typed table."""
     table = f"{new_database(spark)}.fhv_trip"
-    load_fhv_trips(spark, table_path(data_dir, "fhv_csv"), table)
+    load_fhv_trips(spark, raw_source(spark, data_dir, "fhv_csv"), table)
     return spark.table(table)
 
 

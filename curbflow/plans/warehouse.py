@@ -25,7 +25,7 @@ from curbflow.operators.joins import without_files
 from curbflow.operators.records import is_header
 from curbflow.plans.questions import Questions, answer_questions
 from curbflow.schemas import BIGINT, GREEN_TRIP, LINE, TEXT, ZONE, columns, extended
-from curbflow.sources.dataset import read_table, table_path
+from curbflow.sources.dataset import raw_source, read_table
 from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import materialize, new_database
 from curbflow.sources.tables import (
@@ -222,7 +222,7 @@ def _with_zone_faults(typed: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table after the dataset's zone files are loaded into an empty warehouse."""
     warehouse = Warehouse.in_database(new_database(spark))
-    load_zones(spark, table_path(data_dir, "zone_csv"), warehouse)
+    load_zones(spark, raw_source(spark, data_dir, "zone_csv"), warehouse)
     return spark.table(warehouse.zones)
 
 
@@ -230,28 +230,28 @@ def zone_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone and its outcome after the dataset's zone files are merged into a copy of its zones."""
     warehouse = Warehouse.in_database(new_database(spark))
     replace_table(read_table(spark, data_dir, "taxi_zone"), warehouse.zones)
-    merged, _ = merge_zones(spark, table_path(data_dir, "zone_csv"), warehouse)
+    merged, _ = merge_zones(spark, raw_source(spark, data_dir, "zone_csv"), warehouse)
     return spark.table(warehouse.zones).join(merged.select(ZONE_KEY, "outcome"), ZONE_KEY)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips after the dataset's zone and green files are loaded into an empty warehouse."""
     warehouse = Warehouse.in_database(new_database(spark))
-    sources = table_path(data_dir, "zone_csv"), table_path(data_dir, "green_csv")
+    sources = raw_source(spark, data_dir, "zone_csv"), raw_source(spark, data_dir, "green_csv")
     load_warehouse(spark, *sources, warehouse)
     return spark.table(warehouse.trips).select(*GREEN_TRIP.names)
 
 
 def warehouse_files_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing questions, answered from a warehouse loaded with the dataset's raw files."""
-    sources = table_path(data_dir, "zone_csv"), table_path(data_dir, "green_csv")
+    sources = raw_source(spark, data_dir, "zone_csv"), raw_source(spark, data_dir, "green_csv")
     return load_and_answer(spark, *sources, Warehouse.in_database(new_database(spark)))
 
 
 def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of those green files that hold only valid records, foreign keys left aside."""
     warehouse = Warehouse.in_database(new_database(spark))
-    load_trips(spark, table_path(data_dir, "green_csv"), None, warehouse)
+    load_trips(spark, raw_source(spark, data_dir, "green_csv"), None, warehouse)
     return spark.table(warehouse.trips).select(*GREEN_TRIP.names)
 
 
@@ -259,5 +259,5 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each green file comes to when its good records are loaded and its bad ones set aside."""
     warehouse = Warehouse.in_database(new_database(spark))
     zones = read_table(spark, data_dir, "taxi_zone")
-    load_trips(spark, table_path(data_dir, "green_csv"), zones, warehouse, keep_good_records=True)
+    load_trips(spark, raw_source(spark, data_dir, "green_csv"), zones, warehouse, keep_good_records=True)
     return summarise_trip_files(spark, warehouse)

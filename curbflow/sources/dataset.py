@@ -1,13 +1,21 @@
-"""A dataset folder: the stored tables, line archives and recorded messages of one city."""
+"""A dataset folder: the stored tables, raw files and recorded messages of one city."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.sources.filesystem import Location
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset keeps a table. The path may be one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def raw_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a dataset keeps raw files: their line archive if it has one, else the folder ``name``."""
+    archive = table_path(data_dir, name)
+    return archive if Location(spark, archive).exists() else archive.removesuffix(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -54,7 +54,7 @@ def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each topic holds under each key once both fleets' files are published."""
     topics = TopicFolder(spark, new_folder(spark))
-    publish_files(spark, feed_sources(data_dir), topics)
+    publish_files(spark, feed_sources(spark, data_dir), topics)
     by_key = as_text(topics.read(*FEED_TOPICS), "topic").groupBy("topic", "key_text")
     return by_key.agg(F.count("*").alias("messages"))
 

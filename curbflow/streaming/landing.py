@@ -8,7 +8,7 @@ from curbflow.functions.months import FIRST_MONTH, checked_month, file_month
 from curbflow.operators.intake import report_intake
 from curbflow.plans.monthly import MONTH, yellow_rows
 from curbflow.schemas import BIGINT, TEXT, YELLOW_TRIP, extended
-from curbflow.sources.dataset import table_path
+from curbflow.sources.dataset import raw_source
 from curbflow.sources.lines import is_archive, watch_lines
 from curbflow.sources.scratch import materialize, new_database, temporary_folder
 from curbflow.sources.tables import ensure_table, replace_partitions
@@ -59,5 +59,5 @@ def summarise_landed(trips: DataFrame) -> DataFrame:
 def stream_monthly_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month comes to when the dataset's yellow files arrive as a stream."""
     table = f"{new_database(spark)}.landed_yellow_trip"
-    trips = run_file_ingest(StreamJob.replay(spark), table_path(data_dir, "yellow_csv"), table)
+    trips = run_file_ingest(StreamJob.replay(spark), raw_source(spark, data_dir, "yellow_csv"), table)
     return summarise_landed(trips)

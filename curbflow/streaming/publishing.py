@@ -16,7 +16,7 @@ from curbflow.operators.intake import Intake, report_intake
 from curbflow.operators.ranking import first_lines
 from curbflow.operators.records import is_header, is_record, well_formed_records
 from curbflow.schemas import FHV_TRIP, TIME
-from curbflow.sources.dataset import read_table, table_path
+from curbflow.sources.dataset import raw_source, read_table
 from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import new_folder
 from curbflow.sources.topics import TopicFolder, Topics
@@ -96,21 +96,21 @@ def as_text(messages: DataFrame, *kept: str) -> DataFrame:
     return messages.select(*kept, key.alias("key_text"), value.alias("value_text"))
 
 
-def feed_sources(data_dir: str) -> dict[str, str]:
+def feed_sources(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The dataset's files for each feed's topic."""
-    return {feed.topic: table_path(data_dir, f"{feed.fleet}_csv") for feed in FEEDS}
+    return {feed.topic: raw_source(spark, data_dir, f"{feed.fleet}_csv") for feed in FEEDS}
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two topics hold after the green and for-hire files are published."""
     topics = TopicFolder(spark, new_folder(spark))
-    publish_files(spark, feed_sources(data_dir), topics)
+    publish_files(spark, feed_sources(spark, data_dir), topics)
     return as_text(topics.read(*FEED_TOPICS), "topic")
 
 
 def head_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a smoke run over the first five records of each file, and where they are from."""
-    messages = route_records(lines_to_publish(spark, feed_sources(data_dir), limit=5))
+    messages = route_records(lines_to_publish(spark, feed_sources(spark, data_dir), limit=5))
     return as_text(messages, "topic", "file_path", "byte_pos")
 
 

@@ -127,7 +127,7 @@ def pickup_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_pickup_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per pickup id, all the way from the green and for-hire files through the topics."""
-    return run_files_to_popularity(StreamJob.replay(spark), feed_sources(data_dir))
+    return run_files_to_popularity(StreamJob.replay(spark), feed_sources(spark, data_dir))
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
