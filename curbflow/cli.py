@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from urllib.parse import parse_qsl
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ POSITIONALS = {
     "month": {"type": checked_month, "help": "YYYY-MM"},
     "table": {"help": "a table name, with or without its database"},
     "statement": {},
-    "topics": {"help": f"{KAFKA_PREFIX}HOST:PORT or a topic folder"},
+    "topics": {"help": f"{KAFKA_PREFIX}HOST:PORT[?OPTION=VALUE&...] or a topic folder"},
     "folder": {"help": "where the job keeps its results and its progress"},
     "job": {"choices": [*TOPIC_WRITING_JOBS, *STREAM_JOBS]},
 }
@@ -140,7 +141,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of CSV files as messages."""
-    publishing.publish_files(spark, dict(args.sources), _topics(spark, args.to), args.limit)
+    publishing.publish_files(spark, dict(args.sources), _topics(spark, args.to), args.limit, args.keyed)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -238,6 +239,7 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     publishing_files = command(publish, "sources")
     publishing_files.add_argument("--to", required=True, **POSITIONALS["topics"])
     publishing_files.add_argument("--limit", type=int, help="only this many records from the top of a file")
+    publishing_files.add_argument("--no-keys", dest="keyed", action="store_false", help="spread them evenly")
 
     streaming = command(stream, "job", "topics", "folder")
     streaming.add_argument("--to", help="where a job that writes topics puts them; default: its folder")
@@ -248,7 +250,9 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     watching.add_argument("--start", type=checked_month, default=FIRST_MONTH)
     for added in (streaming, ranking, watching, command(count_files, "sources", "folder")):
         added.add_argument("--interval", default=TRIGGER_INTERVAL, help="the time between batches")
-        added.add_argument("--drain", action="store_true", help="end once the input is used up")
+        mode = added.add_mutually_exclusive_group()
+        mode.add_argument("--drain", action="store_true", help="end once the input is used up")
+        mode.add_argument("--peek", action="store_true", help="only show what the job has stored so far")
         added.add_argument("--display", type=int, default=0, help="rows to print of every batch")
 
 
@@ -257,12 +261,13 @@ def _warehouse(args: Namespace) -> warehouse.Warehouse:
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
-    return StreamJob(spark, args.folder, args.interval, args.drain, args.display)
+    return StreamJob(spark, args.folder, args.interval, args.drain, args.display, args.peek)
 
 
 def _topics(spark: SparkSession, address: str) -> Topics:
     if address.startswith(KAFKA_PREFIX):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_PREFIX))
+        servers, _, options = address.removeprefix(KAFKA_PREFIX).partition("?")
+        return KafkaTopics(spark, servers, dict(parse_qsl(options)))
     return TopicFolder(spark, address)
 
 

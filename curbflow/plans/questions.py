@@ -70,12 +70,12 @@ def count_by_passengers(
     return taken.groupBy("passenger_count").agg(F.count("*").alias("trips"))
 
 
-def rank_pickup_times(trips: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The exact pickup times with the largest summed distance."""
-    totals = trips.groupBy(F.col("lpep_pickup_datetime").alias("pickup_datetime")).agg(
-        exact_sum("trip_distance").alias("total_trip_distance")
-    )
-    return top_rows(totals, "total_trip_distance", "pickup_datetime", count)
+def rank_pickup_times(trips: DataFrame, count: int = TOP_COUNT, by_day: bool = False) -> DataFrame:
+    """The exact pickup times, or the pickup dates, with the largest summed distance."""
+    pickup = F.col("lpep_pickup_datetime")
+    name, group = ("pickup_date", F.to_date(pickup)) if by_day else ("pickup_datetime", pickup)
+    totals = trips.groupBy(group.alias(name)).agg(exact_sum("trip_distance").alias("total_trip_distance"))
+    return top_rows(totals, "total_trip_distance", name, count)
 
 
 def rank_days_by_longest_trip(trips: DataFrame, count: int = TOP_COUNT) -> DataFrame:

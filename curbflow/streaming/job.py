@@ -41,6 +41,7 @@ class StreamJob:
 
     It runs a batch every ``interval`` until it is stopped, or with ``drain`` until the input that is
     there has been read. With ``display_rows``, it also prints that many rows of each stored batch.
+    With ``peek`` it starts nothing, and so only reads what another process has stored so far.
     """
 
     spark: SparkSession
@@ -48,6 +49,7 @@ class StreamJob:
     interval: str = TRIGGER_INTERVAL
     drain: bool = False
     display_rows: int = 0
+    peek: bool = False
 
     @classmethod
     def replay(cls, spark: SparkSession, display_rows: int = 0) -> "StreamJob":
@@ -91,6 +93,8 @@ class StreamJob:
         A live job runs them all side by side and returns when any query ends. A draining job finishes
         one stage before it starts the next. A query's error stops the others and is passed on.
         """
+        if self.peek:
+            return
         if not self.drain:
             stages = ([output for stage in stages for output in stage],)
         for stage in stages:

@@ -54,11 +54,20 @@ def route_records(lines_by_topic: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def publish_files(
-    spark: SparkSession, sources: Mapping[str, str], target: Topics, limit: int | None = None
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    target: Topics,
+    limit: int | None = None,
+    keyed: bool = True,
 ) -> dict[str, Intake]:
-    """Publish the records of each topic's source. ``limit`` makes it a smoke run of each file's top."""
+    """Publish the records of each topic's source. ``limit`` makes it a smoke run of each file's top.
+
+    The key is the vendor or base. There are few vendors, so a broker puts most messages in two or three
+    partitions. Without ``keyed`` it spreads them evenly.
+    """
     lines_by_topic = lines_to_publish(spark, sources, limit)
-    target.publish(route_records(lines_by_topic))
+    messages = route_records(lines_by_topic)
+    target.publish(messages if keyed else messages.withColumn("msg_key", F.lit(None)))
     return {topic: report_intake(lines, topic) for topic, lines in lines_by_topic.items()}
 
 

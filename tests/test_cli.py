@@ -76,8 +76,11 @@ def test_the_feed_commands(spark, result_of, database, tmp_path):
     topics = str(tmp_path / "topics")
     main(["publish", f"green_tripdata={green}", f"fhv_tripdata={fhv}", "--to", topics])
     assert_rows(result_of("stream", "popularity", topics, tmp_path / "count", "--drain"), [("1", 2)])
+    main(["publish", f"fhv_tripdata={fhv}", "--to", topics, "--no-keys"])
+    assert_rows(spark.read.parquet(topics).select("msg_key"), [(b"1",), (b"B1",), (None,)])
+    assert_rows(result_of("stream", "popularity", topics, tmp_path / "count", "--peek"), [("1", 2)])
     assert result_of("stream", "parse-green", topics, tmp_path / "parse", "--drain").first().tip_amount == 3
 
     spark.sql(f"CREATE TABLE {database}.zones AS SELECT 1 AS location_id, '' AS borough, 'Park' AS zone")
     top = result_of("top-zones", topics, tmp_path / "top", "--drain", "--zone-table", f"{database}.zones")
-    assert_rows(top, [("Park", 2, 1, 1)])
+    assert_rows(top, [("Park", 3, 1, 2)])

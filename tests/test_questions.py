@@ -56,6 +56,7 @@ def test_null_totals_lead_and_ties_go_to_the_earlier_time(trips):
         (at("2018-01-15 08:00:00"), 1.0),
         (at("2019-01-01 23:59:59"), 1.0),
     ]
+    assert questions.rank_pickup_times(trips, 1, by_day=True).collect() == [(date(2019, 1, 15), 9.0)]
     longest = questions.rank_days_by_longest_trip(trips, count=2)
     assert longest.collect() == [(date(2019, 1, 15), 4.0), (date(2018, 1, 15), 1.0)]
 
