@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregates over edges of ``src`` and ``dst``.
+"""Components and shortest paths, as repeated joins and aggregates over edges of ``src`` and ``dst``.
 
 Each pass is stored in the shared folder, so plans stay short and a lost executor costs one pass.
 """
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from curbflow.operators.joins import broadcast_if_small
 from curbflow.sources.scratch import materialize
 
-PAGERANK_STEPS_PER_PASS = 12
 PATH_STEPS_PER_PASS = 6
 
 
@@ -70,53 +69,6 @@ def _hash_order(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
-    """Every ``node``'s ``score``: its long-run share in a walk along edges of positive ``weight``.
-
-    With probability ``1 - damping``, and always at a node without edges, the walk jumps to any node.
-    It runs until a whole pass moves the scores by less than ``tolerance`` in sum.
-    """
-    moves = broadcast_if_small(materialize(_walk_moves(nodes, edges, damping)))
-    scores = moves.where(F.isnull("src")).select("dst", "chance").toDF("node", "score")
-    change = float("inf")
-    while change >= tolerance:
-        earlier = scores
-        for _ in range(PAGERANK_STEPS_PER_PASS):
-            scores = (
-                scores.join(moves, F.col("node").eqNullSafe(F.col("src")))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        scores = materialize(scores)
-        differences = scores.union(earlier.select("node", -F.col("score"))).groupBy("node")
-        moved = differences.agg(F.abs(F.sum("score")).alias("moved")).dropna()
-        change = moved.agg(F.sum("moved")).first()[0] or 0.0
-    scores = scores.dropna()
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
-
-
-def _walk_moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each move of the walk.
-
-    Jumps pass through one extra node, null. That takes two moves per node instead of one per pair, and
-    spares every step a global sum. Lingering there keeps the walk from swinging back and forth.
-    """
-    hub, linger = F.lit(None), 0.5
-    edges = materialize(edges)
-    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    follow = edges.join(outflows, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    )
-    jump = nodes.join(outflows, F.col("node") == F.col("src"), "left").select(
-        "node", hub, F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-    )
-    land = nodes.select(hub, "node", F.lit((1 - linger) / max(nodes.count(), 1)))
-    stay = nodes.sparkSession.range(1).select(hub, hub, F.lit(linger))
-    return follow.union(jump).union(land).union(stay)
-
-
 def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` within reach of ``starts``, its least ``cost``, and the fewest ``legs`` for that.
 

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stored bytes, which may grow tenfold in memory.
+# The limit is on stored bytes, which may grow tenfold in memory.
+BROADCAST_LIMIT_SETTING = "spark.curbflow.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if the files behind it are small enough.
 
     The large side then needs no shuffle, and its hot keys don't matter. A larger lookup, or one of
     unknown size, is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
+    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= limit_bytes else lookup
+    return F.broadcast(lookup) if int(str(size)) <= int(limit) else lookup
 
 
 def join_zones(trips: DataFrame, zones: DataFrame, *roles: str, how: str = "inner") -> DataFrame:

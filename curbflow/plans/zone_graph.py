@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators.communities import find_communities
-from curbflow.operators.graphs import pagerank, shortest_paths
+from curbflow.operators.graphs import shortest_paths
 from curbflow.operators.joins import within_zones
+from curbflow.operators.pagerank import pagerank
 from curbflow.plans.questions import PICKUP_ZONE
 from curbflow.plans.reports import ROUTE, route_durations
 from curbflow.sources.dataset import read_tables

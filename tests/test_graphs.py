@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from curbflow.operators.communities import find_communities
-from curbflow.operators.graphs import connected_components, pagerank, shortest_paths
+from curbflow.operators.graphs import connected_components, shortest_paths
+from curbflow.operators.pagerank import pagerank
 from curbflow.plans import zone_graph
 from tests.helpers import assert_rows, run_sql
 
@@ -54,6 +55,13 @@ def test_zone_scores_are_those_of_the_limit(spark, data_dir):
     assert dict(zone_graph.zone_pagerank(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-9)
 
 
+def test_scores_settle_on_a_one_way_ring_where_the_walk_mixes_slowly(spark):
+    weights = {(node, (node + 1) % 30): 1 for node in range(30)} | {(30, 0): 1, (31, 31): 1}
+    edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], EDGES)
+    scores = pagerank(spark.range(33).toDF("node"), edges)
+    assert dict(scores.collect()) == pytest.approx(exact_pagerank(range(33), weights), abs=1e-9)
+
+
 def test_without_edges_all_nodes_score_alike(spark):
     scores = pagerank(spark.range(4).toDF("node"), spark.createDataFrame([], EDGES))
     assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbflow.operators.constraints import check_records
-from curbflow.operators.joins import broadcast_if_small
+from curbflow.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from curbflow.plans import files, fleets, for_hire, monthly, quality, questions, reports
 from curbflow.schemas import GREEN_TRIP
 from curbflow.session import temporary_settings
@@ -67,8 +67,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_known_to_be_small(spark, city):
 
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert is_broadcast(broadcast_if_small(zones))
-        assert not is_broadcast(broadcast_if_small(zones, limit_bytes=100))
         assert not is_broadcast(broadcast_if_small(of_unknown_size))
+        with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "100"}):
+            assert not is_broadcast(broadcast_if_small(zones))
 
 
 def test_records_are_split_once_and_never_shuffled(spark, city):
