@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task, which fails when one file, fleet or base holds a large
 share of the rows. Here a group is cut into consecutive blocks. Windows run within the blocks, in
-parallel, and each block then adds what the earlier blocks of its group came to.
+parallel, and each block opens with one extra row that brings forward the total of the blocks before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,29 +25,15 @@ def with_preceding(
     group's first row the sums are 0 and the maxima null. Null keys form a group like any other.
     """
     maxima = maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
-
-    # As one struct, the keys compare null to null, and the join and the window share one shuffle.
-    cells = frame.withColumn("cell", F.struct(*keys, block.alias("block")))
-    earlier_blocks = _rows_before([f"cell.{key}" for key in keys], ["cell.block"])
-    carried = (
-        cells.groupBy("cell")
-        .agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
-        .withColumns({name: total(name).over(earlier_blocks) for name, (total, _) in measures.items()})
-    )
-
-    earlier_rows = _rows_before(["cell"], order)
-    combined = {
-        name: F.coalesce(name, F.lit(0)) + F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))
-        for name, value in sums.items()
-    }
-    combined |= {
-        name: F.greatest(name, F.max(value).over(earlier_rows)) for name, value in maxima.items()
-    }
-    return cells.join(carried, "cell").withColumns(combined).drop("cell")
-
-
-def _rows_before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    window = Window.partitionBy(*partition).orderBy(*order)
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def accumulate(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: total(name).over(earlier) for name, total in totals.items()})
+
+    rows = frame.withColumns({"block": block, "is_own": F.lit(True), **sums, **maxima})
+    blocks = rows.groupBy("block", *keys).agg(*(total(name).alias(name) for name, total in totals.items()))
+    brought_forward = accumulate(blocks, Window.partitionBy(*keys).orderBy("block"))
+    in_block = Window.partitionBy("block", *keys).orderBy(F.asc_nulls_first("is_own"), *order)
+    running = accumulate(rows.unionByName(brought_forward, allowMissingColumns=True), in_block)
+    return running.where("is_own").drop("block", "is_own").fillna(0, list(sums))
