@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import BIGINT, extended
+from curbflow.session import temporary_settings
 from curbflow.sources.filesystem import Location
 
 LOAD_ID = "load_id"
@@ -53,10 +54,11 @@ def replace_partitions(frame: DataFrame, table: str, *partition_by: str) -> None
     the old partitions, and a partition that is new shows only once it is complete. A table that is
     partitioned otherwise would lose other rows too, and is refused.
     """
-    layout = ", ".join(map(quoted, partition_by))
+    spark, layout = frame.sparkSession, ", ".join(map(quoted, partition_by))
     target = f"{table} WITH (partitionOverwriteMode = 'dynamic') PARTITION ({layout})"
-    rows = _in_table_order(frame, table)
-    frame.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+    # The option is safe from other threads. The setting covers table formats that don't read the option.
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=_in_table_order(frame, table))
 
 
 def replace_partition(frame: DataFrame, table: str, column: str, value: str | int) -> None:
