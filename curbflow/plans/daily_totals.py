@@ -35,7 +35,7 @@ class DailyTotals:
         return self.totals.read()
 
     def rebuild(self) -> None:
-        """Compute the totals from the whole table. Needed once, before the first refresh."""
+        """Compute the totals afresh from the whole table."""
         self.contributions.replace(_contributions(self.spark.table(self.trips)))
         self.totals.replace(self._due_totals())
 
@@ -49,8 +49,11 @@ class DailyTotals:
         """Update, insert and delete just the days that a load of ``month`` has changed.
 
         The changes are found by comparing with the stored totals, so a refresh that is repeated does
-        nothing, and one that was stopped half way is completed by the next.
+        nothing, and one that was stopped half way is completed by the next. The first one rebuilds.
         """
+        if not self.contributions.exists():
+            self.rebuild()
+            return
         of_month = F.col(MONTH) == month
         fresh = _contributions(self.spark.table(self.trips).where(of_month))
         self.contributions.replace(self.contributions.read().where(~of_month).unionByName(fresh))

@@ -30,6 +30,7 @@ from curbflow.sources.lines import read_lines
 from curbflow.sources.scratch import materialize, new_database
 from curbflow.sources.tables import (
     LOAD_ID,
+    empty_frame,
     ensure_load_table,
     ensure_table,
     last_load_id,
@@ -173,7 +174,7 @@ def load_trips(
     checked = typed if zones is None else _with_zone_faults(typed, zones)
     bad = write_load(checked.where(F.col("fault").isNotNull()), warehouse.quarantine, load_id)
 
-    refusals = first_faults(bad.where(F.lit(not keep_good_records)))
+    refusals = empty_frame(spark, FILE_OUTCOME) if keep_good_records else first_faults(bad)
     files = lines.where(is_header()).select("file_path")
     outcomes = write_load(files.join(refusals, "file_path", "left"), warehouse.trip_files, load_id)
     refused = outcomes.where(F.col("fault").isNotNull())

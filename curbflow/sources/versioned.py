@@ -35,6 +35,9 @@ class VersionedTable:
     keys: Sequence[str] = ()
     snapshot_every: int = 100
 
+    def exists(self) -> bool:
+        return bool(self._live_folders())
+
     def read(self) -> DataFrame:
         return self._current_rows(self._live_folders())
 

@@ -87,7 +87,10 @@ def _slot(second: Column, within: int) -> Column:
 def run_contested_rides(
     job: StreamJob, source: Topics, within: int = WITHIN_SECONDS, lanes: int = LANES
 ) -> DataFrame:
-    """Append each green pickup to a table as soon as a for-hire pickup near it is known."""
+    """Append each green pickup to a table as soon as a for-hire pickup near it is known.
+
+    ``within`` and ``lanes`` shape the stored state, so other values need a new job folder.
+    """
     rivals = located_pickups(source.subscribe(FHV.topic))
     reach_path = job.path("reach")
     Location(job.spark, reach_path).make_folder()

@@ -1,4 +1,7 @@
-"""Streams give their batch result however they are cut, stopped and resumed."""
+"""Streams give their batch result however they are cut, stopped and resumed.
+
+The faulty records and messages are made up for the tests.
+"""
 
 import os
 import time
