@@ -1,22 +1,65 @@
 """Joins of large tables to lookups."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The limit is on stored bytes, which may grow tenfold in memory.
 BROADCAST_LIMIT_SETTING = "spark.curbflow.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# Narrow rows are stored in a byte or two but take about a hundred in a hash table, so they are limited too.
+BROADCAST_ROWS_SETTING = "spark.curbflow.broadcastLimitRows"
+BROADCAST_LIMIT_ROWS = 500_000
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether both the files behind ``lookup`` and its number of rows are within the broadcast limits."""
+    settings = lookup.sparkSession.conf
+    most_bytes = int(settings.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    most_rows = int(settings.get(BROADCAST_ROWS_SETTING, str(BROADCAST_LIMIT_ROWS)))
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Distinct keys take a stored byte each at least, so the smallest lookups need no count.
+    return size <= most_bytes and (size <= most_rows or lookup.count() <= most_rows)
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark ``lookup`` for broadcast if the files behind it are small enough.
+    """Mark ``lookup`` for broadcast if it :func:`is_small`.
 
     The large side then needs no shuffle, and its hot keys don't matter. A larger lookup, or one of
     unknown size, is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= int(limit) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a lookup with one row per key: broadcast if it is small, else :func:`salted_join`."""
+    if is_small(lookup):
+        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, spread, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a lookup with one row per key, in even tasks however many rows share a key.
+
+    A key's rows are dealt over all partitions by ``spread``, which should differ between them. Its lookup
+    row is copied only to the partitions that got some. Null keys match each other.
+    """
+    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("join_salt", F.pmod(F.xxhash64(spread), F.lit(lanes)))
+    copies = _null_safe_join(salted.select(*keys, "join_salt").distinct(), lookup, keys, "inner")
+    return _null_safe_join(salted, copies, [*keys, "join_salt"], how).drop("join_salt")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"looked_up_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def join_zones(trips: DataFrame, zones: DataFrame, *roles: str, how: str = "inner") -> DataFrame:

@@ -12,10 +12,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.session import temporary_settings
 from curbflow.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffle files behind it again.
+STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may go without naming one."""
@@ -62,9 +69,10 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as read back from Parquet, below ``folder`` if given.
 
     This cuts the lineage. Unlike an RDD checkpoint it also keeps column pruning, and it tells the
-    planner the result's real size.
+    planner the result's real size. On any session, hot partitions of the joins in ``frame`` are split.
     """
     spark = frame.sparkSession
     path = f"{folder or new_folder(spark)}/rows-{uuid4().hex}"
-    frame.write.parquet(path)
+    with temporary_settings(spark, STORING_SETTINGS):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
