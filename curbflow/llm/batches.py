@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import curbflow
 from curbflow.sources.filesystem import Location
@@ -41,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)
@@ -65,6 +66,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_list(values: pa.Array | pa.ChunkedArray) -> list:
+    """A text or binary column as Python objects, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 

@@ -14,7 +14,8 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column with null as empty, and with U+FFFD for any bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
