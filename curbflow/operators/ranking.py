@@ -24,19 +24,21 @@ def top_rows(frame: DataFrame, measure: str, tie_break: str, count: int) -> Data
     return frame.orderBy(*largest_first(measure, tie_break)).limit(count)
 
 
-def number_lines(lines: DataFrame, block_bytes: int = FILE_BLOCK_BYTES) -> DataFrame:
+def number_lines(
+    lines: DataFrame, block_bytes: int = FILE_BLOCK_BYTES, order: Sequence[str] = ("byte_pos",)
+) -> DataFrame:
     """Add ``row_index``: how many of the given lines come earlier in the same file."""
     block = F.floor(F.col("byte_pos") / block_bytes)
-    return with_preceding(lines, ["file_path"], ["byte_pos"], block, {"row_index": F.lit(1)})
+    return with_preceding(lines, ["file_path"], order, block, {"row_index": F.lit(1)})
 
 
-def first_lines(lines: DataFrame, count: int) -> DataFrame:
+def first_lines(lines: DataFrame, count: int, order: Sequence[str] = ("byte_pos",)) -> DataFrame:
     """The first ``count`` of the given lines of each file."""
     # Up to this rank, Spark drops all but each task's own first rows before it shuffles.
     pruned_ranks = lines.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count > int(pruned_ranks):
-        return number_lines(lines).where(F.col("row_index") < count).drop("row_index")
-    place = F.row_number().over(Window.partitionBy("file_path").orderBy("byte_pos"))
+        return number_lines(lines, order=order).where(F.col("row_index") < count).drop("row_index")
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy(*order))
     return lines.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 

@@ -9,13 +9,13 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, VarcharType
 
 from curbflow.functions.csv_fields import field_texts, is_well_formed
 from curbflow.functions.evaluation import computed_once
 from curbflow.functions.values import non_empty, parse_leniently
 from curbflow.operators.joins import broadcast_if_small
-from curbflow.schemas import TEXT
+from curbflow.operators.ranking import number_lines
 from curbflow.sources.scratch import materialize
 
 
@@ -59,7 +59,7 @@ def bind_by_position(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Missing, empty and invalid values are null, and surplus fields are ignored.
     """
-    return well_formed_records(lines).select(*_lenient_values(schema))
+    return well_formed_records(lines).select(*lenient_values(schema))
 
 
 def bind_by_name(
@@ -68,34 +68,55 @@ def bind_by_name(
     kept: Sequence[str] = (),
     per_file: Mapping[str, Column] | None = None,
     folder: str | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """One typed row per well-formed record, its fields matched by its own file's header.
 
     Case is ignored, and of a repeated name the first counts. Absent columns and missing, empty or
     invalid values are null. The rows start with the ``kept`` columns of ``lines`` and with ``per_file``
     columns, which are computed from ``file_path`` once for each file.
+    """
+    in_order = fields_by_name(lines, schema, per_file, folder, headers)
+    return in_order.select(*kept, *(per_file or ()), *lenient_values(schema))
+
+
+def fields_by_name(
+    lines: DataFrame,
+    schema: StructType,
+    per_file: Mapping[str, Column] | None = None,
+    folder: str | None = None,
+    headers: DataFrame | None = None,
+) -> DataFrame:
+    """The well-formed records with ``fields`` in the order of ``schema``. One without a header is an error.
 
-    The files' layouts are stored first, below ``folder`` if given, so that their size is known when
-    they are joined to the records.
+    The size of the files' layouts must be known when they are joined to the records. So they are stored
+    first, below ``folder`` if given, unless the header lines are stored already as ``headers``.
     """
-    per_file = dict(per_file or {})
-    layouts = materialize(_layouts(lines, schema).withColumns(per_file), folder)
-    records = well_formed_records(lines).join(broadcast_if_small(layouts), "file_path")
+    layouts = _layouts(lines if headers is None else headers, schema).withColumns(dict(per_file or {}))
+    layouts = materialize(layouts, folder) if headers is None else layouts
+    records = well_formed_records(lines).join(broadcast_if_small(layouts), "file_path", "left")
+    no_header = F.concat(F.lit("records came without the header of "), "file_path")
+    checked = records.where(F.assert_true(F.col("has_header"), no_header).isNull())
     reordered = F.transform("positions", lambda position: F.get("fields", position))
-    in_order = records.withColumn("fields", F.coalesce(reordered, "fields"))
-    return in_order.select(*kept, *per_file, *_lenient_values(schema))
+    return checked.withColumn("fields", F.coalesce(reordered, "fields"))
+
+
+def bind_with_index(lines: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`bind_by_name` after a column ``index``: the place among the file's well-formed records, from 0."""
+    records = number_lines(lines.where(is_well_formed_record())).withColumnRenamed("row_index", "index")
+    return bind_by_name(records, schema, ["index"], headers=materialize(lines.where(is_header())))
 
 
 def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
     """Where each file has each column, or -1; null for a file that has them all in their places."""
     headers = with_fields(lines.where(is_header()).withColumn("raw_line", F.lower("raw_line")))
     found = (F.array_position("fields", name.lower()).cast("int") - 1 for name in schema.names)
-    positions = F.nullif(F.array(*found), F.lit(list(range(len(schema)))))
-    return headers.select("file_path", positions.alias("positions"))
+    positions = F.nullif(F.array(*found), F.lit(list(range(len(schema))))).cast("array<int>")
+    return headers.select("file_path", positions.alias("positions"), F.lit(True).alias("has_header"))
 
 
-def _lenient_values(schema: StructType) -> Iterator[Column]:
+def lenient_values(schema: StructType) -> Iterator[Column]:
     for position, field in enumerate(schema):
         text = F.get("fields", position)
-        value = non_empty(text) if field.dataType == TEXT else parse_leniently(text, field.dataType)
-        yield value.alias(field.name)
+        is_text = isinstance(field.dataType, StringType | VarcharType)
+        yield parse_leniently(non_empty(text) if is_text else text, field.dataType).alias(field.name)

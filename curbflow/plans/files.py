@@ -13,11 +13,12 @@ from curbflow.operators.inference import (
     named_fields,
     valid_count,
 )
+from curbflow.operators.joins import salted_join
 from curbflow.operators.ranking import first_lines, number_lines
 from curbflow.operators.records import is_header, is_record, is_well_formed_record, with_fields
 from curbflow.schemas import FHV_TRIP, GREEN_TRIP, YELLOW_TRIP, ZONE
 from curbflow.sources.dataset import raw_source, read_table
-from curbflow.sources.lines import read_lines
+from curbflow.sources.lines import read_first_lines, read_lines
 from curbflow.sources.scratch import materialize
 
 SAMPLE_RECORDS = 100
@@ -69,6 +70,13 @@ def describe_files(lines: DataFrame, sample_records: int | None = None) -> DataF
     )
 
 
+def describe_source(spark: SparkSession, source: str, sample_records: int | None = None) -> DataFrame:
+    """:func:`describe_files` for a source. A sample is picked before any line is stored."""
+    if sample_records is None:
+        return describe_files(read_lines(spark, source))
+    return describe_files(read_first_lines(spark, source, is_well_formed_record(), sample_records))
+
+
 def find_drift(lines: DataFrame, pinned: StructType) -> DataFrame:
     """Each file's columns that are added, missing, moved or mistyped against the pinned schema."""
     type_names = {data_type: name for name, data_type in CANDIDATE_TYPES.items()}
@@ -115,7 +123,7 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.array(*map(wide_sum, parts)).alias("fingerprint"))
     )
     originals = prints.groupBy("fingerprint").agg(F.min("file_path").alias("original"))
-    copies = prints.join(originals, "fingerprint").where("file_path != original")
+    copies = salted_join(prints, originals, ["fingerprint"], "file_path").where("file_path != original")
     return copies.select("file_path", "original", "line_count")
 
 
@@ -136,7 +144,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sample_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each green and for-hire file, from its first 100 records."""
     green, fhv = (
-        describe_files(_lines(spark, data_dir, f"{fleet}_csv"), SAMPLE_RECORDS).select(
+        describe_source(spark, raw_source(spark, data_dir, f"{fleet}_csv"), SAMPLE_RECORDS).select(
             F.lit(fleet).alias("fleet"), "file_path", "column_no", "column_name", "column_type"
         )
         for fleet in ("green", "fhv")

@@ -11,14 +11,19 @@ from curbflow.operators.intervals import count_overlaps
 from curbflow.operators.records import bind_by_position
 from curbflow.schemas import FHV_TRIP
 from curbflow.sources.dataset import raw_source, read_table
-from curbflow.sources.lines import read_lines
+from curbflow.sources.lines import read_lines, require_files
 from curbflow.sources.scratch import new_database
 from curbflow.sources.tables import replace_table
 
 
-def load_fhv_trips(spark: SparkSession, source: str, table: str) -> Intake:
-    """Replace a table with the source's records, renamed and retyped by position."""
+def load_fhv_trips(spark: SparkSession, source: str, table: str, allow_empty: bool = False) -> Intake:
+    """Replace a table with the source's records, renamed and retyped by position.
+
+    A source without files is an error, unless ``allow_empty`` says that it should empty the table.
+    """
     lines = read_lines(spark, source)
+    if not allow_empty:
+        require_files(lines, source)
     replace_table(bind_by_position(lines, FHV_TRIP), table)
     return report_intake(lines, table)
 
@@ -89,7 +94,7 @@ def find_networks(fhv: DataFrame) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the for-hire files, as stored in a typed table."""
     table = f"{new_database(spark)}.fhv_trip"
-    load_fhv_trips(spark, raw_source(spark, data_dir, "fhv_csv"), table)
+    load_fhv_trips(spark, raw_source(spark, data_dir, "fhv_csv"), table, allow_empty=True)
     return spark.table(table)
 
 

@@ -1,28 +1,36 @@
 """Tables of a SQL database, over JDBC.
 
+Rows reach a table by way of a staging table. Executors fill that in batches, its count is checked, and
+one statement moves the rows over. So a table gets all of a load or none of it, and no row twice.
+
 JDBC's own time values pass through the JVM's time zone, which shifts them on any machine that doesn't
 run in UTC. So times are stored as ``TIMESTAMP`` but travel as text, in whole seconds, both ways.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import FractionalType, NumericType, StructField, StructType
 
 from curbflow.functions.times import time_text
 from curbflow.functions.values import finite
 from curbflow.schemas import DOUBLE, FLOAT, TIME
 from curbflow.sources.filesystem import Location
-from curbflow.sources.scratch import materialize, new_folder
-from curbflow.sources.tables import empty_frame
+from curbflow.sources.scratch import materialize, new_folder, temporary_folder
+from curbflow.sources.tables import quoted
+
+DATABASE_URL_SETTING = "spark.curbflow.jdbc.url"
 
 MAX_BATCH_ROWS = 100_000
 WRITE_ATTEMPTS = 3
 
-# The second lets PostgreSQL take text for a time, as other databases do unasked.
-CONNECTION_DEFAULTS = {"preferTimestampNTZ": "true", "stringtype": "unspecified"}
+CONNECTION_DEFAULTS = {"preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -41,44 +49,126 @@ class Database:
             raise ValueError(f"a batch holds 1 to {MAX_BATCH_ROWS} rows, not {self.batch_rows}")
 
     def replace_table(self, frame: DataFrame, table: str) -> None:
-        """Drop any old table, create it with the frame's columns, and insert the rows in batches.
+        """Drop any old table, and create it with the frame's columns and rows.
 
-        The rows are staged first. That runs on the whole cluster however few the connections are, and
-        if it fails the old table is still there. NaN and infinities, which SQL lacks, become null.
-
-        A task whose executor is lost just after its commit runs again and inserts its rows twice. So
-        the table is counted afterwards, and written afresh if the count is off.
+        If a write fails, the old table is still there. NaN and infinities, which SQL lacks, become null.
         """
         spark = frame.sparkSession
-        staged = materialize(frame.select(*map(_outgoing, frame.schema)))
-        # A null text isn't accepted as a time, so rows that lack a time leave its column out.
-        times = (column.name for column in frame.schema if column.dataType == TIME)
-        absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in times))
-        row_counts = dict(staged.groupBy(absent).count().collect())
-
-        for _ in range(WRITE_ATTEMPTS):
-            self._write(empty_frame(spark, frame.schema), table, "overwrite")
-            for names in row_counts:
-                self._write(staged.where(absent == names).drop(*names.split(",")), table, "append")
-            stored_rows = self.count_rows(spark, table)
-            if stored_rows == sum(row_counts.values()):
-                return
-        raise RuntimeError(f"{table} has {stored_rows} rows, not {sum(row_counts.values())}")
-
-    def count_rows(self, spark: SparkSession, table: str) -> int:
-        return self._query(spark, f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
+        declared = _declarations(spark, frame.schema, self._dialect(spark))
+        dropping = [f"DROP TABLE {table}"] if self.has_table(spark, table) else []
+        self._load(frame, table, *dropping, f"CREATE TABLE {table} ({declared})")
 
-    def read_table(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read a whole table, its rows dealt out to the connections by the integer column ``split_on``."""
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        # Ranges would put nearly all rows in one share as soon as a single value lies far out.
-        share = f"COALESCE(ABS(MOD({quote(split_on)}, {self.connections})), 0)"
-        shares = [f"{share} = {number}" for number in range(self.connections)]
+    def append(self, frame: DataFrame, table: str) -> None:
+        """Add the rows to an existing table by column name, in one transaction."""
+        self._load(frame, table)
 
-        schema = self._query(spark, f"SELECT * FROM {table}").schema
+    def count_rows(self, spark: SparkSession, table: str) -> int:
+        with self._connection(spark) as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def table_names(self, spark: SparkSession, schema: str | None = None) -> list[str]:
+        """The tables of a schema, by default the connection's own, in lower case."""
+        with self._connection(spark) as connection:
+            wanted = (schema or connection.getSchema() or "").lower()
+            listed, names = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None), []
+            while listed.next():
+                if listed.getString("TABLE_TYPE").endswith("TABLE"):
+                    names.append((listed.getString("TABLE_SCHEM") or "", listed.getString("TABLE_NAME")))
+        return sorted(name.lower() for owner, name in names if owner.lower() == wanted)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        schema, _, name = table.replace('"', "").lower().rpartition(".")
+        return name in self.table_names(spark, schema)
+
+    def schema_of(self, spark: SparkSession, table: str) -> StructType:
+        return self._query(spark, f"SELECT * FROM {table}").schema
+
+    def read_table(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
+        """Read a whole table, each connection taking a range of the numeric column ``split_on``.
+
+        The more values that column has, the more even the shares are. So the default is the first column
+        with fractions, or else the first integer one. A table without numbers is read by one connection.
+        """
+        quote, schema = self._dialect(spark).quoteIdentifier, self.schema_of(spark, table)
+        kinds = (FractionalType, NumericType)
+        numeric = (column.name for kind in kinds for column in schema if isinstance(column.dataType, kind))
+        split_on = split_on or next(numeric, None)
+        shares = split_on and self._even_ranges(spark, table, quote(split_on))
         selected = ", ".join(_incoming(column, quote(column.name)) for column in schema)
         rows = self._query(spark, f"SELECT {selected} FROM {table}", shares)
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        return rows.select(*(F.col(quoted(column.name)).cast(column.dataType) for column in schema))
+
+    def _even_ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """Conditions that cut the rows at the column's quantiles, nulls counting as lowest."""
+        if self.connections == 1:
+            return None
+        values = self._query(spark, f"SELECT {column} FROM {table}").toDF("value")
+        points = [step / self.connections for step in range(1, self.connections)]
+        value = F.coalesce(F.col("value").cast(DOUBLE), F.lit(-1e308))
+        cuts = sorted(set(values.agg(F.percentile_approx(value, points)).first()[0] or [0]))
+        between = (f"{column} > {low:.17e} AND {column} <= {high:.17e}" for low, high in pairwise(cuts))
+        return [f"({column} IS NULL OR {column} <= {cuts[0]:.17e})", *between, f"{column} > {cuts[-1]:.17e}"]
+
+    def _load(self, frame: DataFrame, table: str, *preparations: str) -> None:
+        """The rows are first computed into Parquet, on the whole cluster however few the connections are.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice. So a
+        staging table whose count is off is dropped, and another one is filled.
+        """
+        spark = frame.sparkSession
+        names = list(map(self._dialect(spark).quoteIdentifier, frame.columns))
+        inserting = f"INSERT INTO {table} ({', '.join(names)})"
+        values = ", ".join(map(self._from_staging, frame.schema, names))
+        with temporary_folder(spark) as folder:
+            rows = materialize(frame.select(*map(_outgoing, frame.schema)), folder)
+            expected = rows.count()
+            for _ in range(WRITE_ATTEMPTS):
+                with self._staging_table(spark, frame.schema) as staging:
+                    self._write(rows, staging, "append")
+                    if (staged := self.count_rows(spark, staging)) == expected:
+                        self._execute(spark, *preparations, f"{inserting} SELECT {values} FROM {staging}")
+                        return
+        raise RuntimeError(f"the staging table for {table} has {staged} rows, not {expected}")
+
+    @contextmanager
+    def _staging_table(self, spark: SparkSession, schema: StructType) -> Iterator[str]:
+        name = f"curbflow_staging_{uuid4().hex}"
+        declared = _declarations(spark, schema, self._dialect(spark), time="VARCHAR(19)")
+        self._execute(spark, f"CREATE TABLE {name} ({declared})")
+        try:
+            yield name
+        finally:
+            self._execute(spark, f"DROP TABLE {name}")
+
+    def _from_staging(self, column: StructField, name: str) -> str:
+        if column.dataType != TIME:
+            return name
+        # Derby's cast goes through the JVM's calendar, but its function of the same name doesn't.
+        conversion = "TIMESTAMP({})" if self.url.startswith("jdbc:derby:") else "CAST({} AS TIMESTAMP)"
+        return f"CASE WHEN {name} <> '' THEN {conversion.format(name)} END"
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._connection(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection as Spark makes them, for one transaction."""
+        settings = spark._jvm.PythonUtils.toScalaMap(self._properties())
+        options = _jdbc_package(spark).JDBCOptions(self.url, "unused", settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
@@ -93,11 +183,24 @@ class Database:
         return {**CONNECTION_DEFAULTS, **present, **self.options}
 
 
+def _jdbc_package(spark: SparkSession) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+
+def _declarations(spark: SparkSession, schema: StructType, dialect: JavaObject, time: str | None = None) -> str:
+    """The columns as the database declares them; times as the type ``time``, if that is given."""
+    sql_type, types = _jdbc_package(spark).JdbcUtils.getJdbcType, {TIME: time} if time else {}
+    for kind in {column.dataType for column in schema} - types.keys():
+        types[kind] = sql_type(spark._jsparkSession.parseDataType(kind.json()), dialect).databaseTypeDefinition()
+    return ", ".join(f"{dialect.quoteIdentifier(column.name)} {types[column.dataType]}" for column in schema)
+
+
 def _outgoing(column: StructField) -> Column:
-    value = F.col(column.name)
+    """A null time travels as empty text, because not every driver takes a null for a short text column."""
+    value = F.col(quoted(column.name))
     if column.dataType in (FLOAT, DOUBLE):
         return finite(value, column.dataType).alias(column.name)
-    return time_text(value).alias(column.name) if column.dataType == TIME else value
+    return F.coalesce(time_text(value), F.lit("")).alias(column.name) if column.dataType == TIME else value
 
 
 def _incoming(column: StructField, name: str) -> str:
@@ -108,10 +211,7 @@ def _incoming(column: StructField, name: str) -> str:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside Spark's own process, for runs on one machine.
-
-    Derby can't be given a time that doesn't exist in the JVM's zone, and stores the next hour instead.
-    """
+    """A new Derby database inside Spark's own process, for runs on one machine."""
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise ValueError("executors can't reach an embedded database; give the URL of a shared one")
@@ -119,3 +219,9 @@ def embedded_database(spark: SparkSession) -> Database:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     # Further writers would only wait for each other.
     return Database(f"jdbc:derby:{folder}/database;create=true", connections=2)
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """The database for ready-made runs: the one that ``spark.curbflow.jdbc.url`` names, or an embedded one."""
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return Database(url) if url else embedded_database(spark)

@@ -1,16 +1,19 @@
 """The few file system calls that Spark's readers and writers don't offer."""
 
+import re
+
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Location:
     """A path on any file system that the session's Hadoop configuration knows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self.file_system = self.path.getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self.path = self._hadoop.Path(path)
+        self.file_system = self.path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
@@ -18,6 +21,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self.file_system.getFileStatus(self.path).isFile()
 
+    def uri(self) -> str:
+        """The path as Spark's readers report it."""
+        return self._hadoop.Path(self.file_system.makeQualified(self.path).toString()).toUri().toString()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 
@@ -27,7 +34,47 @@ class Location:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
 
+    def matches(self, most: int | None = None) -> list[str]:
+        """The first paths that this one matches as a pattern."""
+        found = self.file_system.globStatus(self.path) or []
+        return [found[place].getPath().toString() for place in range(len(found))[:most]]
+
+    def read_start(self, count: int) -> bytes:
+        stream = self.file_system.open(self.path)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def write(self, content: bytes) -> None:
+        """Make a new small file."""
+        stream = self.file_system.create(self.path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def copy_to(self, target: "Location") -> None:
+        self._hadoop.FileUtil.copy(
+            self.file_system, self.path, target.file_system, target.path, False, False, self._settings
+        )
+
+    def move_to(self, target: "Location") -> None:
+        self.file_system.mkdirs(target.path.getParent())
+        if not self.file_system.rename(self.path, target.path):
+            raise OSError(f"{self.uri()} can't be moved to {target.uri()}")
+
+
+def literal_pattern(path: str) -> str:
+    """A pattern that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. One that is moved in keeps its date, and by default would count as stale."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
 
 def watchable(spark: SparkSession, path: str) -> str:
     """``path`` in a form that a file stream accepts: a single file becomes a pattern for itself."""
-    return f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path
+    return f"{literal_pattern(path[:-1])}[{path[-1]}]" if Location(spark, path).is_file() else path

@@ -2,7 +2,7 @@
 
 Every job that reads files takes a *source*, which is either
 
-* a CSV file or a folder tree of them, named ``*.csv`` or ``*.csv.gz``, or
+* a CSV file or a folder tree of them, as :mod:`curbflow.sources.csv_files` describes, or
 * a *line archive*: Parquet with those three columns, at a path that ends in ``.parquet``.
 
 Gzip can't be split, so one task has to unpack each packed file. That task does nothing else: the
@@ -10,7 +10,6 @@ lines go straight to Parquet, and all parsing, checking and loading runs on even
 however unequal the files are. An archive is that same form, kept.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
@@ -20,16 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.joins import broadcast_if_small, without_files
+from curbflow.operators.ranking import first_lines
+from curbflow.operators.records import is_header
 from curbflow.schemas import LINE
-from curbflow.sources.filesystem import watchable
+from curbflow.sources.csv_files import list_csv_files, scan_csv_files, watch_csv_files
+from curbflow.sources.filesystem import file_stream, watchable
 from curbflow.sources.scratch import materialize
 
 ARCHIVE_SUFFIX = ".parquet"
 
-CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 
-# Cutting at line feeds alone leaves carriage returns in the line, so that its bytes can be counted.
-LINE_END = "\n"
+class NoFilesError(ValueError):
+    """A source names no file, so loading it would only empty a table."""
 
 
 def is_archive(source: str) -> bool:
@@ -37,23 +38,51 @@ def is_archive(source: str) -> bool:
 
 
 def read_lines(
-    spark: SparkSession, source: str, names: Sequence[str] | None = None, skip: DataFrame | None = None
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str] | None = None,
+    skip: DataFrame | None = None,
+    any_name: bool = False,
 ) -> DataFrame:
     """The lines of a source's files; only of those with one of ``names``, if these are given.
 
-    ``skip`` holds the ``file_path`` of files to leave out. Files that aren't wanted are never opened.
+    ``skip`` holds the ``file_path`` of files to leave out. With ``any_name``, a folder's files are read
+    whatever their ending.
     """
+    wanted = F.lit(True) if names is None else _is_named(names)
     if is_archive(source):
-        lines = spark.read.schema(LINE).parquet(source)
-        if names is not None:
-            lines = lines.where(_is_named(names))
-        return lines if skip is None else without_files(lines, skip)
+        lines = spark.read.schema(LINE).parquet(source).where(wanted)
+    else:
+        lines = unpack(scan_csv_files(spark, source, skip, any_name).where(wanted))
+    return lines if skip is None else without_files(lines, skip)
 
-    paths = [source] if skip is None else _other_files(spark, source, skip)
-    text = spark.read.options(**CSV_FILES).text(paths, lineSep=LINE_END)
-    if names is not None:
-        text = text.where(F.col("_metadata.file_name").isin(*names))
-    return _positioned(materialize(_measured(_with_split(text))))
+
+def read_first_lines(spark: SparkSession, source: str, counted: Column, count: int) -> DataFrame:
+    """Each file's header and its first ``count`` lines that are ``counted``. No other line is written."""
+
+    def first_of(lines: DataFrame, order: list[str]) -> DataFrame:
+        return first_lines(lines.where(is_header() | counted), count + 1, order)
+
+    if is_archive(source):
+        return first_of(read_lines(spark, source), ["byte_pos"])
+    measured = _measured(scan_csv_files(spark, source))
+    # This position is exact only in a file's first split, but it does tell the header from the records.
+    rough = measured.withColumn("byte_pos", F.col("split_start") + F.col("offset"))
+    first = materialize(first_of(rough, ["split_start", "offset"]))
+    is_exact = first.where("split_start > 0").isEmpty()
+    return first.select(*LINE.names) if is_exact else _positioned(first, measured)
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``file_path`` of each of a source's files, without opening any."""
+    if is_archive(source):
+        return read_lines(spark, source).where(is_header()).select("file_path")
+    return list_csv_files(spark, source)
+
+
+def require_files(lines: DataFrame, source: str) -> None:
+    if lines.isEmpty():
+        raise NoFilesError(f"{source} names no file to load")
 
 
 def archive_lines(spark: SparkSession, source: str, archive: str) -> None:
@@ -64,20 +93,22 @@ def archive_lines(spark: SparkSession, source: str, archive: str) -> None:
 
 
 def watch_lines(spark: SparkSession, source: str, wanted: Column | str = "true") -> DataFrame:
-    """A stream of the lines of the files that land in a source and whose ``file_path`` is ``wanted``.
+    """A stream of the files that land in a source and whose ``file_path`` is ``wanted``.
 
-    A file's lines come in one batch. So a file must appear whole, as by a rename, and so must all the
-    archive parts that hold its lines. Beyond the first split of a large plain file, ``byte_pos`` keeps
-    the order of the lines but may be short by the length of one.
+    :func:`unpack` gives the lines of each batch. A file must appear whole, as by a rename.
     """
-    path = watchable(spark, source)
-    # A file that is moved in keeps its old date, and by default Spark would pass it over as stale.
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
-    if is_archive(source):
-        return reader.schema(LINE).parquet(path).where(wanted)
-    text = _with_split(reader.options(**CSV_FILES).text(path, lineSep=LINE_END)).where(wanted)
-    position = F.col("split_start") + F.col("offset")
-    return _measured(text).select("file_path", position.alias("byte_pos"), "raw_line")
+    if not is_archive(source):
+        return watch_csv_files(spark, source).where(wanted)
+    reader = file_stream(spark).schema(LINE).option("recursiveFileLookup", "true")
+    return reader.parquet(watchable(spark, source)).where(wanted)
+
+
+def unpack(scanned: DataFrame, folder: str | None = None) -> DataFrame:
+    """Scanned files as lines with exact positions, stored below ``folder``. An archive's lines are ready."""
+    if "byte_pos" in scanned.columns:
+        return scanned
+    measured = materialize(_measured(scanned), folder)
+    return _positioned(measured, measured, folder)
 
 
 def _is_named(names: Sequence[str]) -> Column:
@@ -86,17 +117,6 @@ def _is_named(names: Sequence[str]) -> Column:
     return has_ending & F.substring_index("file_path", "/", -1).isin(*names)
 
 
-def _other_files(spark: SparkSession, source: str, skip: DataFrame) -> list[str]:
-    """Patterns for the files not in ``skip``. They are part of a listing that Spark holds anyway."""
-    listed = spark.read.load(source, "binaryFile", **CSV_FILES).select("path", "_metadata.file_path")
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in without_files(listed, skip).collect()]
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.select("_metadata.file_path", split_start, "value")
-
-
 def _measured(text: DataFrame) -> DataFrame:
     """Each line's text, its ``size`` with the line end, and its ``offset`` among its split's lines."""
     value = F.col("value")
@@ -111,15 +131,16 @@ def _measured(text: DataFrame) -> DataFrame:
     )
 
 
-def _positioned(measured: DataFrame) -> DataFrame:
-    """Add the sizes of a file's earlier splits, one row for each, so that no line is shuffled."""
+def _positioned(chosen: DataFrame, measured: DataFrame, folder: str | None = None) -> DataFrame:
+    """Place some of the measured lines after their file's earlier splits, so that no line is shuffled."""
     earlier = Window.partitionBy("file_path").orderBy("split_start")
     splits = materialize(
         measured.groupBy("file_path", "split_start")
         .agg(F.sum("size").alias("split_size"))
-        .withColumn("bytes_before", F.sum("split_size").over(earlier) - F.col("split_size"))
+        .withColumn("bytes_before", F.sum("split_size").over(earlier) - F.col("split_size")),
+        folder,
     )
-    return measured.join(broadcast_if_small(splits), ["file_path", "split_start"]).select(
+    return chosen.join(broadcast_if_small(splits), ["file_path", "split_start"]).select(
         "file_path", (F.col("bytes_before") + F.col("offset")).alias("byte_pos"), "raw_line"
     )
 

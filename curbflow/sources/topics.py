@@ -1,20 +1,25 @@
 """Topics of keyed messages, on Kafka or in a folder.
 
 Both give rows of :data:`curbflow.schemas.MESSAGE` and take rows of ``topic``, ``msg_key`` and
-``msg_value``, so every job runs on either.
+``msg_value``, so every job runs on either. Streamed rows also bring their :func:`inherited_place`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbflow.schemas import BIGINT, BYTES, MESSAGE, TIME
-from curbflow.sources.filesystem import Location, watchable
+from curbflow.schemas import BIGINT, BYTES, MESSAGE, TEXT, TIME, extended
+from curbflow.sources.filesystem import Location, file_stream, literal_pattern, watchable
+
+PLACE = ("partition_id", "msg_offset")
+
+# A folder keeps these columns of messages that were published from files.
+ORIGIN = {"file_path": TEXT, "byte_pos": BIGINT}
 
 
 class Topics(Protocol):
@@ -31,6 +36,42 @@ class Topics(Protocol):
         """A sink that sends each message of a stream to its topic."""
 
 
+def inherited_place() -> dict[str, Column]:
+    """The place of the one message that a stage makes of an incoming one, in whichever batch or replay.
+
+    It keeps the offset, in a partition that stands for the incoming topic and partition.
+    """
+    return {"partition_id": F.xxhash64("topic", "partition_id"), "msg_offset": F.col("msg_offset")}
+
+
+@dataclass(frozen=True)
+class RenamedTopics:
+    """Lets any job use other topics: ``names`` maps the names that the job knows to the real ones."""
+
+    topics: Topics
+    names: Mapping[str, str]
+
+    def __post_init__(self):
+        if len(set(self.names.values())) < len(self.names):
+            raise ValueError(f"two topics can't have one name: {dict(self.names)}")
+
+    def read(self, *topics: str) -> DataFrame:
+        return self._known_as(self.topics.read, topics)
+
+    def subscribe(self, *topics: str) -> DataFrame:
+        return self._known_as(self.topics.subscribe, topics)
+
+    def publish(self, messages: DataFrame) -> None:
+        self.topics.publish(messages.replace(dict(self.names), subset="topic"))
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return self.topics.writer(messages.replace(dict(self.names), subset="topic"))
+
+    def _known_as(self, read: Callable[..., DataFrame], topics: Sequence[str]) -> DataFrame:
+        known = {self.names.get(topic, topic): topic for topic in topics}
+        return read(*known).replace(known, subset="topic")
+
+
 @dataclass(frozen=True)
 class KafkaTopics:
     """The topics of a Kafka cluster, through Spark's ``spark-sql-kafka-0-10`` package.
@@ -84,7 +125,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class TopicFolder:
     """Topics kept as Parquet: a recording of a broker, or a folder that stands in for one.
 
-    A folder is filled either by :meth:`publish`, any number of times, or by a single stream, whose
+    A folder is filled either by publishing, any number of times, or by a single :meth:`writer`, whose
     messages arrive exactly once. ``files_per_batch`` bounds the batches of a subscriber.
     """
 
@@ -93,10 +134,15 @@ class TopicFolder:
     files_per_batch: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path).where(F.col("topic").isin(*topics))
+        return self.read_with_origin(*topics).select(*MESSAGE.names)
+
+    def read_with_origin(self, *topics: str) -> DataFrame:
+        """The messages with the ``file_path`` and ``byte_pos`` that they were published from, if any."""
+        stored = self.spark.read.schema(extended(MESSAGE, **ORIGIN)).parquet(self.path)
+        return stored.where(F.col("topic").isin(*topics))
 
     def subscribe(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE)
+        reader = file_stream(self.spark).schema(MESSAGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(watchable(self.spark, self.path)).where(F.col("topic").isin(*topics))
@@ -105,7 +151,7 @@ class TopicFolder:
         if Location(self.spark, f"{self.path}/_spark_metadata").exists():
             raise ValueError(f"a stream writes {self.path}, so readers would not see these messages")
         # Each writing task is a partition of its own, which makes partition and offset unique.
-        placed = _as_bytes(messages).withColumns(
+        placed = _as_bytes(messages, *(name for name in ORIGIN if name in messages.columns)).withColumns(
             {
                 "partition_id": F.xxhash64(F.lit(uuid4().hex), F.spark_partition_id()),
                 "msg_offset": F.monotonically_increasing_id(),
@@ -114,12 +160,27 @@ class TopicFolder:
         )
         placed.write.partitionBy("topic").parquet(self.path, mode="append")
 
+    def publish_once(self, messages: DataFrame, staging: str) -> None:
+        """Publish placed messages so that a second call with the same ``staging`` folder adds nothing.
+
+        They are written there whole and then moved in file by file. A second call moves only what is left.
+        """
+        if not Location(self.spark, f"{staging}/_SUCCESS").exists():
+            writer = _stamped(messages).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy("topic").parquet(staging, mode="overwrite")
+        for part in Location(self.spark, f"{literal_pattern(staging)}/topic=*/*.parquet").matches():
+            _, topic, name = part.rsplit("/", 2)
+            Location(self.spark, part).move_to(Location(self.spark, f"{self.path}/{topic}/{name}"))
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         # From now on a later stage can subscribe, even before the first message.
         Location(self.spark, self.path).make_folder()
-        stamped = _as_bytes(messages).withColumn("arrived_at", F.localtimestamp())
-        return stamped.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
+        return _stamped(messages).writeStream.format("parquet").partitionBy("topic").option("path", self.path)
+
+
+def _stamped(messages: DataFrame) -> DataFrame:
+    return _as_bytes(messages, *PLACE).withColumn("arrived_at", F.localtimestamp())
 
 
-def _as_bytes(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_key").cast(BYTES), F.col("msg_value").cast(BYTES), "topic")
+def _as_bytes(messages: DataFrame, *kept: str) -> DataFrame:
+    return messages.select(F.col("msg_key").cast(BYTES), F.col("msg_value").cast(BYTES), "topic", *kept)

@@ -7,7 +7,7 @@ nothing, and writing a version a second time, as when a stream replays a batch,
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ FOLDER_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{CHANGES})")
 class VersionedTable:
     """The table at ``path``. Its content is the latest snapshot with the later changes applied.
 
-    Every ``snapshot_every``-th version is written as a snapshot, which keeps reads short. Folders
-    before the latest snapshot are never read again and can be expired.
+    Every ``snapshot_every``-th version is written as a snapshot, which keeps reads short. The versions
+    before a snapshot are needed only by reads that began earlier. They are removed ``grace_versions``
+    later, but only by the object that wrote them, so those of an earlier process stay.
     """
 
     spark: SparkSession
@@ -34,6 +35,8 @@ class VersionedTable:
     schema: StructType
     keys: Sequence[str] = ()
     snapshot_every: int = 100
+    grace_versions: int = 120
+    _written: list[tuple[int, str]] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._live_folders())
@@ -41,6 +44,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._current_rows(self._live_folders())
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one version stored."""
+        names = (_folder_name(version, kind) for kind in (SNAPSHOT, CHANGES))
+        return self._current_rows(list(filter(self._is_complete, names)))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
         version = self._next_version() if version is None else version
@@ -80,7 +88,7 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _commit(self, stamped: DataFrame, version: int, kind: str) -> None:
-        folder = f"{version:012}-{kind}"
+        folder = _folder_name(version, kind)
         writer = stamped.write.mode("overwrite")
         if self._is_complete(folder):
             # A stream saves its state only if the replayed batch is computed once more.
@@ -88,6 +96,15 @@ class VersionedTable:
         else:
             marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             marked.parquet(f"{self.path}/{folder}")
+            self._written.append((version, kind))
+            self._expire(version - self.grace_versions)
+
+    def _expire(self, oldest_readable: int) -> None:
+        snapshots = (version for version, kind in self._written if kind == SNAPSHOT)
+        needed_from = max((version for version in snapshots if version <= oldest_readable), default=0)
+        while self._written[0][0] < needed_from:
+            made = Location(self.spark, f"{self.path}/{_folder_name(*self._written.pop(0))}")
+            made.file_system.delete(made.path, True)
 
     def _is_complete(self, folder: str) -> bool:
         return Location(self.spark, f"{self.path}/{folder}/_SUCCESS").exists()
@@ -105,3 +122,7 @@ class VersionedTable:
     def _next_version(self) -> int:
         live = self._live_folders()
         return int(FOLDER_NAME.fullmatch(live[0])[1]) + 1 if live else 0
+
+
+def _folder_name(version: int, kind: str) -> str:
+    return f"{version:012}-{kind}"

@@ -10,7 +10,7 @@ from curbflow.functions.wire import is_utf8, message_fields, message_text
 from curbflow.schemas import TEXT
 from curbflow.sources.dataset import read_table
 from curbflow.sources.scratch import new_folder
-from curbflow.sources.topics import TopicFolder
+from curbflow.sources.topics import PLACE, TopicFolder
 from curbflow.streaming.feeds import (
     FEED_TOPICS,
     FHV,
@@ -82,8 +82,8 @@ def stream_sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic to which the for-hire feed is sent on, with exactly seven fields in every message."""
     job = StreamJob.replay(spark)
     target, topic = TopicFolder(spark, job.path("topics")), f"{FHV.topic}_regular"
-    rows = parse_messages(recorded_topics(spark, data_dir).subscribe(FHV.topic), FHV.schema)
-    job.run([job.publish(topic, row_messages(rows, topic), target)])
+    rows = parse_messages(recorded_topics(spark, data_dir).subscribe(FHV.topic), FHV.schema, *PLACE)
+    job.run([job.publish(topic, row_messages(rows, topic, kept=PLACE), target)])
     return as_text(target.read(topic), "topic")
 
 

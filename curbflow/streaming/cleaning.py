@@ -11,7 +11,7 @@ from curbflow.functions.evaluation import let
 from curbflow.functions.values import parse_strictly, plain_form
 from curbflow.functions.wire import SEPARATOR, message_fields, message_text
 from curbflow.schemas import TEXT, TIME
-from curbflow.sources.topics import TopicFolder, Topics
+from curbflow.sources.topics import TopicFolder, Topics, inherited_place
 from curbflow.streaming.feeds import (
     FEED_TOPICS,
     FEEDS,
@@ -34,9 +34,8 @@ def first_sendings(messages: DataFrame) -> DataFrame:
     out the copies that it sees itself.
     """
     digest = F.unhex(F.sha2(F.concat_ws(" ", "topic", "msg_value"), 256))
-    texts = messages.where(F.col("msg_value").isNotNull()).select(
-        "topic", "msg_key", message_text(F.col("msg_value")).alias("msg_value")
-    )
+    placed = messages.where(F.col("msg_value").isNotNull()).withColumns(inherited_place())
+    texts = placed.select(*MESSAGE_ID, "msg_key", message_text(F.col("msg_value")).alias("msg_value"))
     thinned = texts.withColumn("digest", digest).where(~_just_seen(F.col("digest")))
     return thinned.dropDuplicates(["digest"]).drop("digest")
 

@@ -6,32 +6,43 @@ from pyspark.sql import functions as F
 from curbflow.functions.amounts import from_hundredths, hundredths, wide_sum
 from curbflow.functions.months import FIRST_MONTH, checked_month, file_month
 from curbflow.operators.intake import report_intake
-from curbflow.plans.monthly import MONTH, yellow_rows
-from curbflow.schemas import BIGINT, TEXT, YELLOW_TRIP, extended
+from curbflow.operators.records import is_header
+from curbflow.plans.monthly import MALFORMED_LINE, MONTH, malformed_lines, malformed_table, yellow_rows
+from curbflow.schemas import BIGINT, LINE, TEXT, YELLOW_TRIP, extended
 from curbflow.sources.dataset import raw_source
-from curbflow.sources.lines import is_archive, watch_lines
+from curbflow.sources.lines import unpack, watch_lines
 from curbflow.sources.scratch import materialize, new_database, temporary_folder
 from curbflow.sources.tables import ensure_table, replace_partitions
+from curbflow.sources.versioned import VersionedTable
 from curbflow.streaming.job import StreamJob
 
 LANDED_TRIP = extended(YELLOW_TRIP, file_path=TEXT, source_month=TEXT, batch_id=BIGINT)
+LANDED_MALFORMED_LINE = extended(MALFORMED_LINE, batch_id=BIGINT)
 
 
 def run_file_ingest(job: StreamJob, source: str, table: str, start: str = FIRST_MONTH) -> DataFrame:
     """Watch ``source`` and append each file of a month from ``start`` on to the job's own table.
 
     The checkpoint remembers which files each batch had. The table is partitioned by month and batch,
-    so a batch that is replayed after a stop overwrites its own rows and no others.
+    so a batch that is replayed after a stop overwrites its own rows and no others. Malformed lines go
+    to the table's ``_malformed`` twin in the same way.
+
+    An archive may bring a file in several parts, so headers are kept from batch to batch. Records that
+    come before their header fail the batch.
     """
     ensure_table(job.spark, table, LANDED_TRIP, MONTH, "batch_id")
+    ensure_table(job.spark, malformed_table(table), LANDED_MALFORMED_LINE, MONTH, "batch_id")
+    headers = VersionedTable(job.spark, job.path("headers"), LINE, ["file_path"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(job.spark) as folder:
-            lines = batch if is_archive(source) else materialize(batch, folder)
-            rows = yellow_rows(lines, ["file_path"], folder)
-            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table, MONTH, "batch_id")
+            lines = unpack(batch, folder)
+            headers.merge(lines.where(is_header()), batch_id)
+            trips = yellow_rows(lines, ["file_path"], materialize(headers.read(), folder))
+            for rows, target in ((trips, table), (malformed_lines(lines), malformed_table(table))):
+                replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, MONTH, "batch_id")
+                job.spark.catalog.refreshTable(target)
             report_intake(lines, table)
-        job.spark.catalog.refreshTable(table)
 
     is_monthly = file_month(F.col("file_path")) >= checked_month(start)
     job.run([job.for_each_batch("landed_files", watch_lines(job.spark, source, is_monthly), load)])

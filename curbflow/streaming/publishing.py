@@ -1,6 +1,6 @@
 """Publish CSV files and tables as messages."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,20 @@ from curbflow.functions.evaluation import computed_once
 from curbflow.functions.times import time_text
 from curbflow.functions.values import parse_strictly
 from curbflow.functions.wire import SEPARATOR, join_fields, message_text
-from curbflow.operators.intake import Intake, report_intake
-from curbflow.operators.ranking import first_lines
-from curbflow.operators.records import is_header, is_record, well_formed_records
+from curbflow.operators.intake import Intake, intake_counts, logged_intake
+from curbflow.operators.records import is_record, well_formed_records
 from curbflow.schemas import FHV_TRIP, TIME
 from curbflow.sources.dataset import raw_source, read_table
-from curbflow.sources.lines import read_lines
-from curbflow.sources.scratch import new_folder
+from curbflow.sources.lines import read_first_lines, read_lines
+from curbflow.sources.scratch import materialize, new_folder
 from curbflow.sources.topics import TopicFolder, Topics
 from curbflow.streaming.feeds import FEED_TOPICS, FEEDS, FHV
 
 
-def record_messages(lines: DataFrame, topic: str) -> DataFrame:
-    """One message per well-formed record, of any width, keyed by its first field."""
+def record_messages(lines: DataFrame) -> DataFrame:
+    """One message per well-formed record, of any width, keyed by its first field, for the line's ``topic``."""
     return well_formed_records(lines).select(
-        F.lit(topic).alias("topic"),
+        "topic",
         "file_path",
         "byte_pos",
         F.get("fields", 0).alias("msg_key"),
@@ -34,22 +33,16 @@ def record_messages(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def lines_to_publish(
-    spark: SparkSession, sources: Mapping[str, str], limit: int | None = None
-) -> dict[str, DataFrame]:
-    """Each topic's lines; with ``limit``, only each file's header and that many of its records."""
-    lines = {topic: read_lines(spark, source) for topic, source in sources.items()}
-    if limit is None:
-        return lines
-    return {
-        topic: whole.where(is_header()).union(first_lines(whole.where(is_record()), limit))
-        for topic, whole in lines.items()
-    }
+def lines_to_publish(spark: SparkSession, sources: Mapping[str, str], limit: int | None = None) -> DataFrame:
+    """The lines of all sources with their ``topic``, so that one write sends them all.
+
+    With ``limit``, only each file's header and that many of its records.
+    """
 
+    def lines_of(source: str) -> DataFrame:
+        return read_lines(spark, source) if limit is None else read_first_lines(spark, source, is_record(), limit)
 
-def route_records(lines_by_topic: Mapping[str, DataFrame]) -> DataFrame:
-    """The messages for several topics as one frame, so that one write sends them all."""
-    routed = (record_messages(lines, topic) for topic, lines in lines_by_topic.items())
+    routed = (lines_of(source).withColumn("topic", F.lit(topic)) for topic, source in sources.items())
     return reduce(DataFrame.unionByName, routed)
 
 
@@ -65,14 +58,19 @@ def publish_files(
     The key is the vendor or base. There are few vendors, so a broker puts most messages in two or three
     partitions. Without ``keyed`` it spreads them evenly.
     """
-    lines_by_topic = lines_to_publish(spark, sources, limit)
-    messages = route_records(lines_by_topic)
+    lines = lines_to_publish(spark, sources, limit)
+    lines = lines if limit is None else materialize(lines)
+    messages = record_messages(lines)
     target.publish(messages if keyed else messages.withColumn("msg_key", F.lit(None)))
-    return {topic: report_intake(lines, topic) for topic, lines in lines_by_topic.items()}
+    counts = {topic: found for topic, *found in lines.groupBy("topic").agg(*intake_counts()).collect()}
+    return {
+        topic: logged_intake(lines.where(F.col("topic") == topic), topic, *counts.get(topic, (0, 0, 0)))
+        for topic in sources
+    }
 
 
-def row_messages(rows: DataFrame, topic: str, quoted: bool = False) -> DataFrame:
-    """One message per row, live or stored, keyed by its first column.
+def row_messages(rows: DataFrame, topic: str, quoted: bool = False, kept: Sequence[str] = ()) -> DataFrame:
+    """One message per row, live or stored, keyed by its first column. The ``kept`` columns stay beside it.
 
     The plain format writes null as empty text and escapes nothing. The ``quoted`` one keeps nulls,
     empty text and separators within fields, and :func:`parse_quoted` reads it.
@@ -80,12 +78,14 @@ def row_messages(rows: DataFrame, topic: str, quoted: bool = False) -> DataFrame
     texts = [
         time_text(F.col(field.name)) if field.dataType == TIME else F.col(field.name).cast("string")
         for field in rows.schema
+        if field.name not in kept
     ]
     written = map(quote, texts) if quoted else texts
     return rows.select(
         F.lit(topic).alias("topic"),
         texts[0].alias("msg_key"),
         join_fields(F.array(*written)).alias("msg_value"),
+        *kept,
     )
 
 
@@ -119,8 +119,9 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a smoke run over the first five records of each file, and where they are from."""
-    messages = route_records(lines_to_publish(spark, feed_sources(spark, data_dir), limit=5))
-    return as_text(messages, "topic", "file_path", "byte_pos")
+    topics = TopicFolder(spark, new_folder(spark))
+    publish_files(spark, feed_sources(spark, data_dir), topics, limit=5)
+    return as_text(topics.read_with_origin(*FEED_TOPICS), "topic", "file_path", "byte_pos")
 
 
 def quoted_message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

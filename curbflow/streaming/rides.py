@@ -12,11 +12,13 @@ from curbflow.operators.ranking import top_rows
 from curbflow.plans.questions import TOP_COUNT
 from curbflow.schemas import RIDE_MESSAGE
 from curbflow.sources.dataset import read_table
-from curbflow.sources.lines import watch_lines
-from curbflow.sources.topics import TopicFolder, Topics
+from curbflow.sources.filesystem import Location
+from curbflow.sources.lines import unpack, watch_lines
+from curbflow.sources.scratch import temporary_folder
+from curbflow.sources.topics import PLACE, TopicFolder, Topics, inherited_place
 from curbflow.streaming.feeds import FEED_TOPICS, FEEDS, parse_messages, parse_rides, recorded_topics
 from curbflow.streaming.job import Output, StreamJob
-from curbflow.streaming.publishing import as_text, feed_sources, route_records, row_messages
+from curbflow.streaming.publishing import as_text, feed_sources, record_messages, row_messages
 
 RIDES_TOPIC = "rides"
 
@@ -26,8 +28,8 @@ def ride_messages(messages: DataFrame) -> DataFrame:
 
     They have no key, so a broker spreads them evenly although a few zones have most of the rides.
     """
-    rides = parse_rides(messages).select(*RIDE_MESSAGE.names)
-    return row_messages(rides, RIDES_TOPIC).withColumn("msg_key", F.lit(None))
+    rides = parse_rides(messages).withColumns(inherited_place()).select(*RIDE_MESSAGE.names, *PLACE)
+    return row_messages(rides, RIDES_TOPIC, kept=PLACE).withColumn("msg_key", F.lit(None))
 
 
 def count_pickups(rides: DataFrame) -> DataFrame:
@@ -68,11 +70,11 @@ def run_files_to_popularity(job: StreamJob, sources: Mapping[str, str]) -> DataF
     Publishing is a stream too, so a restart publishes only the files that have come since.
     """
     feeds = TopicFolder(job.spark, job.path("feeds"))
-    lines_by_topic = {topic: watch_lines(job.spark, source) for topic, source in sources.items()}
-    publish = job.publish("feeds", route_records(lines_by_topic), feeds)
+    Location(job.spark, feeds.path).make_folder()
+    publishing = [_publish_arriving_files(job, source, topic, feeds) for topic, source in sources.items()]
     merge, rides = _merge(job, feeds, None)
     counts = _count(job, rides)
-    job.run([publish], [merge], [counts])
+    job.run(publishing, [merge], [counts])
     return counts.read()
 
 
@@ -103,6 +105,18 @@ def run_top_zones(
     return job.result(job.snapshot("top_pickup_zones", top))
 
 
+def _publish_arriving_files(job: StreamJob, source: str, topic: str, feeds: TopicFolder) -> Output:
+    """A batch is unpacked first, so that many tasks parse even one gzipped file. Each file is a partition."""
+    place = {"partition_id": F.xxhash64("file_path"), "msg_offset": F.col("byte_pos")}
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(job.spark) as folder:
+            messages = record_messages(unpack(batch, folder).withColumn("topic", F.lit(topic)))
+            feeds.publish_once(messages.withColumns(place), job.path(f"published/{topic}/{batch_id}"))
+
+    return job.for_each_batch(f"publish_{topic}", watch_lines(job.spark, source), publish)
+
+
 def _merge(job: StreamJob, source: Topics, target: Topics | None) -> tuple[Output, Topics]:
     """A single query writes both feeds' rides, so that neither feed can displace the other."""
     target = target or TopicFolder(job.spark, job.path(RIDES_TOPIC))

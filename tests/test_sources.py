@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,11 +6,21 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from curbflow.operators.records import is_record
+from curbflow.plans.for_hire import load_fhv_trips
 from curbflow.schemas import BIGINT, MESSAGE, TEXT, TIME, columns
 from curbflow.session import temporary_settings
 from curbflow.sources import scratch, tables
 from curbflow.sources.database import Database, embedded_database
-from curbflow.sources.lines import archive_lines, read_lines
+from curbflow.sources.lines import (
+    NoFilesError,
+    archive_lines,
+    list_files,
+    read_first_lines,
+    read_lines,
+    unpack,
+    watch_lines,
+)
 from curbflow.sources.topics import KafkaTopics, TopicFolder, from_kafka, to_kafka
 from curbflow.sources.versioned import VersionedTable
 from curbflow.streaming.job import StreamJob
@@ -59,6 +70,53 @@ class TestLines:
         assert read_lines(spark, source, ["wanted.csv.gz"]).count() == 3
         assert read_lines(spark, source, ["absent.csv"]).count() == 0
 
+    @pytest.mark.parametrize("name", ["B.CSV", "_b.csv", "d [1].txt", "e.gz"])
+    @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzipped"])
+    def test_a_file_named_outright_is_read_whatever_it_is_called(self, spark, tmp_path, name, pack):
+        (path := tmp_path / name).write_bytes(pack(b"h\n1\n"))
+        uri = path.as_uri().replace("///", "/")
+        assert_rows(read_lines(spark, str(path)), [(uri, 0, "h"), (uri, 2, "1")])
+
+    def test_what_a_folder_holds_besides_csv_files_is_reported(self, spark, tmp_path, caplog):
+        skipped = ["_b.csv", "deep/_late/c.csv", "d.txt", "e.gz"]
+        source = write_files(tmp_path, dict.fromkeys(["a.csv", "deep/B.CSV", *skipped], ["h"]))
+        assert_rows(relative(read_lines(spark, source), tmp_path), [("a.csv", 0, "h"), ("deep/B.CSV", 0, "h")])
+        assert all(name.removesuffix("/c.csv") in caplog.text for name in skipped)
+        assert read_lines(spark, source, any_name=True).count() == 4
+
+    def test_a_source_without_files_empties_a_table_only_if_asked_to(self, spark, database, tmp_path):
+        table, nothing = f"{database}.fhv", write_files(tmp_path / "notes", {"read me": ["no CSV file"]})
+        load_fhv_trips(spark, write_files(tmp_path / "in", {"a.csv": ["h", "B1"]}), table)
+        with pytest.raises(NoFilesError):
+            load_fhv_trips(spark, nothing, table)
+        assert spark.table(table).count() == 1
+        load_fhv_trips(spark, nothing, table, allow_empty=True)
+        assert spark.table(table).isEmpty()
+
+    def test_listing_opens_no_file(self, spark, tmp_path):
+        (tmp_path / "a.csv.gz").write_text("made up for the test, and not gzipped")
+        assert_rows(relative(list_files(spark, str(tmp_path)), tmp_path), [("a.csv.gz",)])
+
+    def test_only_the_first_lines_are_stored_even_if_they_span_splits(self, spark, tmp_path):
+        files = {"a.csv": ["h", "", *["x" * 301] * 50], "b.csv.gz": ["h", "", *["y"] * 50]}
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            first = read_first_lines(spark, write_files(tmp_path, files), is_record(), 5)
+        expected = [row for row in located({name: lines[:7] for name, lines in files.items()}) if row[2]]
+        assert_rows(relative(first, tmp_path), expected)
+        stored = spark.read.schema("raw_line string").parquet(*first.inputFiles())
+        assert stored.dropna().count() == len(expected)
+
+    def test_a_stream_gives_exact_positions_in_every_split(self, spark, tmp_path):
+        files, found = {"a.csv": [str(number) * 3 for number in range(500)]}, []
+        job, stream = StreamJob.replay(spark), watch_lines(spark, write_files(tmp_path, files))
+
+        def gather(batch, _batch_id):
+            found.extend(relative(unpack(batch), tmp_path).collect())
+
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            job.run([job.for_each_batch("lines", stream, gather)])
+        assert sorted(found) == located(files)
+
     def test_an_archive_reads_like_its_source(self, spark, tmp_path):
         files = {"a.csv.gz": ["h", "1"], "b.csv": ["h", "2"]}
         archive = str(tmp_path / "lines.parquet")
@@ -114,6 +172,17 @@ class TestVersionedTable:
             expected = {key: value for key, value in (expected | changes).items() if value}
             assert_rows(table.read(), expected.items())
 
+    def test_a_long_run_keeps_few_folders_and_leaves_those_of_an_earlier_one(self, spark, tmp_path):
+        VersionedTable(spark, str(tmp_path), PAIR, ["key"]).merge(pairs(spark, first=0))
+        table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=2, grace_versions=1)
+        for value in range(8):
+            begun = table.read()
+            table.merge(pairs(spark, a=value))
+            assert ("first", 0) in begun.collect()
+            assert len(list(tmp_path.iterdir())) <= 4
+        assert_rows(table.read(), [("first", 0), ("a", 7)])
+        assert min(tmp_path.iterdir()).name == "000000000000-snapshot"
+
     def test_a_replayed_version_changes_nothing(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
         for version, value in [(0, 1), (1, 2), (1, 3), (0, 4)]:
@@ -183,12 +252,7 @@ class TestDatabase:
         "times",
         [
             ["2019-01-15 10:00:00", "2019-11-03 01:30:00", "2019-11-03 05:30:00", "0001-01-01 10:00:00"],
-            pytest.param(
-                ["2019-03-10 02:30:00"],
-                marks=pytest.mark.xfail(
-                    strict=True, reason="embedded Derby moves a batched time that its JVM's zone skips"
-                ),
-            ),
+            ["2019-03-10 02:30:00"],
         ],
     )
     def test_times_are_stored_and_read_unchanged_in_any_zone(self, spark, times):
