@@ -6,20 +6,22 @@ from either end some pickup is near enough. A second query semi-joins the green
 work grows with the rides and not with their pairs, and a late message of either feed still matches.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import seconds_since_year_one
 from curbflow.functions.values import location_id
-from curbflow.sources.filesystem import Location
+from curbflow.sources.filesystem import Location, file_stream
 from curbflow.sources.topics import Topics
 from curbflow.streaming.feeds import FHV, GREEN, parse_rides, recorded_topics
 from curbflow.streaming.job import StreamJob
 
 WITHIN_SECONDS = 300
 
-# The green pickups of one zone and slot are spread over this many tasks.
-LANES = 4
+# The green pickups of one zone and slot are spread over at least this many tasks.
+MIN_LANES = 4
 
 # Spark demands a watermark for a semi-join of streams. This delay keeps it from ever dropping a ride.
 NEVER_LATE = "10000 years"
@@ -58,7 +60,7 @@ def reach_of(pickups: DataFrame, within: int = WITHIN_SECONDS) -> DataFrame:
 
 
 def within_reach(
-    pickups: DataFrame, reach: DataFrame, within: int = WITHIN_SECONDS, lanes: int = LANES
+    pickups: DataFrame, reach: DataFrame, within: int = WITHIN_SECONDS, lanes: int = MIN_LANES
 ) -> DataFrame:
     """The pickups that lie within the reach, each once. Both sides may be streams."""
     second = F.col("second")
@@ -84,13 +86,30 @@ def _slot(second: Column, within: int) -> Column:
     return F.timestamp_seconds(F.floor(second / (2 * within)) + 2)
 
 
+def recorded_lanes(job: StreamJob, asked: int | None = None) -> int:
+    """The number of lanes that the job's first run chose and noted in its folder.
+
+    The reach is copied to every lane. So by default there are twice the root of the shuffle partitions,
+    which weighs those copies against the busiest slot.
+    """
+    note = Location(job.spark, job.path("lanes"))
+    if not note.exists():
+        partitions = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+        note.write(b"%d" % (asked or max(MIN_LANES, 2 * math.isqrt(partitions))))
+    lanes = int(note.read_start(20))
+    if asked not in (None, lanes):
+        raise ValueError(f"the state in {job.folder} has {lanes} lanes, not {asked}")
+    return lanes
+
+
 def run_contested_rides(
-    job: StreamJob, source: Topics, within: int = WITHIN_SECONDS, lanes: int = LANES
+    job: StreamJob, source: Topics, within: int = WITHIN_SECONDS, lanes: int | None = None
 ) -> DataFrame:
     """Append each green pickup to a table as soon as a for-hire pickup near it is known.
 
     ``within`` and ``lanes`` shape the stored state, so other values need a new job folder.
     """
+    lanes = recorded_lanes(job, lanes)
     rivals = located_pickups(source.subscribe(FHV.topic))
     reach_path = job.path("reach")
     Location(job.spark, reach_path).make_folder()
@@ -99,7 +118,7 @@ def run_contested_rides(
         # A replayed batch adds its reach twice, which changes nothing for a semi-join.
         reach_of(batch, within).write.parquet(reach_path, mode="append")
 
-    reach = job.spark.readStream.schema(reach_of(rivals, within).schema).parquet(reach_path)
+    reach = file_stream(job.spark).schema(reach_of(rivals, within).schema).parquet(reach_path)
     greens = located_pickups(source.subscribe(GREEN.topic))
     contested = job.append("contested_rides", within_reach(greens, reach, within, lanes))
     job.run([job.for_each_batch("reach", rivals, add_reach)], [contested])

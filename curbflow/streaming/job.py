@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbflow.session import temporary_settings
@@ -26,13 +27,17 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Output:
-    """One streaming query that is ready to start. ``read`` gives what it has stored so far."""
+    """One streaming query that is ready to start. ``read`` gives what it has stored so far.
+
+    ``after_batches`` is called from the waiting thread whenever the query has finished further batches.
+    """
 
     name: str
     stream: DataFrame
     mode: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame] | None = None
+    after_batches: Callable[[int], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -64,18 +69,27 @@ class StreamJob:
         path = self.path(name)
         writer = rows.writeStream.format("parquet").option("path", path)
         reader = self.spark.read.schema(rows.schema)
-        return Output(name, rows, "append", writer, lambda: reader.parquet(path))
+        written_at, shown_until = F.unix_millis("_metadata.file_modification_time"), int(time.time() * 1000)
+
+        def show_new_files(batch_id: int) -> None:
+            nonlocal shown_until
+            new_rows = reader.parquet(path).where(written_at > shown_until)
+            shown_until = new_rows.agg(F.max(written_at)).first()[0] or shown_until
+            self._show(name, batch_id, new_rows)
+
+        display = show_new_files if self.display_rows else None
+        return Output(name, rows, "append", writer, lambda: reader.parquet(path), display)
 
     def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> Output:
         """Keep an aggregate in a keyed table. A batch writes only the groups that it changes."""
         table = VersionedTable(self.spark, self.path(name), aggregate.schema, keys)
-        writer = aggregate.writeStream.foreachBatch(table.merge)
+        writer = aggregate.writeStream.foreachBatch(self._storing(name, table, table.merge))
         return Output(name, aggregate, "update", writer, table.read)
 
     def snapshot(self, name: str, aggregate: DataFrame) -> Output:
         """Store the whole of a small aggregate after each batch."""
         table = VersionedTable(self.spark, self.path(name), aggregate.schema)
-        writer = aggregate.writeStream.foreachBatch(table.replace)
+        writer = aggregate.writeStream.foreachBatch(self._storing(name, table, table.replace))
         return Output(name, aggregate, "complete", writer, table.read)
 
     def publish(self, name: str, messages: DataFrame, topics: Topics) -> Output:
@@ -98,12 +112,11 @@ class StreamJob:
         if not self.drain:
             stages = ([output for stage in stages for output in stage],)
         for stage in stages:
-            shown = [output for output in stage if self.display_rows and output.read]
             queries = []
             try:
-                for output in [*stage, *map(self._display, shown)]:
+                for output in stage:
                     queries.append(self._start(output))
-                self._wait(queries)
+                self._wait(stage, queries)
             finally:
                 for query in queries:
                     query.stop()
@@ -113,19 +126,20 @@ class StreamJob:
         self.run([output])
         return output.read()
 
-    def _display(self, output: Output) -> Output:
-        """Print batches with untruncated values. Spark's console sink would collect all their rows."""
+    def _storing(
+        self, name: str, table: VersionedTable, store: Callable[[DataFrame, int], None]
+    ) -> Callable[[DataFrame, int], None]:
+        def store_and_show(batch: DataFrame, batch_id: int) -> None:
+            store(batch, batch_id)
+            if self.display_rows:
+                self._show(name, batch_id, table.written_in(batch_id))
 
-        def show(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                print(f"{output.name}, batch {batch_id}: {batch.count()} rows")
-                batch.show(self.display_rows, truncate=False)
-            finally:
-                batch.unpersist()
+        return store_and_show
 
-        writer = output.stream.writeStream.foreachBatch(show)
-        return Output(f"{output.name}_display", output.stream, output.mode, writer)
+    def _show(self, name: str, batch_id: int, stored: DataFrame) -> None:
+        """Print stored rows with untruncated values. Spark's console sink would collect them all."""
+        print(f"{name}, batch {batch_id}: {stored.count()} rows")
+        stored.show(self.display_rows, truncate=False)
 
     def _start(self, output: Output) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
@@ -133,9 +147,19 @@ class StreamJob:
         with temporary_settings(self.spark, _missing_settings(self.spark)):
             return writer.start(checkpointLocation=self.path(f"checkpoints/{output.name}"))
 
-    def _wait(self, queries: list[StreamingQuery]) -> None:
-        enough = all if self.drain else any
-        while not enough([_has_ended(query) for query in queries]):
+    def _wait(self, outputs: Sequence[Output], queries: list[StreamingQuery]) -> None:
+        enough, handled = all if self.drain else any, {}
+        while True:
+            is_over = enough([_has_ended(query) for query in queries])
+            for output, query in zip(outputs, queries):
+                progress = output.after_batches and query.lastProgress
+                # An idle query reports the number of the batch that it hasn't begun.
+                last = progress and progress.batchId - ("addBatch" not in progress.durationMs)
+                if progress and last > handled.get(output.name, -1):
+                    handled[output.name] = last
+                    output.after_batches(last)
+            if is_over:
+                return
             time.sleep(POLL_SECONDS)
 
 
