@@ -15,11 +15,13 @@ from pyspark.errors import StreamingQueryException
 from curbflow.functions.wire import message_text
 from curbflow.session import temporary_settings
 from curbflow.sources.dataset import read_table, table_path
-from curbflow.sources.topics import TopicFolder
+from curbflow.sources.topics import RenamedTopics, TopicFolder
 from curbflow.sources.versioned import VersionedTable
 from curbflow.streaming import (
     bases,
     bases_sql,
+    chain,
+    chain_sql,
     cleaning,
     cleaning_sql,
     contested,
@@ -36,7 +38,7 @@ from curbflow.streaming import (
 )
 from curbflow.streaming.feeds import FEED_TOPICS, FHV, GREEN, MESSAGE_ID
 from curbflow.streaming.job import Output, StreamJob
-from tests.helpers import archived_files, assert_matches_sql, assert_rows, at, write_files
+from tests.helpers import archived_files, assert_matches_sql, assert_rows, at, lines_frame, write_files
 
 
 def clean_values(job, source):
@@ -45,7 +47,13 @@ def clean_values(job, source):
     return clean.select("topic", message_text(clean.msg_value).alias("value_text")).replace(origins)
 
 
+def chained_counts(job, source):
+    counts = chain.run_chain(job, source, names=chain.TopicNames(green_clean="g", fhv_clean="f", rides_clean="r"))
+    return chain.reconcile_counts(counts, chain.own_topics(job, "merged").read("r"))
+
+
 JOBS = {
+    chained_counts: chain_sql.DISTINCT_RIDES_BY_PICKUP,
     feeds.run_tail: feeds_sql.TOPIC_TAIL,
     rides.run_popularity: rides_sql.PICKUP_POPULARITY,
     rides.run_fan_out: rides_sql.STREAM_FAN_OUT,
@@ -79,7 +87,7 @@ def forget_last_commits(job):
 
 
 def run_with_a_stop(run, job, source, data_dir):
-    """Two batches, a stop before the second is committed, and a restart that also finds a third."""
+    """Two batches, a stop before the second is committed, and a restart that finds a back-dated third."""
     messages = pq.read_table(table_path(data_dir, "topic_message"))
     parts = [messages.take(list(range(start, len(messages), 3))) for start in range(3)]
     for number in (0, 1):
@@ -87,6 +95,7 @@ def run_with_a_stop(run, job, source, data_dir):
     run(job, source)
     forget_last_commits(job)
     pq.write_table(parts[2], f"{source.path}/2.parquet")
+    os.utime(f"{source.path}/2.parquet", (1_000_000, 1_000_000))
     return run(job, source)
 
 
@@ -185,10 +194,50 @@ def test_landed_files_load_once_whatever_their_date(job, database, awkward_city,
     assert_matches_sql(summary, landing_sql.STREAM_MONTHLY_FILE_INGEST, awkward_city)
 
 
-def test_the_display_shows_values_whole(spark, source, tmp_path, capsys):
-    send(source, FHV.topic, "B" * 500)
-    feeds.run_parser(StreamJob(spark, str(tmp_path / "job"), drain=True, display_rows=5), source, FHV)
-    assert "B" * 500 in capsys.readouterr().out
+def test_a_file_may_land_in_parts_and_its_malformed_lines_are_stored(spark, job, database, tmp_path):
+    name, archive, table = "yellow_tripdata_2019-01.csv.gz", str(tmp_path / "lines.parquet"), f"{database}.landed"
+    lines = lines_frame(spark, {name: ["extra,VendorID", ",1", ",2", 'bad"'], f"orphan/{name}": ["h", "3"]})
+    for part in ("byte_pos < 18", "byte_pos >= 18"):
+        lines.where(f"file_path = '{name}' AND {part}").write.parquet(archive, mode="append")
+        trips = landing.run_file_ingest(job, archive, table)
+        forget_last_commits(job)
+    assert_rows(trips.select("vendorid"), [(1,), (2,)])
+    assert_rows(spark.table(f"{table}_malformed").select(*lines.columns), [(name, 21, 'bad"')])
+
+    lines.where("raw_line = '3'").write.parquet(archive, mode="append")
+    with pytest.raises(StreamingQueryException, match="without the header of orphan/"):
+        landing.run_file_ingest(job, archive, table)
+
+
+def test_written_messages_keep_their_places_and_can_be_followed_by_name(spark, job, source):
+    send(source, "cars", "B1, , , 7, 8", "B1, , , 7, 8")
+    send(source, "cars", "B2, , , 9")
+    renamed, followed = RenamedTopics(source, {FHV.topic: "cars"}), []
+    for name in ("first", "second"):
+        folder = TopicFolder(spark, job.path(name))
+        rides.run_merge(StreamJob.replay(spark), renamed, RenamedTopics(folder, {"rides": "all"}))
+        followed.append(sorted(feeds.run_tail(StreamJob.replay(spark), folder, ("all",)).collect()))
+    assert followed[0] == followed[1]
+    assert sorted(row.value_text for row in followed[0]) == ["7, 8", "7, 8", "9, "]
+    assert len({row[:3] for row in followed[0] if None not in row}) == 3
+
+
+def test_lanes_follow_the_partitions_of_the_first_run(spark, job):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        assert contested.recorded_lanes(job) == 200
+    assert contested.recorded_lanes(job) == 200
+    with pytest.raises(ValueError, match="has 200 lanes"):
+        contested.recorded_lanes(job, 4)
+
+
+@pytest.mark.parametrize("run", [feeds.run_tail, bases.run_base_status], ids=lambda run: run.__name__)
+def test_the_display_shows_values_whole_and_once_without_a_second_query(spark, source, tmp_path, capsys, run):
+    for base in "AB":
+        send(source, FHV.topic, f"{base * 500}, 2019-01-15 10:00:00")
+    run(StreamJob(spark, str(tmp_path / "job"), drain=True, display_rows=5), source)
+    printed = capsys.readouterr().out
+    assert printed.count("A" * 500) == printed.count("B" * 500) == 1
+    assert len(list(tmp_path.glob("job/checkpoints/*"))) == 1
 
 
 def test_a_live_job_follows_its_input_and_returns_when_any_query_ends(spark, source, tmp_path):
