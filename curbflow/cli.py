@@ -6,21 +6,25 @@ import signal
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from urllib.parse import parse_qsl
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.functions.months import FIRST_MONTH, checked_month
-from curbflow.plans import files, for_hire, monthly, questions, warehouse
+from curbflow.operators.constraints import MALFORMED
+from curbflow.operators.inference import MAX_TABLE_COLUMNS
+from curbflow.plans import files, for_hire, monthly, questions, transfers, warehouse
 from curbflow.plans.daily_totals import DailyTotals
 from curbflow.ready_made import ready_made_runs
 from curbflow.session import build_session
 from curbflow.sources.database import Database
-from curbflow.sources.lines import archive_lines, read_lines
-from curbflow.sources.topics import KafkaTopics, TopicFolder, Topics
-from curbflow.streaming import bases, cleaning, contested, feeds, landing, publishing, rides, windows
+from curbflow.sources.lines import NoFilesError, archive_lines, read_lines
+from curbflow.sources.topics import KafkaTopics, RenamedTopics, TopicFolder, Topics
+from curbflow.streaming import bases, chain, cleaning, contested, feeds, landing, publishing, rides, windows
 from curbflow.streaming.job import TRIGGER_INTERVAL, StreamJob
 
 KAFKA_PREFIX = "kafka://"
@@ -64,6 +68,8 @@ POSITIONALS = {
     "month": {"type": checked_month, "help": "YYYY-MM"},
     "table": {"help": "a table name, with or without its database"},
     "statement": {},
+    "url": {"help": f"a JDBC URL; the password is taken from {PASSWORD_VARIABLE}"},
+    "files": {"nargs": "+", "help": "CSV files of any name, plain or gzipped, or folders of them"},
     "topics": {"help": f"{KAFKA_PREFIX}HOST:PORT[?OPTION=VALUE&...] or a topic folder"},
     "folder": {"help": "where the job keeps its results and its progress"},
     "job": {"choices": [*TOPIC_WRITING_JOBS, *STREAM_JOBS]},
@@ -94,11 +100,12 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one month of the yellow table with its files, and list their malformed records."""
-    return monthly.load_month(spark, args.source, args.table, args.month).malformed
+    found = monthly.load_months(spark, args.source, args.table, [args.month], store_malformed=True)
+    return found[args.month].malformed
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Load every yellow month that is due and not yet loaded."""
+    """Load every yellow month that is due and not yet loaded. Malformed lines go to TABLE_malformed."""
     monthly.backfill(spark, args.source, args.table, args.now or datetime.now(), args.start)
 
 
@@ -114,24 +121,42 @@ def daily_totals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def rebuild_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recreate a table from any CSV files with inferred types, and list their malformed records."""
-    return monthly.rebuild_table(read_lines(spark, args.source), args.table).malformed
+    return monthly.rebuild_table(read_lines(spark, args.source), args.table, args.max_columns).malformed
 
 
 def load_for_hire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the for-hire table with the records of its files, and list the malformed ones."""
-    return for_hire.load_fhv_trips(spark, args.source, args.table).malformed
+    return for_hire.load_fhv_trips(spark, args.source, args.table, args.allow_empty).malformed
 
 
 def load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table of a SQL database with one yellow month, and list its malformed records."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
-    intake = monthly.load_database_table(spark, args.source, database, args.month, args.table, args.index)
-    return intake.malformed
+    return monthly.load_database_table(
+        spark, args.source, _database(args), args.month, args.table, args.index, args.allow_empty
+    ).malformed
+
+
+def to_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table of a SQL database with any CSV files, and list their malformed records."""
+    options = args.allow_empty, args.max_columns
+    return transfers.load_files(spark, args.files, _database(args), args.table, *options).malformed
+
+
+def append_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append CSV files to a table of a SQL database, and list refused files and malformed records."""
+    refused, intake = transfers.append_files(spark, args.files, _database(args), args.table)
+    return refused.unionByName(intake.malformed.withColumn("fault", F.lit(MALFORMED)), allowMissingColumns=True)
+
+
+def from_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the monthly tables of a SQL database into the yellow table, and list each month's rows."""
+    copied = transfers.copy_months(spark, _database(args), args.table, args.prefix)
+    return spark.createDataFrame(list(copied.items()), "source_month string, rows long")
 
 
 def describe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the columns and inferred types of CSV files."""
-    return files.describe_files(read_lines(spark, args.source), args.sample).orderBy("file_path", "column_no")
+    return files.describe_source(spark, args.source, args.sample).orderBy("file_path", "column_no")
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -146,10 +171,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job over the live feeds."""
-    job, source = _stream_job(spark, args), _topics(spark, args.topics)
+    job, source = _stream_job(spark, args), _topics(spark, args.topics, args.rename)
     if args.job in TOPIC_WRITING_JOBS:
-        return TOPIC_WRITING_JOBS[args.job](job, source, args.to and _topics(spark, args.to))
-    return STREAM_JOBS[args.job](job, source)
+        return TOPIC_WRITING_JOBS[args.job](job, source, args.to and _topics(spark, args.to, args.rename))
+    options = {"tail": {"topics": tuple(args.follow)}, "contested": {"lanes": args.lanes}}
+    return STREAM_JOBS[args.job](job, source, **options.get(args.job, {}))
+
+
+def count_clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drop resent rides, merge the clean topics, and keep a count of rides per pickup id."""
+    names = chain.TopicNames(*(getattr(args, name.name) for name in fields(chain.TopicNames)))
+    target = args.to and _topics(spark, args.to)
+    return chain.run_chain(_stream_job(spark, args), _topics(spark, args.topics), target, names)
 
 
 def count_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,15 +257,23 @@ def _add_load_commands(command: Callable[..., ArgumentParser]) -> None:
     totalling.add_argument("--month", type=checked_month, help="the month that was loaded")
     for added in (command(load_month, "source", "month", tables=True), catching_up, totalling):
         added.add_argument("--table", default="yellow_trip")
-    command(rebuild_table, "source", "table", tables=True)
-    command(load_for_hire, "source", tables=True).add_argument("--table", default="fhv_trip")
+    rebuilding = command(rebuild_table, "source", "table", tables=True)
+    hiring = command(load_for_hire, "source", tables=True)
+    hiring.add_argument("--table", default="fhv_trip")
 
-    exporting = command(load_database, "source", "month")
-    exporting.add_argument("url", help=f"a JDBC URL; the password is taken from {PASSWORD_VARIABLE}")
-    exporting.add_argument("--user")
+    exporting = command(load_database, "source", "month", "url")
     exporting.add_argument("--table", help="default: yellow_taxi_YYYY_MM")
     exporting.add_argument("--index", action="store_true", help="add each record's position in its file")
-    exporting.add_argument("--connections", type=int, default=Database.connections)
+    inferring = command(to_database, "url", "table", "files")
+    copying = command(from_database, "url", "table", tables=True)
+    copying.add_argument("--prefix", default=transfers.MONTHLY_TABLE_PREFIX)
+    for added in (exporting, inferring, command(append_database, "url", "table", "files"), copying):
+        added.add_argument("--user")
+        added.add_argument("--connections", type=int, default=Database.connections)
+    for added in (hiring, exporting, inferring):
+        added.add_argument("--allow-empty", action="store_true", help="without files, empty the table")
+    for added in (rebuilding, inferring):
+        added.add_argument("--max-columns", type=int, default=MAX_TABLE_COLUMNS, help="fail on more names")
 
 
 def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
@@ -243,12 +284,19 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
 
     streaming = command(stream, "job", "topics", "folder")
     streaming.add_argument("--to", help="where a job that writes topics puts them; default: its folder")
+    streaming.add_argument("--rename", type=_pair, action="append", metavar="TOPIC=NAME", help="use NAME instead")
+    streaming.add_argument("--follow", nargs="+", default=feeds.FEED_TOPICS, help="the topics for tail")
+    streaming.add_argument("--lanes", type=int, help="for contested, the tasks that share a busy zone")
+    chaining = command(count_clean, "topics", "folder")
+    chaining.add_argument("--to", help="a broker for the written topics; default: the job's folder")
+    for name in fields(chain.TopicNames):
+        chaining.add_argument(f"--{name.name.replace('_', '-')}", default=name.default, metavar="TOPIC")
     ranking = command(top_zones, "topics", "folder", tables=True)
     ranking.add_argument("--zone-table", default=warehouse.Warehouse.zones)
     ranking.add_argument("--top", type=int, default=questions.TOP_COUNT)
     watching = command(watch, "source", "table", "folder", tables=True)
     watching.add_argument("--start", type=checked_month, default=FIRST_MONTH)
-    for added in (streaming, ranking, watching, command(count_files, "sources", "folder")):
+    for added in (streaming, chaining, ranking, watching, command(count_files, "sources", "folder")):
         added.add_argument("--interval", default=TRIGGER_INTERVAL, help="the time between batches")
         mode = added.add_mutually_exclusive_group()
         mode.add_argument("--drain", action="store_true", help="end once the input is used up")
@@ -264,7 +312,13 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     return StreamJob(spark, args.folder, args.interval, args.drain, args.display, args.peek)
 
 
-def _topics(spark: SparkSession, address: str) -> Topics:
+def _database(args: Namespace) -> Database:
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
+
+
+def _topics(spark: SparkSession, address: str, renamed: Sequence[tuple[str, str]] | None = None) -> Topics:
+    if renamed:
+        return RenamedTopics(_topics(spark, address), dict(renamed))
     if address.startswith(KAFKA_PREFIX):
         servers, _, options = address.removeprefix(KAFKA_PREFIX).partition("?")
         return KafkaTopics(spark, servers, dict(parse_qsl(options)))
@@ -293,5 +347,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _deliver(args.action(build_session({**args.settings, **dict(args.conf)}), args), args)
     except AnalysisException as error:
         sys.exit(f"curbflow: {error.getMessage()}")
+    except NoFilesError as error:
+        sys.exit(f"curbflow: {error}")
     except KeyboardInterrupt:
         sys.exit(128 + signal.SIGINT)

@@ -58,6 +58,10 @@ def test_the_monthly_commands(spark, result_of, database, tmp_path):
     embedded = embedded_database(spark)
     result_of("load-database", source, "2019-02", embedded.url)
     assert embedded.count_rows(spark, "yellow_taxi_2019_02") == 1
+    assert result_of("append-database", embedded.url, "yellow_taxi_2019_02", source).isEmpty()
+    assert_rows(result_of("from-database", embedded.url, f"{database}.copied"), [("2019-02", 3)])
+    result_of("to-database", embedded.url, "anything", source)
+    assert embedded.count_rows(spark, "anything") == 2
 
 
 def test_the_file_commands(spark, result_of, database, tmp_path):
@@ -79,6 +83,10 @@ def test_the_feed_commands(spark, result_of, database, tmp_path):
     main(["publish", f"fhv_tripdata={fhv}", "--to", topics, "--no-keys"])
     assert_rows(spark.read.parquet(topics).select("msg_key"), [(b"1",), (b"B1",), (None,)])
     assert_rows(result_of("stream", "popularity", topics, tmp_path / "count", "--peek"), [("1", 2)])
+    counted = result_of("count-clean", topics, tmp_path / "chain", "--drain", "--rides-clean", "all")
+    assert_rows(counted, [("1", 2)])
+    followed = result_of("stream", "tail", tmp_path / "chain/merged", tmp_path / "tail", "--drain", "--follow", "all")
+    assert_rows(followed.select("value_text"), [("1, 2",)] * 2)
     assert result_of("stream", "parse-green", topics, tmp_path / "parse", "--drain").first().tip_amount == 3
 
     spark.sql(f"CREATE TABLE {database}.zones AS SELECT 1 AS location_id, '' AS borough, 'Park' AS zone")
