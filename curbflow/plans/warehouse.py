@@ -64,9 +64,14 @@ class Warehouse:
 
     @property
     def quarantine(self) -> str:
-        """The bad records of trip files, each with its raw line and its fault."""
+        """A view of the bad records that each trip file had when it was last tried: raw line and fault."""
         return f"{self.trips}_quarantine"
 
+    @property
+    def quarantine_log(self) -> str:
+        """The bad records that every load found."""
+        return f"{self.trips}_quarantine_log"
+
     @property
     def trip_files(self) -> str:
         """The outcome of every trip file in every load."""
@@ -163,8 +168,12 @@ def load_trips(
     number and overwrites what this one left in the other two tables.
     """
     ensure_load_table(spark, warehouse.trips, STORED_TRIP)
-    ensure_load_table(spark, warehouse.quarantine, QUARANTINED_LINE)
+    ensure_load_table(spark, warehouse.quarantine_log, QUARANTINED_LINE)
     ensure_load_table(spark, warehouse.trip_files, FILE_OUTCOME)
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS {warehouse.quarantine} AS SELECT * FROM {warehouse.quarantine_log}
+        WHERE (file_path, {LOAD_ID}) IN (SELECT file_path, max({LOAD_ID}) FROM {warehouse.trip_files} GROUP BY 1)
+    """)
 
     load_id = last_load_id(spark, warehouse.trips) + 1
     loaded = materialize(loaded_trip_files(spark, warehouse)) if load_id > 1 else None
@@ -172,7 +181,7 @@ def load_trips(
 
     typed = check_records(lines, GREEN_TRIP)
     checked = typed if zones is None else _with_zone_faults(typed, zones)
-    bad = write_load(checked.where(F.col("fault").isNotNull()), warehouse.quarantine, load_id)
+    bad = write_load(checked.where(F.col("fault").isNotNull()), warehouse.quarantine_log, load_id)
 
     refusals = empty_frame(spark, FILE_OUTCOME) if keep_good_records else first_faults(bad)
     files = lines.where(is_header()).select("file_path")
@@ -205,7 +214,7 @@ def summarise_trip_files(spark: SparkSession, warehouse: Warehouse) -> DataFrame
         .agg(F.count("*").alias("loaded_rows"), exact_sum("total_amount").alias("loaded_amount"))
     )
     quarantined = (
-        spark.table(warehouse.quarantine)
+        spark.table(warehouse.quarantine_log)
         .groupBy(*file_in_load)
         .agg(*(F.count_if(F.col("fault") == fault).alias(f"{fault}_rows") for fault in TRIP_FAULTS))
     )

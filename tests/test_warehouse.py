@@ -141,6 +141,15 @@ def test_a_rerun_doubles_neither_trips_nor_quarantine(spark, warehouse, tmp_path
     assert_rows(jobs.summarise_trip_files(spark, warehouse).drop("file_path"), [(1, 1, 1, 1, 1, 9.5)])
 
 
+def test_a_refused_file_shows_its_bad_records_once_and_none_when_mended(spark, warehouse, tmp_path):
+    source = write_files(tmp_path, {"a.csv": [*trip_file(1), "1,2"]})
+    for _ in range(2):
+        jobs.load_trips(spark, source, None, warehouse)
+        assert_rows(spark.table(warehouse.quarantine).select("raw_line", "fault"), [("1,2", "field_count")])
+    jobs.load_trips(spark, write_files(tmp_path, {"a.csv": trip_file(1)}), None, warehouse)
+    assert spark.table(warehouse.quarantine).isEmpty()
+
+
 def test_merging_the_same_edition_again_changes_nothing(spark, warehouse, tmp_path):
     jobs.load_zones(spark, write_files(tmp_path / "old", {"a.csv": zone_file(1, 2)}), warehouse)
     files = {"a.csv": ["h", "2,early,,", "3,new,,", "x,,,"], "b.csv": ["h", '02,,"",']}
