@@ -65,18 +65,19 @@ def score_trips(trips: DataFrame, zones: DataFrame, norms: DataFrame) -> DataFra
     score is the length of the three together. Below 3 is ordinary, and above 6 is worth a look.
     """
     scored = _described(trips, zones)
-    norms = broadcast_if_small(norms)
+    lookup = broadcast_if_small(norms)
     deviations = {}
     for aspect in _aspects():
         name = deviations[aspect.name] = f"{aspect.name}_deviation"
         scored = scored.withColumn(name, F.lit(None))
-        for group_id in aspect.group_ids():
+        for keys, group_id in zip(aspect.peer_groups, aspect.group_ids()):
+            if keys:
+                scored = scored.join(lookup, group_id == F.col("group_id"), "left")
+            else:
+                overall = norms.where(F.col("group_id") == group_id)
+                scored = scored.withColumns({part: overall.select(part).scalar() for part in ("usual", "spread")})
             deviation = (aspect.value - F.col("usual")) / F.col("spread")
-            scored = (
-                scored.join(norms, group_id == F.col("group_id"), "left")
-                .withColumn(name, F.coalesce(name, deviation))
-                .drop(*norms.columns)
-            )
+            scored = scored.withColumn(name, F.coalesce(name, deviation)).drop(*norms.columns)
     sizes = {aspect: F.coalesce(F.abs(name), F.lit(0.0)) for aspect, name in deviations.items()}
     score = F.sqrt(sum(size * size for size in sizes.values()))
     oddest = F.greatest(

@@ -6,8 +6,8 @@ Each pass is stored in the shared folder, so plans stay short and a lost executo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.joins import broadcast_if_small
-from curbflow.sources.scratch import materialize
+from curbflow.operators.joins import broadcast_if_small, look_up, salted_join
+from curbflow.sources.scratch import materialize, temporary_folder
 
 PATH_STEPS_PER_PASS = 6
 
@@ -21,13 +21,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def relabel(frame: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
     """Replace the nodes in the named columns by their labels, given as two columns: node, label."""
-    mapping = labels.toDF("labelled_node", "new_label")
     for name in names:
-        frame = (
-            frame.join(mapping, F.col(name) == F.col("labelled_node"), "left")
-            .withColumn(name, F.coalesce("new_label", name))
-            .drop(*mapping.columns)
-        )
+        labelled = look_up(frame, labels.toDF(name, "new_label"), [name], F.struct(*frame.columns), "left")
+        frame = labelled.withColumn(name, F.coalesce("new_label", name)).drop("new_label")
     return frame
 
 
@@ -37,32 +33,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     A link with one null end only names a node. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): each node joins whichever of itself and its neighbours hashes lowest, and the groups
     become the nodes of the next pass. The graph shrinks by a constant factor each time, so even a long
-    chain takes a logarithmic number of passes, and no node's neighbours are ever collected.
+    chain takes a logarithmic number of passes, and no node's neighbours are ever collected. Joins on a
+    hub or on a giant component are salted.
     """
-    links = materialize(links)
+    with temporary_folder(links.sparkSession) as passes:
+        roots = materialize(_contract(links, passes))
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(roots, components, ["leader"], "node").drop("leader")
+
+
+def _contract(links: DataFrame, folder: str) -> DataFrame:
+    """Every ``node`` with the ``leader`` that its whole component ends up under."""
+    links = materialize(links, folder)
     edges = links.where(F.col("src") != F.col("dst"))
     contractions = []
     while not edges.isEmpty():
         lowest = F.least(*(_hash_order(end, len(contractions)) for end in ("src", "dst")))
-        leaders = materialize(
-            both_directions(edges).groupBy("src").agg(F.min(lowest)["node"].alias("leader"))
-        )
-        contractions.append(leaders)
-        remaining = relabel(edges, leaders, "src", "dst").where(F.col("src") != F.col("dst"))
-        edges = materialize(remaining.distinct())
+        leaders = both_directions(edges).groupBy("src").agg(F.min(lowest)["node"].alias("leader"))
+        contractions.append(materialize(leaders, folder))
+        remaining = relabel(edges, contractions[-1], "src", "dst").where(F.col("src") != F.col("dst"))
+        edges = materialize(remaining.distinct(), folder)
 
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).dropna().distinct()
-    roots = nodes.withColumn("leader", F.col("node"))
-    if contractions:
-        # From the last and smallest contraction back, so that each is joined only once.
-        final_leaders = contractions.pop()
-        for leaders in reversed(contractions):
-            final_leaders = relabel(leaders, final_leaders, "leader")
-        roots = materialize(relabel(roots, final_leaders, "leader"))
-    components = roots.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return roots.join(components, "leader").drop("leader")
+    # From the last and smallest contraction back, so that each is joined only once.
+    *earlier, roots = [nodes.withColumn("leader", F.col("node")), *contractions]
+    for leaders in reversed(earlier):
+        roots = materialize(relabel(leaders, roots, "leader"), folder)
+    return roots
 
 
 def _hash_order(node: str, seed: int) -> Column:

@@ -43,9 +43,10 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow trips, stored as a table that takes its schema from them."""
-    table = f"{new_database(spark)}.yellow_trip"
-    replace_table(read_table(spark, data_dir, "yellow_trip"), table)
+    """The yellow trips, stored over a table that had other rows and other columns."""
+    table = f"{new_database(spark)}.latest"
+    for name in ("taxi_zone", "yellow_trip"):
+        replace_table(read_table(spark, data_dir, name), table)
     return spark.table(table)
 
 

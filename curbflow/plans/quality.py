@@ -44,8 +44,14 @@ def at_face_value(frame: DataFrame) -> DataFrame:
 
 
 def find_duplicates(trips: DataFrame) -> DataFrame:
-    """Rides with several rows: how many ``copies``, and in how many different ``versions``."""
-    versions = at_face_value(trips).groupBy(*trips.columns).count()
+    """Rides with several rows: how many ``copies``, and in how many different ``versions``.
+
+    Beside a ride's identity only a 64-bit hash of its other columns is shuffled. It has to tell apart no
+    more than the versions of one ride. A hash skips nulls, so where they are is hashed as well.
+    """
+    details = [name for name in trips.columns if name not in RIDE_IDENTITY]
+    version = F.xxhash64(*details, *map(F.isnull, details))
+    versions = at_face_value(trips).groupBy(*RIDE_IDENTITY, version).count()
     rides = versions.groupBy(*RIDE_IDENTITY).agg(
         F.sum("count").alias("copies"), F.count("*").alias("versions")
     )

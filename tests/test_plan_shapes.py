@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbflow.models import anomalies
 from curbflow.operators.constraints import check_records
-from curbflow.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from curbflow.operators.graphs import connected_components
+from curbflow.operators.joins import BROADCAST_LIMIT_SETTING, BROADCAST_ROWS_SETTING, broadcast_if_small, is_small
 from curbflow.plans import files, fleets, for_hire, monthly, quality, questions, reports
 from curbflow.schemas import GREEN_TRIP
 from curbflow.session import temporary_settings
 from curbflow.sources.dataset import read_table, read_tables, table_path
+from curbflow.sources.scratch import materialize
 from curbflow.streaming import cleaning, feeds, publishing
 from tests.helpers import plan_of
 
@@ -26,6 +30,7 @@ LAZY_RUNS = [
     fleets.peak_concurrent_trips,
     for_hire.shared_ride_overlaps,
     for_hire.base_monthly_ranking,
+    anomalies.trip_anomaly_scores,
 ]
 
 
@@ -93,5 +98,32 @@ def test_the_code_generated_for_parsing_is_small_enough_for_the_jvm_to_compile(s
 
 
 def test_the_top_of_each_file_is_chosen_before_the_shuffle(spark, city):
-    for run in (files.csv_sample_schema, publishing.head_per_source):
-        assert re.search(r"WindowGroupLimit .* Partial", plan_of(run(spark, city)))
+    smoke_run = publishing.lines_to_publish(spark, publishing.feed_sources(spark, city), limit=5)
+    for rows in (files.csv_sample_schema(spark, city), smoke_run):
+        assert re.search(r"WindowGroupLimit .* Partial", plan_of(rows))
+
+
+def test_duplicates_shuffle_only_a_rides_identity_and_one_hash(spark, city):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(quality.duplicate_trips(spark, city)))
+    assert sorted(len(names.split(", ")) for names in keys) == [5, 6]
+
+
+def test_a_giant_network_is_spread_over_all_tasks(spark):
+    links = spark.range(1, 30_000).selectExpr("id AS src", "if(id < 20000, 0, id) AS dst")
+    unaided = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    components = connected_components(links)
+    with temporary_settings(spark, unaided):
+        rows = components.select("component", "size", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in rows) == {(0, 20_000): 20_000} | {(n, 1): 1 for n in range(20_000, 30_000)}
+    assert max(Counter(row.task for row in rows).values()) < 2 * len(rows) / 8
+
+
+def test_a_lookup_of_few_bytes_but_many_rows_is_not_broadcast(spark):
+    lookup = materialize(spark.range(2000))
+    for most_rows, fits in (("2000", True), ("1999", False)):
+        with temporary_settings(spark, {BROADCAST_ROWS_SETTING: most_rows}):
+            assert is_small(lookup) == fits
