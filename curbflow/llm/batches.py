@@ -35,10 +35,8 @@ def ship_library(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
         target = Location(spark, f"{new_folder(spark)}/curbflow-library.zip")
-        stream = target.file_system.create(target.path)
-        stream.write(content.getvalue())
-        stream.close()
-        spark.sparkContext.addPyFile(target.file_system.makeQualified(target.path).toUri().toString())
+        target.write(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri())
     _supplied.add(spark.sparkContext)
 
 

@@ -28,6 +28,9 @@ CHUNK_BYTES = 128
 CHUNK_STEP = CHUNK_BYTES - FILTER_BYTES + STRIDE
 CHUNKS_AT_ONCE = 64
 
+# Labels are taken to be wrong this often. It keeps the network from growing sure on what it already knows.
+LABEL_NOISE = 0.005
+
 _ECHO, _PADDING = 256, 512
 _WINDOWS = CHUNK_STEP // STRIDE
 
@@ -79,7 +82,7 @@ class ByteNetwork:
     def untrained(cls, base_rate: float, rng: np.random.Generator) -> "ByteNetwork":
         """Random filters behind an output that gives every text ``base_rate``."""
         inputs = FILTER_BYTES * EMBEDDING_SIZE
-        embeddings = rng.normal(0, 0.3, (_PADDING + 1, EMBEDDING_SIZE))
+        embeddings = rng.normal(0, 0.1, (_PADDING + 1, EMBEDDING_SIZE))
         embeddings[_ECHO:_PADDING, 0] += 1
         filters = rng.normal(0, inputs**-0.5, (inputs, FILTERS))
         parts = embeddings, filters, np.zeros(FILTERS), np.zeros(FILTERS), np.log([base_rate / (1 - base_rate)])
@@ -152,20 +155,28 @@ def _blocks(chunks: Chunks) -> list[slice]:
 
 
 def fit(
-    texts: pa.Array, labels: np.ndarray, steps: int, batch_size: int = 16, rate: float = 0.02, seed: int = 0
+    texts: pa.Array, labels: np.ndarray, steps: int, batch_size: int = 16, rate: float = 0.01, seed: int = 0
 ) -> ByteNetwork:
-    """Train by Adam, with a rate that falls to zero, on whole texts and labels from 0 to 1."""
-    rng = np.random.default_rng(seed)
-    network = ByteNetwork.untrained((labels.sum() + 1) / (len(labels) + 2), rng)
-    if len(np.unique(labels)) < 2:
-        return network
+    """Train by Adam, with a rate that falls to zero, on whole texts and labels from 0 to 1.
+
+    Batches hold both classes equally, so that the rarer one is learnt as well, and a score isn't swayed
+    by how the labels happened to be mixed. With one class or none there is nothing to learn: every text
+    then scores the labels' smoothed mean.
+    """
+    rng, is_good = np.random.default_rng(seed), labels >= 0.5
+    if is_good.all() or not is_good.any():
+        return ByteNetwork.untrained((labels.sum() + 1) / (len(labels) + 2), rng)
+
+    network = ByteNetwork.untrained(0.5, rng)
+    classes = (rng.permutation(np.flatnonzero(chosen)) for chosen in (is_good, ~is_good))
+    batches = np.hstack([np.resize(members, (steps, batch_size // 2)) for members in classes])
+    targets = labels.clip(LABEL_NOISE, 1 - LABEL_NOISE)
     means, squares = ([np.zeros_like(weight) for weight in network.weights] for _ in range(2))
-    epochs = [rng.permutation(len(labels)) for _ in range(steps * batch_size // len(labels) + 1)]
-    for step, batch in enumerate(np.resize(np.concatenate(epochs), (steps, batch_size)), 1):
-        pace = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        gradients = network.gradients(texts.take(batch), labels[batch])
+    for step, batch in enumerate(batches, 1):
+        pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        gradients = network.gradients(texts.take(batch), targets[batch])
         for weight, mean, square, gradient in zip(network.weights, means, squares, gradients):
             mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
+            square += 0.01 * (gradient**2 - square)
             weight -= pace * mean / (np.sqrt(square) + 1e-8)
     return network

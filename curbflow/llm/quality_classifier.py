@@ -50,7 +50,7 @@ def training_sample(
 def train_classifier(sample: DataFrame, steps: int = TRAINING_STEPS, seed: int = 0) -> ByteNetwork:
     """Fit a network to a :func:`training_sample`, in one task. Only the weights leave that task.
 
-    Unless two labels differ, every text scores their smoothed mean, which is 0.5 if there are none.
+    Unless both classes occur, every text scores the labels' smoothed mean, which is 0.5 without any.
     """
 
     def train(batches: Batches) -> Batches:
