@@ -80,8 +80,8 @@ def archived_files(data_dir, table):
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over a dataset."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

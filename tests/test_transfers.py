@@ -32,7 +32,8 @@ def test_named_files_load_with_inferred_types_and_take_appends_that_fit(spark, d
 
 
 def test_a_path_without_files_or_a_failed_write_leaves_the_table_as_it_was(spark, derby, tmp_path):
-    derby._execute(spark, "CREATE TABLE coded (id INT PRIMARY KEY, code VARCHAR(2))", "INSERT INTO coded VALUES (1, 'a')")
+    derby._execute(spark, "CREATE TABLE coded (id INT PRIMARY KEY, code VARCHAR(2))")
+    derby._execute(spark, "INSERT INTO coded VALUES (1, 'a')")
     for source, error in ((tmp_path, NoFilesError), (tmp_path / "mistyped.csv", AnalysisException)):
         with pytest.raises(error):
             transfers.load_files(spark, [str(source)], derby, "coded")
