@@ -55,7 +55,9 @@ def test_all_pages_make_the_round_trip(spark, city):
     assert_rows(warc.archive_round_trip(spark, city), expected_pages(read_table(spark, city, "pages").collect()))
 
 
-@pytest.mark.parametrize(("rows", "level"), [(ODD_PAGES, 1), (ODD_PAGES, None), ([], 1)], ids=["gzip", "plain", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "level"), [(ODD_PAGES, 1), (ODD_PAGES, None), ([], 1)], ids=["gzip", "plain", "empty"]
+)
 def test_odd_pages_make_the_round_trip(spark, tmp_path, rows, level):
     folder = str(tmp_path / "crawl é 100%")
     with temporary_settings(spark, {} if level else {BROADCAST_LIMIT_SETTING: "0"}):
