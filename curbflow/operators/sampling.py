@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.joins import broadcast_if_small
@@ -13,47 +13,81 @@ BLOCK_ROWS = 100_000
 HASH_RANGE = 2.0**64
 WIDE = "decimal(19,0)"
 
+# A stratum's rows are dealt to buckets by the lowest bits of their hash. The next bits serve as random signs.
+BUCKET_BITS = 8
+SIGN_BITS = 4
+
 
 def stratified_sample(
     frame: DataFrame, stratum: str, fraction: float, seed: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Draw ``ceil(n * fraction)`` of the n rows of every stratum, and add n as ``stratum_rows``.
 
-    The distinct rows of a stratum are lined up in the order of a seeded hash, each taking as many
-    places as it has copies. Evenly spaced places are then drawn from a random start. So every row is
-    equally likely, none is drawn twice, and the sample doesn't depend on how the rows are stored.
+    A stratum's rows are lined up by a seeded hash, and one cyclic run of places is drawn from a random
+    start. A first scan only counts the rows by bucket, so just the buckets that the run touches are shuffled.
+
+    Copies of a row stand together, and a run would take all or none of them. So the buckets with many
+    copies form a second line, from which evenly spaced places are drawn. Either way every row is equally
+    likely, none is drawn twice, and the sample doesn't depend on how the rows are stored.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
-    share = Fraction(str(fraction))
-    size, quota = F.col("stratum_rows"), F.col("quota")
-
-    strata = frame.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("stratum_rows"))
-    strata = strata.withColumns(
-        {
-            "quota": _scaled(size, F.lit(share.numerator), share.denominator - 1, share.denominator),
-            "start": F.pmod(F.xxhash64(F.lit(seed), "stratum"), size),
-        }
-    )
     # A hash skips nulls, so rows that differ only in where their nulls are would otherwise tie.
-    draw = F.xxhash64(F.lit(seed), *frame.columns, *map(F.isnull, frame.columns))
-    distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
+    drawn = frame.withColumn("draw", F.xxhash64(F.lit(seed), *frame.columns, *map(F.isnull, frame.columns)))
+    bucket = F.pmod("draw", F.lit(2**BUCKET_BITS))
+    buckets = _lined_up_buckets(drawn, F.col(stratum), bucket, Fraction(str(fraction)), seed)
+    touched = materialize(buckets.where(_drawn_among(F.col("rows_before"), F.col("bucket_rows")) > 0))
+
+    is_inside = F.col(stratum).eqNullSafe(F.col("stratum")) & (bucket == F.col("bucket"))
+    rows = drawn.join(broadcast_if_small(touched), is_inside)
     lined_up = with_preceding(
-        distinct.withColumn("draw", draw).join(
-            broadcast_if_small(materialize(strata)), F.col(stratum).eqNullSafe(F.col("stratum"))
-        ),
-        [stratum],
+        materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))),
+        [stratum, "bucket"],
         ["draw", *frame.columns],
-        block=F.floor((F.col("draw") / HASH_RANGE + 0.5) * F.ceil(size / block_rows)),
+        block=F.floor((F.col("draw") / HASH_RANGE + 0.5) * F.ceil(F.col("bucket_rows") / block_rows)),
         sums={"place": F.col("copies")},
     )
+    times = _drawn_among(F.col("rows_before") + F.col("place"), F.col("copies")).alias("times")
+    return _repeated(lined_up.select(*frame.columns, "stratum_rows", times).where("times > 0"), block_rows)
+
+
+def _lined_up_buckets(drawn: DataFrame, stratum: Column, bucket: Column, share: Fraction, seed: int) -> DataFrame:
+    """Each bucket's place in its line, and what is to be drawn from that line.
+
+    The square of a sum of random signs estimates the summed squares of the numbers of copies (Alon, Matias
+    and Szegedy, 1996). Without copies, that is just the number of rows.
+    """
+    signs = (F.getbit("draw", F.lit(BUCKET_BITS + bit)) * 2.0 - 1 for bit in range(SIGN_BITS))
+    has_copies = sum(F.sum(sign) ** 2 for sign in signs) / SIGN_BITS > 4 * F.count("*")
+    counted = drawn.groupBy(stratum.alias("stratum"), bucket.alias("bucket")).agg(
+        F.count("*").alias("bucket_rows"), has_copies.alias("has_copies")
+    )
+    rows, size = F.sum("bucket_rows"), F.col("stratum_rows")
+    line = Window.partitionBy("stratum", "has_copies")
+    return counted.withColumn("stratum_rows", rows.over(Window.partitionBy("stratum"))).withColumns(
+        {
+            "line_rows": rows.over(line),
+            "rows_before": rows.over(line.orderBy("bucket")) - F.col("bucket_rows"),
+            "quota": _scaled(size, F.lit(share.numerator), share.denominator - 1, share.denominator),
+            "luck": F.xxhash64(F.lit(seed), "stratum"),
+        }
+    )
+
+
+def _drawn_among(first: Column, count: Column) -> Column:
+    """How many of ``count`` places of a line, from ``first`` on, are drawn."""
+    size, quota, line_rows = F.col("stratum_rows"), F.col("quota"), F.col("line_rows")
+
+    def spaced_before(place: Column) -> Column:
+        return _scaled(place, quota, F.pmod("luck", size), size)
 
-    def drawn_before(place: Column) -> Column:
-        return _scaled(place, quota, F.col("start"), size)
+    def in_run_before(place: Column) -> Column:
+        run = quota - spaced_before(size - line_rows)
+        turned = place + F.pmod(F.xxhash64("luck"), line_rows)
+        return F.call_function("div", turned, line_rows) * run + F.least(turned % line_rows, run)
 
-    drawn = drawn_before(F.col("place") + F.col("copies")) - drawn_before(F.col("place"))
-    chosen = lined_up.select(*frame.columns, size, drawn.alias("times")).where("times > 0")
-    return _repeated(chosen, block_rows)
+    spaced, in_run = (before(first + count) - before(first) for before in (spaced_before, in_run_before))
+    return F.when(F.col("has_copies"), spaced).otherwise(in_run)
 
 
 def _scaled(count: Column, factor: Column, shift: Column | int, divisor: Column | int) -> Column:

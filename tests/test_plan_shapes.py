@@ -10,6 +10,7 @@ from curbflow.models import anomalies
 from curbflow.operators.constraints import check_records
 from curbflow.operators.graphs import connected_components
 from curbflow.operators.joins import BROADCAST_LIMIT_SETTING, BROADCAST_ROWS_SETTING, broadcast_if_small, is_small
+from curbflow.operators.sampling import stratified_sample
 from curbflow.plans import files, fleets, for_hire, monthly, quality, questions, reports
 from curbflow.schemas import GREEN_TRIP
 from curbflow.session import temporary_settings
@@ -108,6 +109,13 @@ def test_duplicates_shuffle_only_a_rides_identity_and_one_hash(spark, city):
     assert sorted(len(names.split(", ")) for names in keys) == [5, 6]
 
 
+def test_a_sample_sorts_little_more_than_it_draws_and_takes_its_share_of_copies(spark):
+    rows = spark.range(90_000).selectExpr("0 AS zone", "greatest(id, 29999) AS id")
+    sample = stratified_sample(rows, "zone", 0.01, seed=1)
+    assert spark.read.parquet(*sample.inputFiles()).count() < 2000
+    assert (sample.count(), sample.where("id = 29999").count()) == (900, 300)
+
+
 def test_a_giant_network_is_spread_over_all_tasks(spark):
     links = spark.range(1, 30_000).selectExpr("id AS src", "if(id < 20000, 0, id) AS dst")
     unaided = {
