@@ -196,7 +196,7 @@ def _declarations(spark: SparkSession, schema: StructType, dialect: JavaObject,
 
 
 def _outgoing(column: StructField) -> Column:
-    """A null time travels as empty text, because not every driver takes a null for a short text column."""
+    """A null time travels as empty text, because Derby refuses Spark's null for a short text column."""
     value = F.col(quoted(column.name))
     if column.dataType in (FLOAT, DOUBLE):
         return finite(value, column.dataType).alias(column.name)

@@ -64,6 +64,10 @@ class Location:
         if not self.file_system.rename(self.path, target.path):
             raise OSError(f"{self.uri()} can't be moved to {target.uri()}")
 
+    def remove(self) -> None:
+        """Only for a folder that the caller has made itself in this run."""
+        self.file_system.delete(self.path, True)
+
 
 def literal_pattern(path: str) -> str:
     """A pattern that matches only ``path``."""

@@ -54,7 +54,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         made = Location(spark, folder)
-        made.file_system.delete(made.path, True)
+        made.remove()
         made.file_system.cancelDeleteOnExit(made.path)
 
 

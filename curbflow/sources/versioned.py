@@ -103,8 +103,7 @@ class VersionedTable:
         snapshots = (version for version, kind in self._written if kind == SNAPSHOT)
         needed_from = max((version for version in snapshots if version <= oldest_readable), default=0)
         while self._written[0][0] < needed_from:
-            made = Location(self.spark, f"{self.path}/{_folder_name(*self._written.pop(0))}")
-            made.file_system.delete(made.path, True)
+            Location(self.spark, f"{self.path}/{_folder_name(*self._written.pop(0))}").remove()
 
     def _is_complete(self, folder: str) -> bool:
         return Location(self.spark, f"{self.path}/{folder}/_SUCCESS").exists()

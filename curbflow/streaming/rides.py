@@ -108,11 +108,18 @@ def run_top_zones(
 def _publish_arriving_files(job: StreamJob, source: str, topic: str, feeds: TopicFolder) -> Output:
     """A batch is unpacked first, so that many tasks parse even one gzipped file. Each file is a partition."""
     place = {"partition_id": F.xxhash64("file_path"), "msg_offset": F.col("byte_pos")}
+    made: list[Location] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Once a batch begins, the one before is never replayed and needs its staging folder no more.
+        while made:
+            made.pop().remove()
+        staging = job.path(f"published/{topic}/{batch_id}")
+        if not Location(job.spark, staging).exists():
+            made.append(Location(job.spark, staging))
         with temporary_folder(job.spark) as folder:
             messages = record_messages(unpack(batch, folder).withColumn("topic", F.lit(topic)))
-            feeds.publish_once(messages.withColumns(place), job.path(f"published/{topic}/{batch_id}"))
+            feeds.publish_once(messages.withColumns(place), staging)
 
     return job.for_each_batch(f"publish_{topic}", watch_lines(job.spark, source), publish)
 
