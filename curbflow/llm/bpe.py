@@ -108,7 +108,7 @@ class Tokenizer:
         return [cache.get(piece) or self._merge_long(piece) for piece in pieces]
 
     def _merge_together(self, pieces: list[bytes]) -> list[bytes]:
-        """In each round, every unfinished piece merges its pair of lowest rank, the leftmost among equals."""
+        """In each step, every unfinished piece merges its pair of lowest rank, the leftmost among equals."""
         data, offsets = bytes_of(pa.array(pieces, pa.binary()))
         ids, places, lengths = self._byte_ids[data], np.arange(len(data)), np.diff(offsets)
         while len(lengths):

@@ -1,7 +1,10 @@
 """Format conversations as training texts with a loss mask, by a compiled chat template."""
 
+import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbflow.llm.batches import Batches, map_batches
-from curbflow.llm.template_compiler import Template
+from curbflow.llm.template_compiler import Excerpt, Template
 from curbflow.llm.template_syntax import TemplateError
 from curbflow.llm.words import text_or_empty
+from curbflow.operators.joins import look_up
+from curbflow.operators.running import with_preceding
+from curbflow.sources.scratch import materialize
 
-CONVERSATIONS_AT_ONCE = 256
+TURNS_PER_PIECE = 1000
+ROWS_AT_ONCE = 128
 
 INSTRUCTION_TEMPLATE = """
 {{- bos_token -}}
@@ -35,9 +42,20 @@ CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TE
 _TURN = re.compile(r"(?s)\[INST](?P<user>.*?)\[/INST]|\[REPLY](?P<assistant>.*?)</s>|\[ROLE](.*?)\[TEXT](.*?)\[/TEXT]")
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_MESSAGES = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
-_FORMATTED = pa.schema({"conv_id": pa.int64(), "text": pa.string(), "loss_spans": _SPANS, "error": pa.string()})
-_READ_BACK = pa.schema({"conv_id": pa.int64(), "text": pa.string(), "messages": _MESSAGES, "learnt": pa.string()})
+_FORMATTED = pa.schema(
+    {"conv_id": pa.int64(), "piece": pa.int64(), "text": pa.string(), "loss_spans": _SPANS, "error": pa.string()}
+)
+_AUDITED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+_TURN_ORDER = ["is_unplaced", "turn", "role", "content"]
 
 
 class Escaper:
@@ -66,64 +84,98 @@ def instruction_template(learn_to_stop: bool = False, add_generation_prompt: boo
     return Template(INSTRUCTION_TEMPLATE, constants, {"escape": Escaper(CONTROL_STRINGS).escape})
 
 
-def format_conversations(turns: DataFrame, template: Template) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template, turns_per_piece: int = TURNS_PER_PIECE) -> DataFrame:
     """For each ``conv_id``, the ``text`` that the template renders and its ``loss_spans`` in code points.
 
     The template gets ``messages``, each with a ``role`` and ``content``, in which null is empty. They are in
     the order of ``turn``, null last, and ties go by role and then text. Repeated rows all count, and rows
-    with a null id form one conversation. If the template refuses a conversation, its row has only ``error``.
+    with a null id form one conversation. Where the template refuses, a row has an ``error`` and no text.
 
-    The one shuffle brings each conversation together. Like a document, it must then fit in one value.
+    A conversation is one row, its ``piece`` 0. One with more than ``turns_per_piece`` turns is rendered by
+    many tasks, as several pieces whose texts follow each other. That needs a template that only loops over
+    ``messages``, as the built-in one does; any other gets each conversation whole.
     """
-
-    def render(conversation: dict) -> dict:
-        try:
-            text, spans = template.render(messages=conversation["messages"])
-        except TemplateError as error:
-            return {"error": str(error)}
-        return {"text": text, "loss_spans": spans}
-
-    content = text_or_empty().alias("content")
-    message = F.struct(F.isnull("turn").alias("is_unplaced"), "turn", text_or_empty("role"), content)
-    ordered = F.sort_array(F.collect_list(message))
+    return _format(turns, template, turns_per_piece)[0]
+
+
+def _format(turns: DataFrame, template: Template, turns_per_piece: int) -> tuple[DataFrame, bool]:
+    """The formatted pieces, and whether any conversation has several."""
+
+    def render(pieces: Iterable[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            messages = piece["messages"]
+            if piece["total"]:
+                messages = Excerpt(messages, piece["piece"] * turns_per_piece, piece["total"])
+            try:
+                piece["text"], piece["loss_spans"] = template.render(messages=messages)
+            except TemplateError as error:
+                piece["error"] = str(error)
+            yield piece
+
+    rows = turns.select(
+        F.col("conv_id").cast("long"),
+        F.isnull("turn").alias("is_unplaced"),
+        "turn",
+        text_or_empty("role"),
+        text_or_empty().alias("content"),
+    )
+    totals = rows.groupBy("conv_id").agg(F.count("*").alias("total"))
+    long_ones = materialize(totals.where(F.col("total") > turns_per_piece))
+    is_cut = template.loop_over("messages") is not None and not long_ones.isEmpty()
+    if is_cut:
+        rows = _with_pieces(rows, long_ones, turns_per_piece)
+    else:
+        rows = rows.withColumns({"piece": F.lit(0), "total": F.lit(0)})
+
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     messages = F.transform(ordered, lambda each: each.dropFields("is_unplaced", "turn")).alias("messages")
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(messages)
-    return _per_conversation(conversations, render, _FORMATTED)
-
+    return _map_rows(rows.groupBy("conv_id", "piece", "total").agg(messages), render, _FORMATTED), is_cut
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """Audit texts in the built-in format: recover their ``messages``, and the ``learnt`` text under the mask."""
 
-    def parse(row: dict) -> dict:
-        text, unescape = row["text"] or "", Escaper.unescape
-        messages = [
-            (turn.lastgroup or unescape(turn[3]), unescape(turn[turn.lastindex])) for turn in _TURN.finditer(text)
-        ]
-        learnt = (unescape(text[span["start"] : span["end"]]) for span in row["loss_spans"] or ())
-        return {"messages": messages, "learnt": "".join(learnt)}
+def _with_pieces(rows: DataFrame, long_ones: DataFrame, turns_per_piece: int) -> DataFrame:
+    """Add each turn's ``piece``, and its conversation's ``total`` turns if that is a long one, else 0."""
+    marked = look_up(rows, long_ones, ["conv_id"], F.struct("turn", "content"), "left")
+    block = F.struct("is_unplaced", F.floor(F.col("turn") / TURNS_PER_PIECE).alias("stretch"))
+    placed = with_preceding(marked.dropna(subset="total"), ["conv_id"], _TURN_ORDER, block, {"place": F.lit(1)})
+    cut = placed.withColumn("piece", F.floor(F.col("place") / turns_per_piece))
+    return cut.unionByName(marked.where("total IS NULL"), allowMissingColumns=True).fillna(0, ["piece", "total"])
 
-    return _per_conversation(formatted.select("conv_id", "text", "loss_spans"), parse, _READ_BACK)
 
+def read_back(text: str) -> Iterator[tuple[str, str]]:
+    """The role and content of each turn of a text in the built-in format."""
+    for turn in _TURN.finditer(text):
+        yield turn.lastgroup or Escaper.unescape(turn[3]), Escaper.unescape(turn[turn.lastindex])
 
-def _per_conversation(conversations: DataFrame, derive, schema: pa.Schema) -> DataFrame:
-    def work(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), CONVERSATIONS_AT_ONCE):
-                rows = batch.slice(start, CONVERSATIONS_AT_ONCE).to_pylist()
-                yield pa.RecordBatch.from_pylist([row | derive(row) for row in rows], schema)
 
-    return map_batches(conversations, work, from_arrow_schema(schema))
+def audit_formatting(turns: DataFrame, turns_per_piece: int = TURNS_PER_PIECE) -> DataFrame:
+    """Format conversations, read them back, and fingerprint each one's turns and the text under its mask.
 
-
-def audit_formatting(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and fingerprint each one's turns and the text under its mask."""
-    recovered = read_back(format_conversations(turns, instruction_template()))
-    lines = F.transform("messages", lambda message: F.format_string("%s\n%s\n", message.role, message.content))
-    return recovered.select(
-        "conv_id",
-        F.size("messages").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learnt").cast("long").alias("loss_chars"),
-        F.sha2("learnt", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
+    A digest is sequential, so the pieces of a long conversation stream through one task, one at a time.
+    """
+    pieces, is_cut = _format(turns, instruction_template(), turns_per_piece)
+    if is_cut:
+        pieces = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return _map_rows(pieces, _fingerprints, _AUDITED)
+
+
+def _fingerprints(pieces: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own_pieces in groupby(pieces, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for text, spans in map(itemgetter("text", "loss_spans"), own_pieces):
+            lines = [f"{role}\n{content}\n" for role, content in read_back(text)]
+            learnt = "".join(Escaper.unescape(text[span["start"] : span["end"]]) for span in spans)
+            turns.update("".join(lines).encode())
+            loss.update(learnt.encode())
+            for name, part in zip(counts, (lines, learnt, text)):
+                counts[name] += len(part)
+        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+
+
+def _map_rows(frame: DataFrame, work: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    def in_batches(batches: Batches) -> Batches:
+        results = work(row for batch in batches for row in batch.to_pylist())
+        while rows := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return map_batches(frame, in_batches, from_arrow_schema(schema))

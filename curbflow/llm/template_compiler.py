@@ -8,7 +8,7 @@ sizes of its values are limited in proportion to that data, so it can't hang or
 import operator
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass
 from typing import NamedTuple, NoReturn
 
 from curbflow.llm.template_syntax import (
@@ -177,6 +177,14 @@ class Rendering(NamedTuple):
     generated: list[tuple[int, int]]
 
 
+class Excerpt(list):
+    """Consecutive items of a list of ``total`` items, after the ``skipped`` first ones."""
+
+    def __init__(self, items: list, skipped: int, total: int):
+        super().__init__(items)
+        self.skipped, self.total = skipped, total
+
+
 @dataclass(slots=True)
 class _Output:
     budget: int
@@ -251,8 +259,9 @@ def _looping(name: str, source: _Closure, body: _Closure) -> _Closure:
     def loop(scope: Scope, output: _Output) -> None:
         items = source(scope, output) or []
         output.spend(LOOP_COST * len(items))
-        for index, item in enumerate(items, 1):
-            place = {"index": index, "index0": index - 1, "first": index == 1, "last": index == len(items)}
+        skipped, total = (items.skipped, items.total) if isinstance(items, Excerpt) else (0, len(items))
+        for index, item in enumerate(items, skipped + 1):
+            place = {"index": index, "index0": index - 1, "first": index == 1, "last": index == total}
             body({**scope, name: item, "loop": place}, output)
 
     return loop
@@ -281,6 +290,12 @@ def _weight(value: object) -> int:
     return 1 + len(value) if isinstance(value, str) else 1
 
 
+def _mentions(node: object, name: str) -> int:
+    if is_dataclass(node):
+        return (getattr(node, "name", None) == name) + _mentions(tuple(vars(node).values()), name)
+    return sum(_mentions(part, name) for part in node) if isinstance(node, tuple) else 0
+
+
 class Template:
     """A compiled template. ``constants`` are folded into it, and ``filters`` are further pure functions.
 
@@ -290,13 +305,33 @@ class Template:
     def __init__(self, source: str, constants: Scope | None = None, filters: Operations | None = None):
         operations = {**SANDBOX, **{f"filter {name}": function for name, function in (filters or {}).items()}}
         self.tree = _Folder(constants or {}, operations).block(parse(source))
-        self._run = _compile(self.tree, operations)
+        self._steps = [_compile(statement, operations) for statement in self.tree]
+
+    def loop_over(self, name: str) -> int | None:
+        """The place of the outer loop over a variable, if the template does nothing else with that variable.
+
+        The turns of a loop can't affect each other, so such a list may be rendered one :class:`Excerpt` at a time.
+        """
+        loops = (place for place, node in enumerate(self.tree) if isinstance(node, For) and node.items == Name(name))
+        return next(loops, None) if _mentions(self.tree, name) == 1 else None
 
     def render(self, **variables: object) -> Rendering:
-        """Render plain data: texts, numbers, lists and dicts. Every failure is a :class:`TemplateError`."""
-        output = _Output(BASE_BUDGET + BUDGET_PER_INPUT * _weight(variables))
+        """Render plain data: texts, numbers, lists and dicts. Every failure is a :class:`TemplateError`.
+
+        For an excerpt, what precedes its loop is printed only at the list's start, and what follows at its end.
+        """
+        budget, printed = BASE_BUDGET + BUDGET_PER_INPUT * _weight(variables), range(len(self._steps))
+        for name, value in variables.items():
+            if isinstance(value, Excerpt):
+                if (loop := self.loop_over(name)) is None:
+                    raise TemplateError(f"the template needs all of {name} at once")
+                is_last = value.skipped + len(value) == value.total
+                printed = range(loop if value.skipped else 0, len(self._steps) if is_last else loop + 1)
+
+        output, discarded = _Output(budget), _Output(budget)
         try:
-            self._run(variables, output)
+            for place, step in enumerate(self._steps):
+                step(variables, output if place in printed else discarded)
         except _FAILURES as failure:
             raise TemplateError(str(failure)) from failure
         return Rendering("".join(output.parts), output.generated)

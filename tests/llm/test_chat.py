@@ -112,4 +112,15 @@ def test_odd_conversations_are_read_back_as_they_went_in(spark):
 def test_a_refused_conversation_gets_an_error_and_the_others_go_on(spark):
     template = Template("{{ 'ok' if messages[0].role == 'user' else raise_exception('the user must begin') }}")
     formatted = chat.format_conversations(turns_frame(spark, [(1, 0, "user", "a"), (2, 0, "tool", "b")]), template)
-    assert_rows(formatted, [(1, "ok", [], None), (2, None, None, "the user must begin")])
+    assert_rows(formatted, [(1, 0, "ok", [], None), (2, 0, None, None, "the user must begin")])
+
+
+@pytest.mark.parametrize(("ending", "pieces"), [(">", 3), ("{{ messages | length }}", 1)])
+def test_the_pieces_of_a_long_conversation_make_up_its_whole_text(spark, ending, pieces):
+    loop = "{% for m in messages %}{{ loop.index }}{{ m.content }}{{ comma if not loop.last }}{% endfor %}"
+    template = Template("<{% set comma = ',' %}" + loop + ending)
+    rows = [(1, turn, "user", text) for turn, text in zip([-7, 0, 0, 5000, None], "abcde")] + [(2, 0, "user", "z")]
+    formatted = sorted(chat.format_conversations(turns_frame(spark, rows), template, turns_per_piece=2).collect())
+    assert [row[:2] for row in formatted] == [*((1, piece) for piece in range(pieces)), (2, 0)]
+    whole = template.render(messages=[{"content": text} for text in "abcde"]).text
+    assert "".join(row.text for row in formatted[:-1]) == whole and whole.startswith("<1a,2b,3c,4d,5e")
