@@ -7,7 +7,7 @@ The signatures are those of :mod:`curbflow.llm.segments`. The steps lose no link
    That clears most of a corpus before any deletion is generated; the others are *suspects*.
 3. Suspects are indexed with their one-deletion neighbourhoods. Each spends its levels on the segments with
    the shortest inverted lists, and so steers around passages that many documents share.
-4. Candidates are verified on their words.
+4. Candidates are verified on their words, by :mod:`curbflow.llm.linking`.
 
 Each step is stored in the shared folder, so a lost executor costs part of one step.
 """
@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.batches import Batches, map_batches
-from curbflow.llm.components import LINKS_PER_TASK, smallest_reachable
+from curbflow.llm.linking import Linker
 from curbflow.llm.segments import Similarity
 from curbflow.llm.words import text_or_empty, texts_of
-from curbflow.operators.joins import broadcast_if_small, salted_join
+from curbflow.operators.joins import broadcast_if_small, look_up
 from curbflow.sources.dataset import read_table
 from curbflow.sources.scratch import materialize, new_folder, temporary_folder
 
@@ -37,16 +37,17 @@ class JaccardJoin:
     are one document; if their texts differ, the one with the greatest hash stands for it.
     """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity = NEAR_COPY, links_per_task: int = LINKS_PER_TASK):
-        self.similarity, self.links_per_task = similarity, links_per_task
+    def __init__(self, docs: DataFrame, similarity: Similarity = NEAR_COPY):
+        self.similarity = similarity
         self._folder = new_folder(docs.sparkSession)
         texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
         described = "size long, digest binary, band array<long>, most_differing array<long>"
         self._sets = self._store(_per_text(texts, similarity.describe, described))
-        self._members = self._store(self._fold_equal_sets())
         with temporary_folder(docs.sparkSession) as scratch:
-            self._suspects = self._store(self._screen(texts, scratch))
-            self._entries = self._store(self._index_and_probe(scratch))
+            self._members = self._store(self._fold_equal_sets(scratch))
+            suspects = self._store(self._screen(texts, scratch))
+            entries = self._store(self._index_and_probe(suspects, scratch))
+        self.linker = Linker(suspects, entries, similarity, self._folder)
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with words, and its ``representative``: the smallest id with the same set."""
@@ -57,16 +58,10 @@ class JaccardJoin:
 
         A group of n near copies has about n² / 2 links. For grouping, :meth:`components` needs only n.
         """
-        entries = self._entries.withColumn("component", F.col("doc_id"))
-        return self._verify(self._pairs_across_components(entries)).where("is_link").drop("is_link")
+        return self.linker.links()
 
     def components(self) -> DataFrame:
-        """For every row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
-
-        Links within a component add nothing, so they are never formed. At first, a list's members are
-        compared only with one of them, its head. That is repeated with other heads while it pays. Last,
-        all candidates that still lie in different components are verified.
-        """
+        """For every row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach."""
         return self._labelled_rows().select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
     def first_of_each_component(self, docs: DataFrame) -> DataFrame:
@@ -86,11 +81,14 @@ class JaccardJoin:
     def _store(self, frame: DataFrame) -> DataFrame:
         return materialize(frame, self._folder)
 
-    def _fold_equal_sets(self) -> DataFrame:
+    def _fold_equal_sets(self, scratch: str) -> DataFrame:
         chosen = F.max_by(F.struct("*"), "text_hash").alias("chosen")
         sets = self._sets.dropna(subset="doc_id").groupBy("doc_id").agg(chosen).select("chosen.*")
-        firsts = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("representative"))
-        return salted_join(sets, firsts, ["digest"], "doc_id").drop("digest")
+        sets = materialize(sets.where("size > 0"), scratch)
+        equal = sets.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
+        copied = materialize(equal.where("copies > 1").drop("copies"), scratch)
+        members = look_up(sets, copied, ["digest"], "doc_id", "left").drop("digest")
+        return members.withColumn("representative", F.coalesce("representative", "doc_id"))
 
     def _screen(self, texts: DataFrame, scratch: str) -> DataFrame:
         """The ``doc_id``, ``size`` and ``text`` of the representatives that may have a partner in some band."""
@@ -103,19 +101,19 @@ class JaccardJoin:
         found = texts.join(broadcast_if_small(materialize(suspects, scratch)), _TEXT)
         return found.select("doc_id", "size", "text").dropDuplicates(["doc_id"])
 
-    def _index_and_probe(self, scratch: str) -> DataFrame:
+    def _index_and_probe(self, suspects: DataFrame, scratch: str) -> DataFrame:
         """Entries of inverted lists: the sets that probe a ``list``, and the sets that are indexed in it.
 
         ``shared`` counts the tokens of a set that any other suspect has, which bounds every overlap. The
         larger set of a pair probes, so only sets that can be the smaller one are indexed.
         """
         size, shared, suffices = F.col("size"), F.col("shared"), self.similarity.overlap_suffices
-        own = _count_own_keys(_per_text(self._suspects, self.similarity.tokens, "keys array<long>"), "doc_id")
-        bounded = self._suspects.join(own, "doc_id", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
+        own = _count_own_keys(_per_text(suspects, self.similarity.tokens, "keys array<long>"), "doc_id")
+        bounded = suspects.join(own, "doc_id", "left").withColumn("shared", F.expr("size - coalesce(own, 0)"))
         viable = bounded.where(suffices(shared, size, shared)).drop("own")
         viable = materialize(viable.withColumn("is_indexed", suffices(shared, size, size)), scratch)
 
-        fields = "band long, spare long, segment long, is_deletion boolean, key long"
+        fields = "band long, spare long, segment long, is_deletion boolean, is_blank boolean, key long"
         signatures = _per_text(viable, self.similarity.signatures, fields)
         matched = materialize(_with_list_lengths(signatures), scratch)
         probes = materialize(_cheapest_probes(matched), scratch)
@@ -125,95 +123,17 @@ class JaccardJoin:
         return probes.withColumn("is_probe", F.lit(True)).unionByName(index.withColumn("is_probe", F.lit(False)))
 
     def _labelled_rows(self) -> DataFrame:
-        labels = self._connect().toDF("representative", "component")
-        members = salted_join(self.members(), labels, ["representative"], "doc_id", "left")
+        labels = self.linker.components().toDF("representative", "component")
+        members = look_up(self.members(), labels, ["representative"], "doc_id", "left")
         component = F.coalesce("component", "representative", "doc_id")
         return self._sets.join(members, "doc_id", "left").withColumn("component_id", component)
 
-    def _connect(self) -> DataFrame:
-        """The ``doc_id`` and ``component`` of every representative that has a link."""
-        entries = self._entries.withColumn("component", F.col("doc_id"))
-        tested, open_pairs, attempt = None, float("inf"), 0
-        while True:
-            tested = self._verify(self._pairs_with_heads(entries, attempt), tested)
-            labels = self._labels(tested)
-            relabelled = entries.drop("component").join(broadcast_if_small(labels), "doc_id", "left")
-            entries = relabelled.withColumn("component", F.coalesce("component", "doc_id"))
-            lists = self._store(_open_lists(entries))
-            pairs, members = lists.agg(F.sum("pairs"), F.sum("members")).first()
-            if not pairs:
-                return labels
-            entries = self._store(entries.join(broadcast_if_small(lists.select("list")), "list", "left_semi"))
-            if pairs <= 4 * members or pairs > 0.75 * open_pairs:
-                return self._labels(self._verify(self._pairs_across_components(entries), tested))
-            open_pairs, attempt = pairs, attempt + 1
-
-    def _labels(self, tested: DataFrame) -> DataFrame:
-        labels = smallest_reachable(tested.where("is_link"), self.links_per_task)
-        return self._store(labels.toDF("doc_id", "component"))
-
-    def _may_link(self) -> Column:
-        overlap = F.least("shared", "other_shared")
-        differ = F.col("component") != F.col("other_component")
-        return differ & self.similarity.overlap_suffices(overlap, F.col("size"), F.col("other_size"))
-
-    def _pairs_with_heads(self, entries: DataFrame, attempt: int) -> DataFrame:
-        """Each set with the head that it meets in most lists.
-
-        The first heads have the fewest tokens of their own, as the original of a group of copies has.
-        Later ones are drawn at random.
-        """
-        own_share = F.lit(0) if attempt else 1 - F.col("shared") / F.col("size")
-        order = F.struct(own_share.alias("own_share"), F.xxhash64(F.lit(attempt), "doc_id").alias("lot"))
-        heads = _as_other(entries.groupBy("list").agg(F.min_by(F.struct("*"), order).alias("head")).select("head.*"))
-        met = entries.join(heads, "list").where(self._may_link()).groupBy("doc_id", "other_doc_id").count()
-        best = met.groupBy("doc_id").agg(F.max(F.struct("count", "other_doc_id")).alias("best"))
-        return best.select("doc_id", "best.other_doc_id")
-
-    def _pairs_across_components(self, entries: DataFrame) -> DataFrame:
-        """Each probe with the smaller sets in its lists. A component is opened only if its bounds allow a link."""
-        index = _as_other(entries.where("NOT is_probe"))
-        parts = index.groupBy("list", "other_component").agg(
-            F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")
-        )
-        is_smaller = F.col("other_size") <= F.col("size")
-        opened = entries.where("is_probe").join(parts, "list").where(self._may_link() & is_smaller)
-        pairs = opened.drop("other_size", "other_shared").join(index, ["list", "other_component"])
-        return pairs.where(self._may_link() & is_smaller).select("doc_id", "other_doc_id")
-
-    def _verify(self, candidates: DataFrame, tested: DataFrame | None = None) -> DataFrame:
-        """``src``, ``dst`` and ``is_link`` for the candidates and for all pairs that were ``tested`` before."""
-        ends = candidates.columns
-        pairs = candidates.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["src", "dst"], "left_anti")
-        texts = self._suspects.select("doc_id", "text")
-        pairs = salted_join(self._store(pairs), texts.toDF("src", "text"), ["src"], "dst")
-        pairs = pairs.join(texts.toDF("dst", "other_text"), "dst").select("src", "dst", "text", "other_text")
-        verified = self._store(map_batches(pairs, self.similarity.verify, "src long, dst long, is_link boolean"))
-        return verified if tested is None else tested.union(verified)
-
 
 def _per_text(texts: DataFrame, task: Callable[[Batches], Batches], new_fields: str) -> DataFrame:
     kept_fields = (f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
     return map_batches(texts, task, ", ".join([*kept_fields, new_fields]))
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    names = ("doc_id", "size", "shared", "component")
-    return entries.select("list", *(F.col(name).alias(f"other_{name}") for name in names))
-
-
-def _open_lists(entries: DataFrame) -> DataFrame:
-    """Each ``list`` that still has ``pairs`` of a probe and an indexed set in different components."""
-    parts = entries.groupBy("list", "component").agg(
-        F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("indexed")
-    )
-    pairs = F.expr("sum(probes) * sum(indexed) - sum(probes * indexed)").alias("pairs")
-    members = F.expr("sum(probes + indexed)").alias("members")
-    return parts.groupBy("list").agg(pairs, members).where("pairs > 0")
-
-
 def _count_own_keys(holders: DataFrame, holder: str, *within: str) -> DataFrame:
     """How many of each holder's ``keys`` no other holder has, as ``own``. A holder with none gets no row."""
     keys = holders.select(holder, *within, F.explode("keys").alias("key")).groupBy("key", *within)
@@ -243,16 +163,20 @@ def _cheapest_probes(matched: DataFrame) -> DataFrame:
     Level 1 reads the list of the segment itself. Level 2 also reads the segments that have one token more
     or one less. A step up costs the length of what it reads. Starting from level 2 everywhere, the dearest
     steps are taken back, as many as are spare; a segment's second step always goes before its first.
+
+    The sets in a blank key's list have no token in common with the probe, whereas those in other lists are
+    mostly its own near copies, which a head settles at once. So a blank key is dearer than any other.
     """
     visit = ["doc_id", "band"]
     facts = ["size", "shared", "spare", "segment"]
     is_deletion, key = F.col("is_deletion"), F.col("key")
     equal = F.when(~is_deletion, F.col("wholes") - F.col("is_indexed").cast("long")).otherwise(0)
     near = F.when(is_deletion, F.col("wholes")).otherwise(F.col("deletions"))
+    price = F.when(F.col("is_blank"), 1e12).otherwise(1.0)
     segments = matched.repartition(*visit).groupBy(*visit, *facts)
     segments = segments.agg(
-        F.sum(equal).alias("cost1"),
-        F.greatest(F.sum(equal), F.sum(near)).alias("cost2"),
+        F.sum(price * equal).alias("cost1"),
+        F.greatest(F.sum(price * equal), F.sum(price * near)).alias("cost2"),
         F.collect_list(F.when(equal > 0, key)).alias("lists1"),
         F.collect_list(F.when(near > 0, F.when(is_deletion, key).otherwise(_deletion_list()))).alias("lists2"),
     )

@@ -88,7 +88,8 @@ class Similarity:
     def signatures(self, batches: Batches) -> Batches:
         """A ``key`` for every segment as it is, and for each way to delete one of its tokens.
 
-        ``spare`` is by how much the set's levels in that band may fall short of 2 in every segment.
+        ``spare`` is by how much the set's levels in that band may fall short of 2 in every segment. A key
+        ``is_blank`` if no token is left in it.
         """
         for batch, tokens, offsets in self._sets(batches):
             visits = self._partition(tokens, offsets)
@@ -97,13 +98,15 @@ class Similarity:
             holder = owners_of(visits.token_offsets)
             segment = np.concatenate((np.arange(len(visits.keys)), holder))
             visit = owners_of(visits.segment_offsets)[segment]
+            is_deletion = np.arange(len(segment)) >= len(visits.keys)
             yield _beside(
                 batch,
                 visits.row[visit],
                 band=visits.band[visit],
                 spare=(2 * np.diff(visits.segment_offsets) - needed)[visit],
                 segment=segment - visits.segment_offsets[visit],
-                is_deletion=np.arange(len(segment)) >= len(visits.keys),
+                is_deletion=is_deletion,
+                is_blank=np.diff(visits.token_offsets)[segment] == is_deletion,
                 key=np.concatenate((visits.keys, visits.keys[holder] - visits.tokens)).view(np.int64),
             )
 

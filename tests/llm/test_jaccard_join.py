@@ -81,22 +81,19 @@ def test_links_and_components_near_the_threshold_match_brute_force(spark, thresh
     assert_rows(join.links(), all_links({id_: sets[id_] for id_ in first.values()}, threshold))
 
 
-def test_large_groups_and_shared_passages_take_linear_work(spark, monkeypatch):
+def test_loose_large_groups_and_shared_passages_take_few_comparisons(spark):
     passage, rng = prose(0, 100), random.Random(0)
     texts = [f"{passage} {prose(seed, rng.randint(17, 40), 10**9)}" for seed in range(1, 400)]
-    for edit in range(600):
+    texts += [prose(seed, words) for seed in range(2000, 2100) for words in (110, 112)]
+    for copy in range(800):
         words = prose(1000, 120).split()
-        words[rng.randrange(120)] = f"edit{edit}"
+        for _ in range(copy % 8):
+            words[rng.randrange(120)] = f"edit{rng.randrange(100)}"
         texts.append(" ".join(words))
-    rows, verified, verify = list(enumerate(texts)), [], JaccardJoin._verify
-
-    def counting(join, candidates, tested):
-        verified.append(candidates.count())
-        return verify(join, candidates, tested)
-
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
-    assert_rows(JaccardJoin(documents(spark, rows)).components(), expected_components(rows))
-    assert sum(verified) <= 2 * len(rows)
+    rows = list(enumerate(texts))
+    join = JaccardJoin(documents(spark, rows))
+    assert_rows(join.components(), expected_components(rows))
+    assert join.linker.tested.count() <= 2 * len(rows)
 
 
 def test_odd_documents_have_defined_components_and_one_row_of_each_stays(spark):
