@@ -19,13 +19,20 @@ from curbflow.sources.scratch import new_folder
 # Array code needs tens of bytes for each byte of text, and is fastest while those fit the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is installed only where the application starts."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Let the executors import this library even if it is installed only where the application starts.
+
+    Unless the session says otherwise, this also limits the batches that its Python workers are sent.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(curbflow.__file__).parent
@@ -42,7 +49,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
-    ship_library(frame.sparkSession)
+    prepare_executors(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import Batches, bytes_of, map_batches, runs_within, ship_library
+from curbflow.llm.batches import Batches, bytes_of, map_batches, prepare_executors, runs_within
 from curbflow.llm.byte_network import ByteNetwork, fit
 from curbflow.llm.words import text_or_empty, texts_of
 from curbflow.operators.running import with_preceding
@@ -66,7 +66,7 @@ def train_classifier(sample: DataFrame, steps: int = TRAINING_STEPS, seed: int =
 
 def quality_score(spark: SparkSession, network: ByteNetwork) -> Column:
     """The probability of label 1, from the whole ``text`` and nothing else. Null scores as empty text."""
-    ship_library(spark)
+    prepare_executors(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import ship_library
+from curbflow.llm.batches import prepare_executors
 from curbflow.llm.words import text_or_empty
 from curbflow.sources.dataset import read_table
 
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, trie: UrlTrie, default: str = ALLOW, bare_hosts
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}")
-    ship_library(pages.sparkSession)
+    prepare_executors(pages.sparkSession)
     shared_trie = pages.sparkSession.sparkContext.broadcast(trie)
 
     @F.arrow_udf("rule string, verdict string")
