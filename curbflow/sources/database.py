@@ -4,7 +4,7 @@ Rows reach a table by way of a staging table. Executors fill that in batches, it
 one statement moves the rows over. So a table gets all of a load or none of it, and no row twice.
 
 JDBC's own time values pass through the JVM's time zone, which shifts them on any machine that doesn't
-run in UTC. So times are stored as ``TIMESTAMP`` but travel as text, in whole seconds, both ways.
+run in UTC. So times are stored as ``TIMESTAMP`` but travel as text, both ways.
 """
 
 from collections.abc import Iterator, Mapping
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StructField, StructType
 
-from curbflow.functions.times import time_text
 from curbflow.functions.values import finite
 from curbflow.schemas import DOUBLE, FLOAT, TIME
 from curbflow.sources.filesystem import Location
@@ -135,7 +134,7 @@ class Database:
     @contextmanager
     def _staging_table(self, spark: SparkSession, schema: StructType) -> Iterator[str]:
         name = f"curbflow_staging_{uuid4().hex}"
-        declared = _declarations(spark, schema, self._dialect(spark), time="VARCHAR(19)")
+        declared = _declarations(spark, schema, self._dialect(spark), time="VARCHAR(26)")
         self._execute(spark, f"CREATE TABLE {name} ({declared})")
         try:
             yield name
@@ -200,14 +199,15 @@ def _outgoing(column: StructField) -> Column:
     value = F.col(quoted(column.name))
     if column.dataType in (FLOAT, DOUBLE):
         return finite(value, column.dataType).alias(column.name)
-    return F.coalesce(time_text(value), F.lit("")).alias(column.name) if column.dataType == TIME else value
+    return F.coalesce(value.cast("string"), F.lit("")).alias(column.name) if column.dataType == TIME else value
 
 
 def _incoming(column: StructField, name: str) -> str:
     if column.dataType != TIME:
         return name
     day, clock = f"CAST(CAST({name} AS DATE) AS CHAR(10))", f"CAST(CAST({name} AS TIME) AS CHAR(8))"
-    return f"{day} || ' ' || {clock} AS {name}"
+    fraction = f"SUBSTR(CAST({name} AS VARCHAR(29)), 20)"
+    return f"{day} || ' ' || {clock} || {fraction} AS {name}"
 
 
 def embedded_database(spark: SparkSession) -> Database:

@@ -252,7 +252,7 @@ class TestDatabase:
         "times",
         [
             ["2019-01-15 10:00:00", "2019-11-03 01:30:00", "2019-11-03 05:30:00", "0001-01-01 10:00:00"],
-            ["2019-03-10 02:30:00"],
+            ["2019-03-10 02:30:00", "2019-03-10 02:59:59.000001", "9999-12-31 23:59:59.5"],
         ],
     )
     def test_times_are_stored_and_read_unchanged_in_any_zone(self, spark, times):
