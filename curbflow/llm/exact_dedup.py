@@ -10,12 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow.llm.words import text_or_empty
 from curbflow.operators.joins import broadcast_if_small, look_up, salted_join
 from curbflow.session import temporary_settings
 from curbflow.sources.dataset import table_path
-from curbflow.sources.filesystem import Location, watchable
+from curbflow.sources.filesystem import Location, file_stream, watchable
 from curbflow.sources.scratch import materialize, new_folder, temporary_folder
 
 STATE_ON_DISK = {
@@ -147,8 +148,8 @@ class StreamingDeduplicator:
         grouped = look_up(checks, materialize(groups), ["key", "other_text"], F.struct(*_LOCATOR))
         return grouped.select(*_LOCATOR, keeper["doc_id"].alias("keep_id"), "group_size", kept.alias("kept"))
 
-    def _stream(self, path: str, schema: object, **options: object) -> DataFrame:
-        return self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
+    def _stream(self, path: str, schema: StructType | str, **options: object) -> DataFrame:
+        return file_stream(self.spark).schema(schema).options(**options).parquet(path)
 
     def _drain(self, name: str, stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None]) -> None:
         writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(availableNow=True)
