@@ -24,7 +24,7 @@ from curbflow.session import build_session
 from curbflow.sources.database import Database
 from curbflow.sources.lines import NoFilesError, archive_lines, read_lines
 from curbflow.sources.topics import KafkaTopics, RenamedTopics, TopicFolder, Topics
-from curbflow.streaming import bases, chain, cleaning, contested, feeds, landing, publishing, rides, windows
+from curbflow.streaming import archiving, bases, chain, cleaning, contested, feeds, landing, publishing, rides, windows
 from curbflow.streaming.job import TRIGGER_INTERVAL, StreamJob
 
 KAFKA_PREFIX = "kafka://"
@@ -44,6 +44,7 @@ STREAM_JOBS = {
     "active-bases": bases.run_active_bases,
     "sessions": bases.run_sessions,
     "contested": contested.run_contested_rides,
+    "archive": archiving.run_archive,
 }
 TOPIC_WRITING_JOBS = {
     "merge": rides.run_merge,
@@ -174,7 +175,11 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job, source = _stream_job(spark, args), _topics(spark, args.topics, args.rename)
     if args.job in TOPIC_WRITING_JOBS:
         return TOPIC_WRITING_JOBS[args.job](job, source, args.to and _topics(spark, args.to, args.rename))
-    options = {"tail": {"topics": tuple(args.follow)}, "contested": {"lanes": args.lanes}}
+    options = {
+        "tail": {"topics": tuple(args.follow)},
+        "contested": {"lanes": args.lanes},
+        "archive": {"keep_days": args.keep_days},
+    }
     return STREAM_JOBS[args.job](job, source, **options.get(args.job, {}))
 
 
@@ -287,6 +292,7 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     streaming.add_argument("--rename", type=_pair, action="append", metavar="TOPIC=NAME", help="use NAME instead")
     streaming.add_argument("--follow", nargs="+", default=feeds.FEED_TOPICS, help="the topics for tail")
     streaming.add_argument("--lanes", type=int, help="for contested, the tasks that share a busy zone")
+    streaming.add_argument("--keep-days", type=int, default=archiving.KEEP_DAYS, help="for archive")
     chaining = command(count_clean, "topics", "folder")
     chaining.add_argument("--to", help="a broker for the written topics; default: the job's folder")
     for name in fields(chain.TopicNames):

@@ -27,7 +27,7 @@ class Topics(Protocol):
         """The messages that the topics hold now."""
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """A stream of the topics from their earliest messages."""
+        """A stream of the topics from their earliest messages; of all topics if none is named."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send each message to its topic, and fail unless every write is confirmed."""
@@ -86,8 +86,8 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, *topics: str) -> dict[str, str]:
-        chosen = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **chosen, **self.options}
+        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        return {"kafka.bootstrap.servers": self.servers, **chosen, "startingOffsets": "earliest", **self.options}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
@@ -145,7 +145,8 @@ class TopicFolder:
         reader = file_stream(self.spark).schema(MESSAGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(watchable(self.spark, self.path)).where(F.col("topic").isin(*topics))
+        messages = reader.parquet(watchable(self.spark, self.path))
+        return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def publish(self, messages: DataFrame) -> None:
         if Location(self.spark, f"{self.path}/_spark_metadata").exists():

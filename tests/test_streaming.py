@@ -18,6 +18,8 @@ from curbflow.sources.dataset import read_table, table_path
 from curbflow.sources.topics import RenamedTopics, TopicFolder
 from curbflow.sources.versioned import VersionedTable
 from curbflow.streaming import (
+    archiving,
+    archiving_sql,
     bases,
     bases_sql,
     chain,
@@ -141,6 +143,21 @@ def test_each_message_is_either_sound_or_a_dead_letter(spark, job, source, awkwa
     assert faulty.select(*sent.columns).exceptAll(sent).isEmpty()
 
 
+def test_the_archive_resumes_after_an_upkeep_and_keeps_one_file_a_day(spark, job, source, small_city, caplog):
+    unused = []
+
+    def run(*given):
+        summary = archiving.run_archive(*given, now=lambda: archiving.DATASET_NOW)
+        in_use = archiving.TopicArchive(spark, job.path("archive")).read().inputFiles()
+        assert len(in_use) == summary.where("kept_messages > 0").count()
+        unused.append(len(list(Path(job.path("archive/data")).rglob("*.parquet"))) - len(in_use))
+        return summary
+
+    summary = run_with_a_stop(run, job, source, small_city)
+    assert_matches_sql(summary, archiving_sql.ARCHIVED_AND_KEPT_BY_DAY, small_city)
+    assert unused == [0, caplog.text.count("may be deleted")]
+
+
 def test_a_late_ride_joins_two_sessions(job, source):
     send(source, FHV.topic, "B1, 2019-01-15 10:00:00", "b1, 2019-01-15 11:00:00", "B1, 2019-01-15 11:30:01")
     assert bases.run_sessions(job, source).count() == 3
