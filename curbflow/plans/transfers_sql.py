@@ -26,13 +26,13 @@ loaded AS (
     FROM {sound_records("yellow_csv")} JOIN files USING (file_path)
 ),
 cells AS (
-    SELECT column_name, byte_pos, nullif(fields[list_position(lowered, column_name)], '') AS text
+    SELECT column_name, byte_pos, nullif(fields[list_position(lowered, column_name)], '') AS text, false AS is_added
     FROM names LEFT JOIN loaded ON true WHERE column_name <> ''
     UNION ALL
-    SELECT column_name, byte_pos, place::VARCHAR
+    SELECT column_name, byte_pos, place::VARCHAR, true
     FROM (SELECT 'index' AS column_name EXCEPT FROM names) LEFT JOIN loaded ON true
 )
-SELECT column_name, {narrowest_type("text")} AS column_type,
+SELECT column_name, if(bool_or(is_added), 'bigint', {narrowest_type("text")}) AS column_type,
        count(byte_pos) AS stored_rows, count(text) AS filled_rows,
        CASE column_type WHEN 'bigint' THEN count(DISTINCT {integer("text")})
                         WHEN 'double' THEN count(DISTINCT {number("text")})
