@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import list_array, map_batches, offsets_of
-from curbflow.llm.ngram_blocks import BLOCK, CHUNK, SHARD_BITS, Chunk, explode, flat, tokenize
+from curbflow.llm.batches import map_batches
+from curbflow.llm.ngram_blocks import BLOCK, CHUNK, SHARD_BITS, Chunk, explode, flat, packed, tokenize, unpacked
 from curbflow.llm.words import texts_of
 from curbflow.session import temporary_settings
 from curbflow.sources.dataset import read_table
-from curbflow.sources.scratch import STORING_SETTINGS, materialize, new_folder, temporary_folder
+from curbflow.sources.scratch import STORING_SETTINGS, materialize, temporary_folder
 
 ORDER = 3
 BACKOFF = 0.4
@@ -66,17 +66,11 @@ class BackoffModel:
         """Count all n-grams within documents up to ``order``, and store those seen ``min_count`` times."""
         if order < 1:
             raise ValueError("the order must be at least 1")
-
-        def add_up(blocks: pa.Table) -> pa.Table:
-            places, grams = pd.factorize(flat(blocks, "grams"))
-            counts = np.bincount(places, flat(blocks, "counts")).astype(np.int64)
-            return pa.table({"gram": grams, "count": counts}).filter(counts >= min_count)
-
         spark = corpus.chunks.sparkSession
         with temporary_settings(spark, STORING_SETTINGS):
             for n in range(1, order + 1):
-                shards = corpus.exploded(n, _shards_for(spark, corpus.n_words)).groupBy("shard")
-                shards.applyInArrow(add_up, _COUNTS).write.parquet(f"{path}/counts/n={n}")
+                exploded = corpus.exploded(n, _shards_for(spark, corpus.n_words))
+                count_table(exploded, min_count).write.parquet(f"{path}/counts/n={n}")
         summary = {"order": order, "n_words": corpus.n_words, "min_count": min_count}
         row = spark.range(1, numPartitions=1).select(*(F.lit(summary[name]).alias(name) for name in summary))
         row.write.parquet(f"{path}/summary")
@@ -85,7 +79,7 @@ class BackoffModel:
     def counts(self, n: int) -> DataFrame:
         return self.spark.read.schema(_COUNTS).parquet(f"{self.path}/counts/n={n}")
 
-    def score(self, corpus: Corpus, leave_own_out: bool = False, folder: str | None = None) -> DataFrame:
+    def score(self, corpus: Corpus, leave_own_out: bool = False) -> DataFrame:
         """For every row its ``doc_id``, ``n_words``, summed ``log10_score`` and ``perplexity`` per word.
 
         A document's first words have the shorter contexts that there are. A word without context scores its
@@ -98,31 +92,49 @@ class BackoffModel:
         """
         if leave_own_out and (corpus.n_words != self.n_words or self.min_count > 2):
             raise ValueError("leaving documents out needs their own corpus, with a min_count of 1 or 2")
-        folder = folder or new_folder(self.spark)
-        matches = (materialize(self._join_counts(corpus, n), folder) for n in range(1, self.order + 1))
-        order, n_words = self.order, self.n_words
+        shards = _shards_for(self.spark, max(self.n_words, corpus.n_words))
+        matches = {
+            n: materialize(join_counts(corpus.exploded(n, shards), self.counts(n), shards))
+            for n in range(1, self.order + 1)
+        }
+        return _sum_per_document(corpus, matches, self.n_words, leave_own_out)
 
-        def sum_per_document(chunk: pa.Table, matched: pa.Table) -> pa.Table:
-            return _score_chunk(Chunk.from_row(chunk, 0), matched, order, n_words, leave_own_out)
 
-        by_chunk = corpus.chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, matches).groupBy("chunk"))
-        perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-        return by_chunk.applyInArrow(sum_per_document, _SCORES).withColumn("perplexity", perplexity)
+def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
+    """Each ``gram`` that occurs at least ``min_count`` times, with its ``count``."""
 
-    def _join_counts(self, corpus: Corpus, n: int) -> DataFrame:
-        """Left-join the exploded n-grams to their table. The ``counts`` keep the order of the n-grams."""
+    def add_up(blocks: pa.Table) -> pa.Table:
+        places, grams = pd.factorize(flat(blocks, "grams"))
+        counts = np.bincount(places, flat(blocks, "counts")).astype(np.int64)
+        return pa.table({"gram": grams, "count": counts}).filter(counts >= min_count)
 
-        def join(blocks: pa.Table, table: pa.Table) -> pa.Table:
-            found = pd.Index(table["gram"].to_numpy()).get_indexer(flat(blocks, "grams"))
-            offsets = offsets_of(pc.list_value_length(blocks["grams"]).to_numpy())
-            counts = list_array(np.append(table["count"].to_numpy(), 0)[found], offsets)
-            return blocks.select(["chunk", "shard"]).append_column("counts", counts)
+    return exploded.groupBy("shard").applyInArrow(add_up, _COUNTS)
 
-        shards = _shards_for(self.spark, max(self.n_words, corpus.n_words))
-        shard = F.shiftright(F.shiftrightunsigned("gram", 64 - SHARD_BITS) * shards, SHARD_BITS)
-        table = self.counts(n).withColumn("shard", shard).groupBy("shard")
-        joined = corpus.exploded(n, shards).drop("counts").groupBy("shard").cogroup(table)
-        return joined.applyInArrow(join, "chunk long, shard long, counts array<long>").withColumn("n", F.lit(n))
+
+def join_counts(exploded: DataFrame, table: DataFrame, shards: int) -> DataFrame:
+    """Left-join exploded n-grams to a count table. A block's packed ``counts`` keep the order of its n-grams."""
+
+    def join(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+        found = pd.Index(counted["gram"].to_numpy()).get_indexer(flat(blocks, "grams"))
+        sizes = pc.list_value_length(blocks["grams"]).cast(pa.int64())
+        counts = np.split(np.append(counted["count"].to_numpy(), 0)[found], np.cumsum(sizes.to_numpy())[:-1])
+        sized = blocks.select(["chunk", "shard"]).append_column("size", sizes)
+        return sized.append_column("counts", pa.array(map(packed, counts[: len(blocks)]), pa.binary()))
+
+    shard = F.shiftright(F.shiftrightunsigned("gram", 64 - SHARD_BITS) * shards, SHARD_BITS)
+    by_shard = exploded.groupBy("shard").cogroup(table.withColumn("shard", shard).groupBy("shard"))
+    return by_shard.applyInArrow(join, "chunk long, shard long, size long, counts binary")
+
+
+def _sum_per_document(corpus: Corpus, matches: dict[int, DataFrame], n_words: int, leave_own_out: bool) -> DataFrame:
+    order = len(matches)
+
+    def score(chunk: pa.Table, matched: pa.Table) -> pa.Table:
+        return _score_chunk(Chunk.from_row(chunk, 0), matched, order, n_words, leave_own_out)
+
+    matched = reduce(DataFrame.union, (blocks.withColumn("n", F.lit(n)) for n, blocks in matches.items()))
+    scores = corpus.chunks.groupBy("chunk").cogroup(matched.groupBy("chunk")).applyInArrow(score, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
 def _shards_for(spark: SparkSession, n_words: int) -> int:
@@ -136,7 +148,7 @@ def _score_chunk(chunk: Chunk, matched: pa.Table, order: int, n_words: int, leav
     for n, (is_end, grams) in zip(range(1, order + 1), chunk.ngrams()):
         counts = np.zeros(len(document), np.int64)
         place = np.unique(grams, return_inverse=True)[1]
-        counts[is_end] = flat(matched.filter(pc.equal(matched["n"], n)).sort_by("shard"), "counts")[place]
+        counts[is_end] = unpacked(matched.filter(pc.equal(matched["n"], n)).sort_by("shard"))[place]
         if leave_own_out:
             counts[is_end] -= _occurrences(document[is_end] << 32 | place)
         seen = (counts > 0) & (context_counts > 0)
@@ -165,12 +177,18 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
 def score_by_the_others(docs: DataFrame, order: int = ORDER, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """:meth:`BackoffModel.score` for each document, with the counts of all the other ones.
 
-    An n-gram that occurs once can't be in another document, so leaving it unstored changes no score.
+    An n-gram that occurs once can't be in another document, so leaving it out of the table changes no score.
+    Counting and joining share one shuffle. The highest order is the largest, so it goes before any is stored.
     """
+    if order < 1:
+        raise ValueError("the order must be at least 1")
     with temporary_folder(docs.sparkSession) as scratch:
-        corpus = Corpus.of(docs, scratch, chunk_words)
-        model = BackoffModel.train(corpus, f"{scratch}/model", order, min_count=2)
-        return materialize(model.score(corpus, leave_own_out=True, folder=scratch))
+        corpus, matches = Corpus.of(docs, scratch, chunk_words), {}
+        shards = _shards_for(docs.sparkSession, corpus.n_words)
+        for n in range(order, 0, -1):
+            exploded = corpus.exploded(n, shards)
+            matches[n] = materialize(join_counts(exploded, count_table(exploded, min_count=2), shards), scratch)
+        return materialize(_sum_per_document(corpus, matches, corpus.n_words, leave_own_out=True))
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,14 @@ def explode(batches: Batches, n: int, shards: int) -> Batches:
 def flat(blocks: pa.Table, name: str) -> np.ndarray:
     """The values of an array column, end to end."""
     return blocks[name].combine_chunks().flatten().to_numpy()
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """A block's 64-bit counts, which are mostly 0, in about a tenth of the room."""
+    return pa.compress(counts.tobytes(), _CODEC, asbytes=True)
+
+
+def unpacked(blocks: pa.Table) -> np.ndarray:
+    """The :func:`packed` ``counts`` of blocks of ``size`` n-grams, end to end."""
+    parts = zip(blocks["counts"].to_pylist(), blocks["size"].to_pylist())
+    return np.frombuffer(b"".join(pa.decompress(counts, 8 * size, _CODEC) for counts, size in parts), np.int64)

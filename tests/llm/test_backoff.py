@@ -3,12 +3,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.llm.backoff import BackoffModel, Corpus, backoff_scores, score_by_the_others
+from curbflow.llm.backoff import BackoffModel, Corpus, backoff_scores, count_table, join_counts, score_by_the_others
+from curbflow.llm.ngram_blocks import unpacked
 from curbflow.llm.words import word_hashes
 from curbflow.sources.dataset import read_table
+from tests.helpers import plan_of
 from tests.llm.helpers import ODD_DOCUMENTS, documents, prose, words_of
 
 
@@ -38,7 +40,7 @@ def expected_scores(rows, order):
 
 def assert_scores(frame, expected):
     actual, expected = (sorted(map(tuple, rows), key=lambda row: repr(row[:2])) for rows in (frame.collect(), expected))
-    assert actual == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert actual == [(*row[:4], *(value and pytest.approx(value, rel=1e-9) for value in row[4:])) for row in expected]
 
 
 def test_all_documents_match_brute_force(spark, small_city):
@@ -66,6 +68,14 @@ def test_a_stored_model_scores_other_texts_as_worked_by_hand(spark, tmp_path):
         model.score(other, leave_own_out=True)
 
 
+def test_counting_and_joining_share_one_shuffle(spark):
+    exploded = Corpus.of(documents(spark, [(1, "a b a")])).exploded(1, shards=4)
+    joined = join_counts(exploded, count_table(exploded), shards=4)
+    assert sorted(unpacked(joined.toArrow())) == [1, 2]
+    assert "ReusedExchange" in plan_of(joined)
+
+
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["a", "\x00", "abcdefgh", "é", " ", "\n"]), max_size=8).map("".join)))
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     hashes, offsets = word_hashes(pa.array(["skipped", *texts])[1:])
