@@ -2,10 +2,12 @@
 
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbflow.operators import constraints
 from curbflow.plans import warehouse as jobs
 from curbflow.plans import warehouse_sql
 from curbflow.plans.questions import Questions
@@ -95,6 +97,18 @@ def test_zone_files_load_as_if_one_by_one(spark, warehouse, tmp_path):
     assert_rows(spark.table(warehouse.zones).select("location_id"), [(id_,) for id_ in loaded])
 
 
+@pytest.mark.parametrize(
+    ("claims", "refused", "passes"),
+    [([[1], [2]], [], 1), ([[1], [1], [1, 2]], [1, 2], 1), ([[1], [1, 2], [2]], [1], 2)],
+)
+def test_each_pass_over_conflicts_is_one_write(spark, warehouse, tmp_path, monkeypatch, claims, refused, passes):
+    writes = Mock(wraps=constraints.materialize)
+    monkeypatch.setattr(constraints, "materialize", writes)
+    source = write_files(tmp_path, {f"{n}.csv": zone_file(*ids) for n, ids in enumerate(claims)})
+    assert faults_by_name(jobs.load_zones(spark, source, warehouse)) == {f"{n}.csv": "key_taken" for n in refused}
+    assert writes.call_count == 1 + passes
+
+
 def test_a_rerun_opens_only_new_and_refused_files(spark, warehouse, tmp_path, caplog):
     zones = zones_frame(spark, {1: "Zone 1"})
     files = {"good.csv.gz": trip_file(1, 1), "bad [1] {a,b}.csv": trip_file(2, 40000)}
