@@ -101,10 +101,11 @@ def fields_by_name(
     return checked.withColumn("fields", F.coalesce(reordered, "fields"))
 
 
-def bind_with_index(lines: DataFrame, schema: StructType) -> DataFrame:
+def bind_with_index(lines: DataFrame, schema: StructType, headers: DataFrame | None = None) -> DataFrame:
     """:func:`bind_by_name` after a column ``index``: the place among the file's well-formed records, from 0."""
     records = number_lines(lines.where(is_well_formed_record())).withColumnRenamed("row_index", "index")
-    return bind_by_name(records, schema, ["index"], headers=materialize(lines.where(is_header())))
+    headers = materialize(lines.where(is_header())) if headers is None else headers
+    return bind_by_name(records, schema, ["index"], headers=headers)
 
 
 def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
