@@ -19,7 +19,12 @@ from curbflow.sources.scratch import new_folder
 # Array code needs tens of bytes for each byte of text, and is fastest while those fit the processor's cache.
 SLICE_BYTES = 512 * 1024
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+MEMORY_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES),
+    # A vectored read of a mounted file leaves a buffer as large as the column chunk with each reading thread,
+    # outside the heap. With one wide column of text there is little to fetch side by side anyway.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -29,10 +34,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def prepare_executors(spark: SparkSession) -> None:
     """Let the executors import this library even if it is installed only where the application starts.
 
-    Unless the session says otherwise, this also limits the batches that its Python workers are sent.
+    This also applies those :data:`MEMORY_SETTINGS` that the session and its Hadoop configuration leave open.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+    configured = spark._jsparkSession.sessionState().newHadoopConf()
+    for key, value in MEMORY_SETTINGS.items():
+        if configured.get(key) is None:
+            spark.conf.set(key, value)
     if spark.sparkContext in _supplied:
         return
     package = Path(curbflow.__file__).parent
