stream_contested_rides: give lanes only to busy zones

Symptom: The stream join took 31 of the job's 37 CPU seconds on 710,500 messages, and its state grew with the number of shuffle partitions.
Evidence: Every zone's reach was copied to all 6 lanes, so 139,578 reach rows became 837,468 of the 1,154,331 rows that the join looks up and stores in RocksDB.
Fix: A job's first run counts the green pickups per slot and notes the busy zones. Those keep their lanes and the others get one. Existing job folders, nearly empty feeds and runs that ask for lanes keep them for every zone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 755 -> 636 s, shuffle 0.29 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1963 -> 1224 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 3.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 738 -> 609 s, shuffle 0.29 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -291,7 +291,7 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     streaming.add_argument("--to", help="where a job that writes topics puts them; default: its folder")
     streaming.add_argument("--rename", type=_pair, action="append", metavar="TOPIC=NAME", help="use NAME instead")
     streaming.add_argument("--follow", nargs="+", default=feeds.FEED_TOPICS, help="the topics for tail")
-    streaming.add_argument("--lanes", type=int, help="for contested, the tasks that share a busy zone")
+    streaming.add_argument("--lanes", type=int, help="for contested, share every zone among this many tasks")
     streaming.add_argument("--keep-days", type=int, default=archiving.KEEP_DAYS, help="for archive")
     chaining = command(count_clean, "topics", "folder")
     chaining.add_argument("--to", help="a broker for the written topics; default: the job's folder")

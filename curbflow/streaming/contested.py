@@ -6,6 +6,7 @@ from either end some pickup is near enough. A second query semi-joins the green
 work grows with the rides and not with their pairs, and a late message of either feed still matches.
 """
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.times import seconds_since_year_one
 from curbflow.functions.values import location_id
+from curbflow.session import temporary_settings
 from curbflow.sources.filesystem import Location, file_stream
 from curbflow.sources.topics import Topics
 from curbflow.streaming.feeds import FHV, GREEN, parse_rides, recorded_topics
@@ -20,9 +22,15 @@ from curbflow.streaming.job import StreamJob
 
 WITHIN_SECONDS = 300
 
-# The green pickups of one zone and slot are spread over at least this many tasks.
+# The green pickups of one slot of a busy zone are spread over at least this many tasks.
 MIN_LANES = 4
 
+# A zone is busy if one of its slots holds more green pickups than this. Fewer aren't worth a second task.
+BUSY_SLOT_PICKUPS = 1000
+
+# Busy zones are listed in the plan. If there are more than this, every zone counts as busy instead.
+MAX_LISTED_ZONES = 1000
+
 # Spark demands a watermark for a semi-join of streams. This delay keeps it from ever dropping a ride.
 NEVER_LATE = "10000 years"
 
@@ -60,17 +68,28 @@ def reach_of(pickups: DataFrame, within: int = WITHIN_SECONDS) -> DataFrame:
 
 
 def within_reach(
-    pickups: DataFrame, reach: DataFrame, within: int = WITHIN_SECONDS, lanes: int = MIN_LANES
+    pickups: DataFrame,
+    reach: DataFrame,
+    within: int = WITHIN_SECONDS,
+    lanes: int = MIN_LANES,
+    busy: list[int] | None = None,
 ) -> DataFrame:
-    """The pickups that lie within the reach, each once. Both sides may be streams."""
+    """The pickups that lie within the reach, each once. Both sides may be streams.
+
+    The ``busy`` zones, by default all, get ``lanes`` and the others one. That changes no result.
+    """
+
+    def lanes_of(zone: str) -> Column:
+        return F.lit(lanes) if busy is None else F.when(F.col(zone).isin(busy), lanes).otherwise(1)
+
     second = F.col("second")
     pickups = pickups.withColumns(
         {
             "own_slot": _slot(second, within),
-            "own_lane": F.pmod(F.hash("partition_id", "msg_offset"), F.lit(lanes)),
+            "own_lane": F.pmod(F.hash("partition_id", "msg_offset"), lanes_of("pu_location_id")),
         }
     )
-    reach = reach.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    reach = reach.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes_of("zone_id") - 1)))
     matches = (
         (F.col("pu_location_id") == F.col("zone_id"))
         & (F.col("own_slot") == F.col("slot"))
@@ -89,8 +108,8 @@ def _slot(second: Column, within: int) -> Column:
 def recorded_lanes(job: StreamJob, asked: int | None = None) -> int:
     """The number of lanes that the job's first run chose and noted in its folder.
 
-    The reach is copied to every lane. So by default there are twice the root of the shuffle partitions,
-    which weighs those copies against the busiest slot.
+    A busy zone's reach is copied to every lane. So by default there are twice the root of the shuffle
+    partitions, which weighs those copies against the busiest slot.
     """
     note = Location(job.spark, job.path("lanes"))
     if not note.exists():
@@ -102,13 +121,39 @@ def recorded_lanes(job: StreamJob, asked: int | None = None) -> int:
     return lanes
 
 
+def busy_zones(pickups: DataFrame, within: int = WITHIN_SECONDS) -> list[int] | None:
+    """The zones that need lanes. ``None`` stands for all: too few pickups to tell, or too many zones to list."""
+    slots = pickups.groupBy("pu_location_id", _slot(F.col("second"), within)).count()
+    zones = F.collect_set(F.when(F.col("count") > BUSY_SLOT_PICKUPS, F.col("pu_location_id")))
+    is_usable = (F.sum("count") > BUSY_SLOT_PICKUPS) & (F.size(zones) <= MAX_LISTED_ZONES)
+    # Counts are far smaller shuffled than in a hash table, so merged partitions would take much memory.
+    with temporary_settings(pickups.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return slots.agg(F.when(is_usable, F.sort_array(zones))).first()[0]
+
+
+def recorded_busy_zones(job: StreamJob, source: Topics, within: int, all_busy: bool) -> list[int] | None:
+    """The :func:`busy_zones` that the job's first run found in the green feed and noted in its folder.
+
+    Pickups wait in the lanes that they were given, so a job that began without a note keeps all of them.
+    """
+    note = Location(job.spark, job.path("busy_zones"))
+    if not note.exists():
+        if all_busy or job.peek or Location(job.spark, job.path("checkpoints")).exists():
+            return None
+        zones = busy_zones(located_pickups(source.read(GREEN.topic)), within)
+        note.write(json.dumps(zones).encode())
+    return json.loads(note.read_start(32 * MAX_LISTED_ZONES))
+
+
 def run_contested_rides(
     job: StreamJob, source: Topics, within: int = WITHIN_SECONDS, lanes: int | None = None
 ) -> DataFrame:
     """Append each green pickup to a table as soon as a for-hire pickup near it is known.
 
+    Only the zones that are busy by the first run get lanes, unless that run asks for ``lanes``: then all do.
     ``within`` and ``lanes`` shape the stored state, so other values need a new job folder.
     """
+    busy = recorded_busy_zones(job, source, within, all_busy=lanes is not None)
     lanes = recorded_lanes(job, lanes)
     rivals = located_pickups(source.subscribe(FHV.topic))
     reach_path = job.path("reach")
@@ -120,7 +165,7 @@ def run_contested_rides(
 
     reach = file_stream(job.spark).schema(reach_of(rivals, within).schema).parquet(reach_path)
     greens = located_pickups(source.subscribe(GREEN.topic))
-    contested = job.append("contested_rides", within_reach(greens, reach, within, lanes))
+    contested = job.append("contested_rides", within_reach(greens, reach, within, lanes, busy))
     job.run([job.for_each_batch("reach", rivals, add_reach)], [contested])
     return contested.read()
 

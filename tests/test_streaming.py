@@ -107,6 +107,17 @@ def send(source, topic, *values):
     source.publish(frame.coalesce(1))
 
 
+def green_pickups(zone, clock, count=1):
+    return [f"1, 2019-01-15 {clock}, , , , {zone}"] * count
+
+
+def stored_lanes(job, side, zone, lane):
+    """For each zone, how many lanes hold rows in one side of the contested rides' join state."""
+    reader = job.spark.read.format("statestore").option("joinSide", side)
+    rows = reader.load(job.path("checkpoints/contested_rides")).select(f"value.{zone}", f"value.{lane}")
+    return dict(rows.distinct().groupBy(zone).count().collect())
+
+
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():
@@ -247,6 +258,55 @@ def test_lanes_follow_the_partitions_of_the_first_run(spark, job):
         contested.recorded_lanes(job, 4)
 
 
+def test_only_busy_zones_get_lanes_and_a_restart_keeps_them(job, source):
+    crowd = contested.BUSY_SLOT_PICKUPS + 1
+    send(source, GREEN.topic, *green_pickups(7, "10:00:00", crowd), *green_pickups(8, "10:00:00", 50))
+    send(source, FHV.topic, "B1, 2019-01-15 10:00:00, , 9")
+    assert contested.run_contested_rides(job, source).isEmpty()
+    lanes = contested.recorded_lanes(job)
+    assert stored_lanes(job, "left", "pu_location_id", "own_lane") == {7: lanes, 8: 1}
+
+    forget_last_commits(job)
+    send(source, GREEN.topic, *green_pickups(9, "10:05:00", crowd))
+    send(source, FHV.topic, "B1, 2019-01-15 10:05:00, , 7", "B1, 2019-01-15 09:55:00, , 8")
+    matched = contested.run_contested_rides(job, source)
+    assert_rows(matched.groupBy("pu_location_id").count(), [(7, crowd), (8, 50), (9, crowd)])
+    assert stored_lanes(job, "right", "zone_id", "lane") == {7: lanes, 8: 1, 9: 1}
+
+
+@pytest.mark.parametrize("lanes, waiting", [(None, 50), (4, contested.BUSY_SLOT_PICKUPS)])
+def test_a_job_that_began_with_lanes_for_all_zones_keeps_them(job, source, lanes, waiting):
+    send(source, GREEN.topic, *green_pickups(7, "10:00:00", waiting), *green_pickups(8, "10:00:00"))
+    contested.run_contested_rides(job, source, lanes=lanes)
+    send(source, GREEN.topic, *green_pickups(9, "10:00:00", contested.BUSY_SLOT_PICKUPS))
+    send(source, FHV.topic, "B1, 2019-01-15 10:00:00, , 7")
+    assert contested.run_contested_rides(job, source).count() == waiting
+    assert stored_lanes(job, "right", "zone_id", "lane") == {7: 4}
+
+
+def test_a_zone_is_busy_by_its_fullest_slot_and_too_many_are_not_listed(source, monkeypatch):
+    monkeypatch.setattr(contested, "BUSY_SLOT_PICKUPS", 2)
+    steady = green_pickups(9, "10:00:00", 2) + green_pickups(9, "10:10:00", 2)
+    send(source, GREEN.topic, *green_pickups(7, "10:00:00", 3), *green_pickups(8, "11:00:00", 3), *steady)
+    pickups = contested.located_pickups(source.read(GREEN.topic))
+    assert contested.busy_zones(pickups) == [7, 8]
+    assert contested.busy_zones(pickups.where("pu_location_id = 9")) == []
+    assert contested.busy_zones(pickups.where("false")) is None
+    monkeypatch.setattr(contested, "MAX_LISTED_ZONES", 1)
+    assert contested.busy_zones(pickups) is None
+
+
+@pytest.mark.parametrize("lanes", [None, 4])
+def test_faulty_pickups_match_nothing_and_repeated_ones_all_match_in_any_lanes(job, source, monkeypatch, lanes):
+    monkeypatch.setattr(contested, "BUSY_SLOT_PICKUPS", 3)
+    faulty = [None, "", "1, , , 7, , 7", "1, 2019-02-30 10:00:00, , 7, , 7", "1, 2019-01-15 10:00:00, , x, , x"]
+    send(source, GREEN.topic, *faulty, *green_pickups(7, "10:00:00", 2), *green_pickups("8.9", "10:00:00"))
+    send(source, FHV.topic, *faulty, "B1, 2019-01-15 10:00:00, , 7", "B1, 2019-01-15 10:00:00, , 8")
+    source.read(*FEED_TOPICS).write.partitionBy("topic").parquet(source.path, mode="append")
+    matched = contested.run_contested_rides(job, source, lanes=lanes)
+    assert_rows(matched.groupBy("msg_offset", "pu_location_id").count(), [(5, 7, 2), (6, 7, 2), (7, 8, 2)])
+
+
 @pytest.mark.parametrize("run", [feeds.run_tail, bases.run_base_status], ids=lambda run: run.__name__)
 def test_the_display_shows_values_whole_and_once_without_a_second_query(spark, source, tmp_path, capsys, run):
     for base in "AB":
