stream_contested_rides: stop counting state rows on every write

Symptom: With the needless reach copies gone, the stream join still took 14 of the job's 22 CPU seconds on 710,500 messages.
Evidence: A profile puts the join's time in RocksDB reads and writes. Every write was preceded by a read that only keeps numRowsTotal up to date in progress reports.
Fix: Run this job with trackTotalNumberOfRows off unless the session sets it. Its progress reports then show 0 state rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 755 -> 636 s, shuffle 0.29 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1963 -> 1224 s, shuffle 0.92 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 3.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 738 -> 609 s, shuffle 0.29 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -34,6 +34,9 @@ MAX_LISTED_ZONES = 1000
 # Spark demands a watermark for a semi-join of streams. This delay keeps it from ever dropping a ride.
 NEVER_LATE = "10000 years"
 
+# To report how many rows the state holds, Spark reads each key before writing it. Off unless the session sets it.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 
 def located_pickups(messages: DataFrame) -> DataFrame:
     """The messages with a valid pickup id and time, which is also given as a whole ``second``."""
@@ -166,7 +169,8 @@ def run_contested_rides(
     reach = file_stream(job.spark).schema(reach_of(rivals, within).schema).parquet(reach_path)
     greens = located_pickups(source.subscribe(GREEN.topic))
     contested = job.append("contested_rides", within_reach(greens, reach, within, lanes, busy))
-    job.run([job.for_each_batch("reach", rivals, add_reach)], [contested])
+    with temporary_settings(job.spark, {COUNT_STATE_ROWS: job.spark.conf.get(COUNT_STATE_ROWS, "false")}):
+        job.run([job.for_each_batch("reach", rivals, add_reach)], [contested])
     return contested.read()
 
 

@@ -307,6 +307,25 @@ def test_faulty_pickups_match_nothing_and_repeated_ones_all_match_in_any_lanes(j
     assert_rows(matched.groupBy("msg_offset", "pu_location_id").count(), [(5, 7, 2), (6, 7, 2), (7, 8, 2)])
 
 
+def test_contested_rides_count_their_state_only_if_the_session_asks(spark, job, source, monkeypatch):
+    queries, start = {}, StreamJob._start
+
+    def start_and_keep(self, output):
+        queries[output.name] = start(self, output)
+        return queries[output.name]
+
+    def rows_reported_after_a_pickup():
+        send(source, GREEN.topic, *green_pickups(7, "10:00:00"))
+        contested.run_contested_rides(job, source)
+        return queries["contested_rides"].lastProgress.stateOperators[0].numRowsTotal
+
+    monkeypatch.setattr(StreamJob, "_start", start_and_keep)
+    assert rows_reported_after_a_pickup() == 0
+    assert spark.conf.get(contested.COUNT_STATE_ROWS, None) is None
+    with temporary_settings(spark, {contested.COUNT_STATE_ROWS: "true"}):
+        assert rows_reported_after_a_pickup() == 2
+
+
 @pytest.mark.parametrize("run", [feeds.run_tail, bases.run_base_status], ids=lambda run: run.__name__)
 def test_the_display_shows_values_whole_and_once_without_a_second_query(spark, source, tmp_path, capsys, run):
     for base in "AB":
